@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.operators import calendar, popularity, quality, reports, source_health, staging, users
 from starmetrics.session import checkpoint_root, pin_session
-from starmetrics.sources import tables
+from starmetrics.sources import pages, tables
 
 # Reporting date of the landed snapshot.
 SNAPSHOT_DATE = dt.date(2027, 1, 1)
@@ -278,3 +278,51 @@ def model_checks(
         ),
     }
 
+
+
+# Landed listing pages.
+
+def _pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    pin_session(spark)
+    return tables.read_star_pages(spark, data_dir), tables.read_repo_sources(spark, data_dir)
+
+
+def landed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of every landed 200 array response."""
+    p, _ = _pages(spark, data_dir)
+    return pages.landed_items(p)
+
+
+def fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of each configured source in each landed fetch run."""
+    return pages.fetch_run_status(*_pages(spark, data_dir))
+
+
+def page_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages to fetch per source and run, with truncation flags."""
+    return pages.page_fetch_plan(*_pages(spark, data_dir))
+
+
+def flatten_star_pages(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Star rows the run (default: latest) yields for its complete sources."""
+    return pages.flatten_star_pages(*_pages(spark, data_dir), run_id)
+
+
+def quarantine_bad_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed items and bodies that cannot become star rows."""
+    return pages.quarantine_bad_items(*_pages(spark, data_dir))
+
+
+def fetch_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose landed responses include an error status."""
+    return pages.fetch_error_report(*_pages(spark, data_dir))
+
+
+def resume_interrupted_fetch(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Pages still to fetch for the run's incomplete sources."""
+    return pages.resume_interrupted_fetch(*_pages(spark, data_dir), run_id)
+
+
+def page_shift_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users served twice within one fetch of a source."""
+    return pages.page_shift_duplicates(*_pages(spark, data_dir))

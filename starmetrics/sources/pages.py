@@ -104,7 +104,8 @@ def judged_pages(outcomes: DataFrame) -> DataFrame:
         F.max(F.when(p1, F.col("outcome"))).over(run).alias("p1_outcome"),
         first_empty.alias("_first_empty"),
     )
-    planned = F.least(F.col("last_page"), F.lit(MAX_PAGES))
+    # least() skips NULLs, so the plan is guarded explicitly.
+    planned = F.when(F.col("last_page").isNotNull(), F.least(F.col("last_page"), F.lit(MAX_PAGES)))
     end_page = F.when(
         F.col("_first_empty") <= planned, F.col("_first_empty")
     ).otherwise(planned)
@@ -161,9 +162,10 @@ def latest_run(pages: DataFrame) -> Column:
     return pages.agg(F.max("run_id")).scalar()
 
 
-def _run_filter(pages: DataFrame, run_id: int | Column | None) -> DataFrame:
+def _run_filter(pages: DataFrame, sources: DataFrame, run_id: int | Column | None) -> DataFrame:
+    """Configured pages of one run; by default the greatest run landed at all."""
     chosen = latest_run(pages) if run_id is None else (F.lit(run_id) if isinstance(run_id, int) else run_id)
-    return pages.where(F.col("run_id") == chosen)
+    return _configured_pages(pages, sources).where(F.col("run_id") == chosen)
 
 
 def landed_items(pages: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def _explode_items(parsed: DataFrame) -> DataFrame:
 def accepted_responses(pages: DataFrame, sources: DataFrame, run_id: int | Column | None = None,
                        states: tuple[str, ...] = (COMPLETE,)) -> DataFrame:
     """The responses whose items a run contributes: judged pages of accepted sources."""
-    run_pages = _run_filter(_configured_pages(pages, sources), run_id)
+    run_pages = _run_filter(pages, sources, run_id)
     judged = judged_pages(page_outcomes(response_summaries(parse_responses(run_pages))))
     accepted = run_states(judged).where(F.col("state").isin(*states)).select(*_RUN_KEY)
     return judged.where("judged").join(accepted, _RUN_KEY, "left_semi").select("request_id", "run_id", "repo")
@@ -207,7 +209,7 @@ def flatten_star_pages(pages: DataFrame, sources: DataFrame, run_id: int | Colum
     response is the accepted last response of a judged page; an item listed
     on two pages gives two rows.
     """
-    run_pages = _run_filter(_configured_pages(pages, sources), run_id)
+    run_pages = _run_filter(pages, sources, run_id)
     accepted = accepted_responses(pages, sources, run_id).select("request_id")
     parsed = parse_responses(run_pages).where(F.col("items").isNotNull())
     items = _explode_items(parsed.join(accepted, "request_id", "left_semi"))
@@ -287,7 +289,7 @@ def resume_interrupted_fetch(pages: DataFrame, sources: DataFrame, run_id: int |
     Page 1 alone when page 1 has no 200 outcome; otherwise every page up to
     the run's end page whose outcome is missing or that never landed.
     """
-    run_pages = _run_filter(_configured_pages(pages, sources), run_id)
+    run_pages = _run_filter(pages, sources, run_id)
     judged = judged_pages(page_outcomes(response_summaries(parse_responses(run_pages))))
     incomplete = run_states(judged).where(F.col("state") == INCOMPLETE)
     wanted = incomplete.select(
@@ -319,3 +321,179 @@ def page_shift_duplicates(pages: DataFrame, sources: DataFrame) -> DataFrame:
         )
         .where(F.col("occurrences") > 1)
     )
+
+
+# Reference SQL (DuckDB) over views star_pages and repo_sources.
+_ITEM_TYPE = (
+    '[{"starred_at": "VARCHAR", "user": {"login": "VARCHAR", "id": "BIGINT", '
+    '"avatar_url": "VARCHAR", "html_url": "VARCHAR", "type": "VARCHAR"}}]'
+)
+
+
+def _parsed_sql(source: str) -> str:
+    return f"""
+r2 as (
+    select *, case when status = 200 and json_valid(body) and json_type(body) = 'ARRAY'
+                   then from_json(body, '{_ITEM_TYPE}') end as items
+    from {source}
+)"""
+
+
+_PAGES_BASE = (
+    "p as (select * from star_pages where repo in (select repo from repo_sources)),"
+    + _parsed_sql("p")
+    + r""",
+s as (
+    select request_id, run_id, repo, page, status, fetched_at,
+           case when status = 200 then case when items is null then 'failure'
+                                            when len(items) = 0 then 'empty' else 'items' end
+                when status = 422 then 'empty' when status in (403, 429) then 'missing'
+                else 'failure' end as outcome,
+           coalesce(len(items), 0) as n_items,
+           coalesce(len(list_filter(items, lambda x: x is null or x.user is null or x.user.login is null
+                                              or x.user.id is null)), 0) as n_bad,
+           coalesce(try_cast(regexp_extract(link_header, '[?&]page=(\d+)>; rel="last"', 1) as integer), 1) as lp
+    from r2
+),
+o as (
+    select * from s
+    qualify row_number() over (partition by run_id, repo, page order by fetched_at desc, request_id desc) = 1
+),
+plan as (
+    select run_id, repo,
+           max(case when page = 1 then status end) as p1_status,
+           max(case when page = 1 then lp end) as p1_lp,
+           max(case when page = 1 then outcome end) as p1_outcome,
+           min(case when outcome = 'empty' then page end) as first_empty
+    from o group by run_id, repo
+),
+plan2 as (
+    select run_id, repo, p1_outcome,
+           case when p1_status = 200 then p1_lp end as last_page,
+           case when p1_status = 200 then least(p1_lp, 400) end as planned_pages,
+           case when p1_status = 200 then
+               case when first_empty <= least(p1_lp, 400) then first_empty else least(p1_lp, 400) end end as end_page
+    from plan
+),
+agg as (
+    select pl.run_id, pl.repo, pl.last_page, pl.planned_pages, pl.end_page, pl.p1_outcome,
+           count(*) filter (where o.page between 1 and coalesce(pl.end_page, 1)
+                                  and (o.outcome = 'failure' or o.n_bad > 0)) as failing,
+           count(*) filter (where o.page between 1 and coalesce(pl.end_page, 1)
+                                  and o.outcome in ('items', 'empty')) as ok,
+           sum(case when o.page between 1 and coalesce(pl.end_page, 1) then o.n_items else 0 end) as items
+    from plan2 pl join o on o.run_id = pl.run_id and o.repo = pl.repo
+    group by pl.run_id, pl.repo, pl.last_page, pl.planned_pages, pl.end_page, pl.p1_outcome
+),
+st as (
+    select run_id, repo, last_page::int as last_page, planned_pages::int as planned_pages, end_page::int as end_page,
+           case when failing > 0 then 'failed' when ok < coalesce(end_page, 1) then 'incomplete'
+                when p1_outcome = 'empty' then 'empty' else 'complete' end as state,
+           items
+    from agg
+),
+latest as (select max(run_id) as run_id from star_pages),
+acc as (
+    select o.request_id from o join st on o.run_id = st.run_id and o.repo = st.repo
+    where st.state = 'complete' and o.page between 1 and coalesce(st.end_page, 1)
+      and o.run_id = (select run_id from latest)
+),
+flat as (
+    select it.user.login as user_login, it.user.id as user_id, repo,
+           try_cast(it.starred_at as timestamptz) as starred_at,
+           it.user.avatar_url as avatar_url, it.user.html_url as html_url, fetched_at as extracted_at
+    from (select *, unnest(items) as it from r2 where request_id in (select request_id from acc))
+)"""
+)
+
+FETCH_RUN_STATUS_SQL = f"""
+with {_PAGES_BASE}
+select run_id, repo, last_page, planned_pages, end_page, state,
+       (case when state = 'complete' then items else 0 end)::bigint as accepted_items
+from st
+"""
+
+FLATTEN_STAR_PAGES_SQL = f"""
+with {_PAGES_BASE}
+select * from flat
+"""
+
+LANDED_ITEMS_SQL = f"""
+with {_parsed_sql("star_pages")}
+select request_id, run_id, repo, page, idx::int as item_index,
+       try_cast(it.starred_at as timestamptz) as starred_at,
+       it.user.login as user_login, it.user.id as user_id, it.user.avatar_url as avatar_url,
+       it.user.html_url as html_url, it.user.type as user_type
+from (select *, unnest(items) as it, generate_subscripts(items, 1) as idx from r2 where items is not null)
+"""
+
+PAGE_FETCH_PLAN_SQL = f"""
+with {_PAGES_BASE},
+p1 as (
+    select r2.*, coalesce(try_cast(regexp_extract(link_header, '[?&]page=(\\d+)>; rel="last"', 1) as integer), 1) as lp
+    from r2 where page = 1 and status = 200
+    qualify row_number() over (partition by run_id, repo order by fetched_at desc, request_id desc) = 1
+)
+select run_id, repo, lp::int as last_page,
+       (case when items is not null and len(items) = 0 then 0 else least(lp, 400) end)::int as planned_pages,
+       lp > 400 as truncated
+from p1
+"""
+
+QUARANTINE_BAD_ITEMS_SQL = f"""
+with {_PAGES_BASE},
+last200 as (
+    select * from r2
+    qualify row_number() over (partition by run_id, repo, page order by fetched_at desc, request_id desc) = 1
+),
+l as (select * from last200 where status = 200),
+bad as (
+    select run_id, repo, page, idx::int as item_index,
+           case when it is null or it.user is null then 'missing_user'
+                when it.user.login is null then 'missing_login'
+                when it.user.id is null then 'missing_id' end as reason
+    from (select *, unnest(items) as it, generate_subscripts(items, 1) as idx from l where items is not null)
+)
+select run_id, repo, page, 0 as item_index, 'bad_body' as reason from l where items is null
+union all
+select * from bad where reason is not null
+"""
+
+FETCH_ERROR_REPORT_SQL = """
+with p as (select * from star_pages where repo in (select repo from repo_sources))
+select run_id, repo, page, count(*)::bigint as attempts,
+       count(*) filter (where status <> 200)::bigint as errors,
+       arg_max(status, (fetched_at, request_id)) as last_status,
+       arg_max(status, (fetched_at, request_id)) = 200 as recovered,
+       min(fetched_at) filter (where status <> 200) as first_error_at
+from p group by run_id, repo, page
+having count(*) filter (where status <> 200) > 0
+"""
+
+RESUME_INTERRUPTED_FETCH_SQL = f"""
+with {_PAGES_BASE},
+want as (
+    select run_id, repo, unnest(generate_series(1, coalesce(end_page, 1))) as page
+    from st where state = 'incomplete' and run_id = (select run_id from latest)
+)
+select w.run_id, w.repo, w.page::int as page from want w
+where not exists (
+    select 1 from o where o.run_id = w.run_id and o.repo = w.repo and o.page = w.page
+                      and o.outcome in ('items', 'empty'))
+"""
+
+PAGE_SHIFT_DUPLICATES_SQL = f"""
+with {_PAGES_BASE},
+l as (
+    select * from r2 where status = 200
+    qualify row_number() over (partition by run_id, repo, page order by fetched_at desc, request_id desc) = 1
+),
+u as (
+    select run_id, repo, page, it.user.id as user_id
+    from (select *, unnest(items) as it from l where items is not null)
+    where it is not null and it.user is not null and it.user.id is not null
+)
+select run_id, repo, user_id, count(*)::bigint as occurrences, count(distinct page)::bigint as pages,
+       min(page)::int as first_page
+from u group by run_id, repo, user_id having count(*) > 1
+"""
