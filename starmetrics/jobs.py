@@ -17,7 +17,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.operators import calendar, popularity, quality, reports, source_health, staging, users
-from starmetrics.session import checkpoint_root, pin_session
+from starmetrics.plans import refresh
+from starmetrics.session import checkpoint_root, pin_session, scratch_path
 from starmetrics.sources import pages, tables
 
 # Reporting date of the landed snapshot.
@@ -326,3 +327,55 @@ def resume_interrupted_fetch(spark: SparkSession, data_dir: str, run_id: int | N
 def page_shift_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users served twice within one fetch of a source."""
     return pages.page_shift_duplicates(*_pages(spark, data_dir))
+
+
+# Refreshing the raw source tables from a fetch run.
+
+def _refresh_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    pin_session(spark)
+    return (
+        tables.read_star_events(spark, data_dir),
+        tables.read_star_pages(spark, data_dir),
+        tables.read_repo_sources(spark, data_dir),
+    )
+
+
+def refresh_source_tables(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, repo: str | None = None
+) -> DataFrame:
+    """Full refresh of the raw star tables from a run, written as a new store version.
+
+    ``repo`` refreshes one configured source only; the default refreshes all.
+    """
+    events, landed, sources = _refresh_inputs(spark, data_dir)
+    rows = refresh.refresh_source_tables(events, landed, sources, run_id, repo)
+    return refresh.write_source_tables(rows, sources, scratch_path(spark, "raw-star-tables"))
+
+
+def refresh_one_source(spark: SparkSession, data_dir: str, repo: str, run_id: int | None = None) -> DataFrame:
+    """Single-source entry point of the full refresh."""
+    return refresh_source_tables(spark, data_dir, run_id=run_id, repo=repo)
+
+
+def load_row_count_audit(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Rows per configured source after the refresh, and whether it was rewritten."""
+    events, landed, sources = _refresh_inputs(spark, data_dir)
+    rows = refresh.refresh_source_tables(events, landed, sources, run_id)
+    return refresh.load_row_count_audit(rows, landed, sources, run_id)
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Users added and removed per refreshed source."""
+    return refresh.snapshot_diff(*_refresh_inputs(spark, data_dir), run_id)
+
+
+def run_change_summary(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Per refreshed source: rows before and after, added and removed."""
+    return refresh.run_change_summary(*_refresh_inputs(spark, data_dir), run_id)
+
+
+def incremental_star_merge(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Upsert a run's complete fetches into the raw rows, written back as a new store version."""
+    events, landed, sources = _refresh_inputs(spark, data_dir)
+    rows = refresh.incremental_star_merge(events, landed, sources, run_id)
+    return refresh.write_source_tables(rows, sources, scratch_path(spark, "raw-star-tables-merged"))
