@@ -16,7 +16,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmetrics.operators import calendar, popularity, quality, reports, source_health, staging, users
+from starmetrics.operators import approx, calendar, overlap, popularity, quality, reports, source_health, staging, users
 from starmetrics.plans import refresh
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
 from starmetrics.sources import pages, tables
@@ -379,3 +379,25 @@ def incremental_star_merge(spark: SparkSession, data_dir: str, run_id: int | Non
     events, landed, sources = _refresh_inputs(spark, data_dir)
     rows = refresh.incremental_star_merge(events, landed, sources, run_id)
     return refresh.write_source_tables(rows, sources, scratch_path(spark, "raw-star-tables-merged"))
+
+
+# Audience overlap and approximate aggregates.
+
+def repo_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared users and Jaccard index of source pairs."""
+    return overlap.repo_pair_overlap(_events(spark, data_dir))
+
+
+def approx_repo_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based Jaccard index of source pairs with notable overlap."""
+    return overlap.approx_repo_pair_overlap(_events(spark, data_dir))
+
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per source, exact row counts alongside."""
+    return approx.approx_distinct_users(_events(spark, data_dir))
+
+
+def approx_gap_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median gap of multi-source users with exact counts."""
+    return approx.approx_gap_median(_activity(spark, data_dir))
