@@ -20,6 +20,8 @@ from starmetrics.operators import approx, calendar, overlap, popularity, quality
 from starmetrics.plans import refresh
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
 from starmetrics.sources import pages, tables
+from starmetrics.streaming import pages as streaming_pages
+from starmetrics.streaming import stars as streaming_stars
 
 # Reporting date of the landed snapshot.
 SNAPSHOT_DATE = dt.date(2027, 1, 1)
@@ -401,3 +403,54 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gap_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median gap of multi-source users with exact counts."""
     return approx.approx_gap_median(_activity(spark, data_dir))
+
+
+# Streaming versions: each job streams the stored table in as files arriving
+# in ``data_dir``, keeps its state and checkpoint under a fresh folder of the
+# shared checkpoint root, and returns the final result after the stream.
+
+def _star_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    pin_session(spark)
+    stream = streaming_stars.star_event_stream(
+        spark, data_dir, tables.read_repo_sources(spark, data_dir), file_glob="star_events.parquet"
+    )
+    return stream, scratch_path(spark, "stream")
+
+
+def stream_stars_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running star totals per source over a stream of star rows."""
+    stream, root = _star_stream(spark, data_dir)
+    return streaming_stars.stream_stars_per_repo(stream, f"{root}/log", f"{root}/checkpoint")
+
+
+def stream_daily_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars per source and UTC day over a stream of star rows."""
+    stream, root = _star_stream(spark, data_dir)
+    return streaming_stars.stream_daily_stars(stream, f"{root}/log", f"{root}/checkpoint")
+
+
+def stream_stars_over_time(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """The gap-filled daily series maintained over a stream of star rows."""
+    stream, root = _star_stream(spark, data_dir)
+    return streaming_stars.stream_stars_over_time(stream, f"{root}/log", f"{root}/checkpoint", as_of)
+
+
+def stream_user_overlap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per number of sources, maintained over a stream of star rows."""
+    stream, root = _star_stream(spark, data_dir)
+    return streaming_stars.stream_user_overlap_distribution(stream, f"{root}/log", f"{root}/checkpoint")
+
+
+def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-login user activity maintained over a stream of star rows."""
+    stream, root = _star_stream(spark, data_dir)
+    return streaming_stars.stream_user_activity(stream, f"{root}/log", f"{root}/checkpoint")
+
+
+def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star rows of each source once its run is complete, from a stream of landed pages."""
+    pin_session(spark)
+    stream = streaming_pages.page_stream(spark, data_dir, file_glob="star_pages.parquet")
+    return streaming_pages.stream_page_ingest(
+        stream, tables.read_repo_sources(spark, data_dir), scratch_path(spark, "page-ingest")
+    )

@@ -52,15 +52,24 @@ def stars_over_time(
     counted, so there is no opening balance.  Days are taken in ``zone``.
 
     Plan: one aggregation of the events to (source, day); everything after it
-    works on that compact table, hash-partitioned by source once, so the spine
-    join and the running-total window reuse the same partitioning.
+    works on that compact table (see ``series_from_daily``).
     """
     daily = (
         events.where(F.col("starred_at").isNotNull())
         .groupBy("repo", D.local_date("starred_at", zone).alias("starred_date"))
         .agg(F.count("*").alias("stars_on_day"))
-        .repartition("repo")
     )
+    return series_from_daily(daily, as_of, start)
+
+
+def series_from_daily(daily: DataFrame, as_of: dt.date, start: dt.date = CALENDAR_START) -> DataFrame:
+    """Gap-filled series from per-(repo, starred_date) counts ``stars_on_day``.
+
+    The daily table is compact (at most one row per source and day), so it
+    is hash-partitioned by source once; the spine join and the running-total
+    window both reuse that partitioning.
+    """
+    daily = daily.repartition("repo")
     lo, hi = F.lit(start), F.lit(as_of)
     first = daily.groupBy("repo").agg(F.min("starred_date").alias("first_day"))
     spine = first.select("repo", F.explode(day_spine(F.greatest("first_day", lo), hi)).alias("starred_date"))

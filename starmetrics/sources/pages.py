@@ -193,30 +193,28 @@ def _explode_items(parsed: DataFrame) -> DataFrame:
     ).drop("_pos", "_item")
 
 
-def accepted_responses(pages: DataFrame, sources: DataFrame, run_id: int | Column | None = None,
-                       states: tuple[str, ...] = (COMPLETE,)) -> DataFrame:
-    """The responses whose items a run contributes: judged pages of accepted sources."""
-    run_pages = _run_filter(pages, sources, run_id)
-    judged = judged_pages(page_outcomes(response_summaries(parse_responses(run_pages))))
-    accepted = run_states(judged).where(F.col("state").isin(*states)).select(*_RUN_KEY)
-    return judged.where("judged").join(accepted, _RUN_KEY, "left_semi").select("request_id", "run_id", "repo")
-
-
-def flatten_star_pages(pages: DataFrame, sources: DataFrame, run_id: int | Column | None = None) -> DataFrame:
-    """Star rows a run yields for its complete sources, in the raw star schema.
+def star_rows(run_pages: DataFrame, states: tuple[str, ...] = (COMPLETE,)) -> DataFrame:
+    """Star rows with their run_id for every (run, source) of ``run_pages`` in ``states``.
 
-    Items are exploded from the run's array responses and kept when their
-    response is the accepted last response of a judged page; an item listed
-    on two pages gives two rows.
+    ``run_pages`` are landed responses of configured sources.  Items are
+    exploded from the array responses and kept when their response is the
+    last response of a judged page; an item listed on two pages gives two rows.
     """
-    run_pages = _run_filter(pages, sources, run_id)
-    accepted = accepted_responses(pages, sources, run_id).select("request_id")
+    judged = judged_pages(page_outcomes(response_summaries(parse_responses(run_pages))))
+    accepted_runs = run_states(judged).where(F.col("state").isin(*states)).select(*_RUN_KEY)
+    accepted = judged.where("judged").join(accepted_runs, _RUN_KEY, "left_semi").select("request_id")
     parsed = parse_responses(run_pages).where(F.col("items").isNotNull())
     items = _explode_items(parsed.join(accepted, "request_id", "left_semi"))
     return items.select(
+        "run_id",
         *(F.col(c) for c in ["user_login", "user_id", "repo", "starred_at", "avatar_url", "html_url"]),
         F.col("fetched_at").alias("extracted_at"),
-    ).select(*STAR_SCHEMA.names)
+    )
+
+
+def flatten_star_pages(pages: DataFrame, sources: DataFrame, run_id: int | Column | None = None) -> DataFrame:
+    """Star rows a run (default: latest) yields for its complete sources, in the raw star schema."""
+    return star_rows(_run_filter(pages, sources, run_id)).select(*STAR_SCHEMA.names)
 
 
 def page_fetch_plan(pages: DataFrame, sources: DataFrame) -> DataFrame:
@@ -497,3 +495,15 @@ select run_id, repo, user_id, count(*)::bigint as occurrences, count(distinct pa
        min(page)::int as first_page
 from u group by run_id, repo, user_id having count(*) > 1
 """
+
+STAR_ROWS_ALL_RUNS_SQL = f"""
+with {_PAGES_BASE},
+acc_all as (
+    select o.request_id from o join st on o.run_id = st.run_id and o.repo = st.repo
+    where st.state = 'complete' and o.page between 1 and coalesce(st.end_page, 1)
+)
+select run_id, it.user.login as user_login, it.user.id as user_id, repo,
+       try_cast(it.starred_at as timestamptz) as starred_at,
+       it.user.avatar_url as avatar_url, it.user.html_url as html_url, fetched_at as extracted_at
+from (select *, unnest(items) as it from r2 where request_id in (select request_id from acc_all))
+"""
