@@ -129,7 +129,8 @@ def user_timeline(events: DataFrame, login: str | Column) -> DataFrame:
 
 def gap_label(gap: Column) -> Column:
     """Mean gap with one decimal, halves to even, or 'N/A' when there is none."""
-    return F.coalesce(F.format_string("%.1f", F.bround(gap, 1)), F.lit("N/A"))
+    # format_string renders a NULL argument as text, so NULL is handled first.
+    return F.when(gap.isNull(), F.lit("N/A")).otherwise(F.format_string("%.1f", F.bround(gap, 1)))
 
 
 def user_summary(activity: DataFrame, login: str | Column) -> DataFrame:
