@@ -39,31 +39,33 @@ def exact_median(values: DataFrame, col: str, accuracy: int = 100_000) -> DataFr
 
     The mean of the two middle values when the count is even, NULL when there
     are none.  ``percentile_approx`` ranks are within ``n / accuracy`` of the
-    target, so quantiles 0.5 -+ 4 / accuracy bracket both middle ranks; the
-    bracket is verified and the job fails rather than return a wrong value.
+    target, so quantiles 0.5 -+ 4 / accuracy bracket both middle ranks.  A
+    second pass counts the values below the bracket as one group and every
+    distinct value inside it, so only values near the middle are grouped.
+    The bracket is verified and the job fails rather than return a wrong value.
     """
     x = F.col("x")
     v = values.select(F.col(col).cast("double").alias("x")).where(x.isNotNull())
     margin = 4.0 / accuracy
     stats = v.agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("x", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
-    )
-    n = stats.select("n").scalar()
-    lo = stats.select(F.col("b")[0]).scalar()
-    hi = stats.select(F.col("b")[1]).scalar()
-    below = v.where(x < lo).agg(F.count("*")).scalar()
+        F.struct(
+            F.count("*").alias("n"),
+            F.percentile_approx("x", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
+        ).alias("s")
+    ).scalar()
+    n, lo, hi = stats["n"], stats["b"][0], stats["b"][1]
     k1 = F.floor((n + 1) / 2)
     k2 = F.ceil((n + 1) / 2)
-    bracket = v.where(x.between(lo, hi)).groupBy("x").agg(F.count("*").alias("c"))
-    # The bracket holds only values near the middle ranks: a bounded table.
-    upto = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bracket.select("x", (below + F.sum("c").over(upto)).alias("cum"))
+    # Key NULL holds every value below the bracket; it sorts first.
+    keyed = v.where(x <= hi).groupBy(F.when(x >= lo, x).alias("k")).agg(F.count("*").alias("c"))
+    upto = Window.orderBy(F.col("k").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = keyed.select("k", F.sum("c").over(upto).alias("cum"))
     found = ranked.agg(
-        F.min(F.when(F.col("cum") >= k1, x)).alias("v1"),
-        F.min(F.when(F.col("cum") >= k2, x)).alias("v2"),
+        F.min(F.when(F.col("k").isNotNull() & (F.col("cum") >= k1), F.col("k"))).alias("v1"),
+        F.min(F.when(F.col("k").isNotNull() & (F.col("cum") >= k2), F.col("k"))).alias("v2"),
+        F.coalesce(F.max(F.when(F.col("k").isNull(), F.col("cum"))), F.lit(0)).alias("below"),
     )
-    contained = (n == 0) | ((below < k1) & F.col("v2").isNotNull())
+    contained = (n == 0) | ((F.col("below") < k1) & F.col("v2").isNotNull())
     return found.select(
         F.when(contained, (F.col("v1") + F.col("v2")) / 2)
         .otherwise(F.raise_error(F.lit("median bracket does not contain the middle ranks")))

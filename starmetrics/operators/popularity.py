@@ -65,27 +65,54 @@ def stars_over_time(
 def series_from_daily(daily: DataFrame, as_of: dt.date, start: dt.date = CALENDAR_START) -> DataFrame:
     """Gap-filled series from per-(repo, starred_date) counts ``stars_on_day``.
 
-    The daily table is compact (at most one row per source and day), so it
-    is hash-partitioned by source once; the spine join and the running-total
-    window both reuse that partitioning.
+    The dense output (one row per source and calendar day) is generated
+    without a join or a sort: the compact daily table is cut into runs of
+    days that share a running total -- from each star day up to the day
+    before the next one -- and each run is expanded in place.  The only
+    shuffle is the one that groups the daily table by source.
     """
-    daily = daily.repartition("repo")
     lo, hi = F.lit(start), F.lit(as_of)
-    first = daily.groupBy("repo").agg(F.min("starred_date").alias("first_day"))
-    spine = first.select("repo", F.explode(day_spine(F.greatest("first_day", lo), hi)).alias("starred_date"))
-    in_calendar = daily.where(F.col("starred_date").between(lo, hi))
-    filled = spine.join(in_calendar, ["repo", "starred_date"], "left")
-    running = Window.partitionBy("repo").orderBy("starred_date").rowsBetween(Window.unboundedPreceding, 0)
     day = F.col("starred_date")
-    n = F.coalesce(F.col("stars_on_day"), F.lit(0).cast("bigint"))
-    return filled.select(
+    by_repo = Window.partitionBy("repo")
+    ordered = by_repo.orderBy("starred_date")
+    marked = daily.select("repo", "starred_date", "stars_on_day", F.min(day).over(by_repo).alias("first_day"))
+    in_calendar = marked.where(day.between(lo, hi))
+    # A run per calendar star day, carrying the running total of that day.
+    star_runs = in_calendar.select(
+        "repo",
+        day.alias("run_start"),
+        F.coalesce(F.date_sub(F.lead(day).over(ordered), 1), hi).alias("run_end"),
+        "stars_on_day",
+        F.sum("stars_on_day").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_stars"),
+    )
+    # The zero run from the first star day (at the earliest the calendar
+    # start) to the day before the first star inside the calendar.
+    bounds = marked.groupBy("repo").agg(
+        F.min("first_day").alias("first_day"),
+        F.min(F.when(day.between(lo, hi), day)).alias("first_in_calendar"),
+    )
+    zero_runs = bounds.select(
+        "repo",
+        F.greatest("first_day", lo).alias("run_start"),
+        F.coalesce(F.date_sub("first_in_calendar", 1), hi).alias("run_end"),
+        F.lit(0).cast("bigint").alias("stars_on_day"),
+        F.lit(0).cast("bigint").alias("cumulative_stars"),
+    ).where(F.col("run_start") <= F.col("run_end"))
+    runs = star_runs.unionByName(zero_runs)
+    days = runs.select(
+        "repo", "stars_on_day", "cumulative_stars",
+        F.posexplode(F.sequence("run_start", "run_end")).alias("offset", "starred_date"),
+    )
+    names = F.array(*(F.lit(n) for n in D.DAY_NAMES))
+    dow = D.day_of_week(day)
+    return days.select(
         "repo",
         "starred_date",
-        D.day_name(day).alias("day_name"),
-        D.is_weekend(day).alias("is_weekend"),
-        (~D.is_weekend(day)).alias("is_weekday"),
-        n.alias("stars_on_day"),
-        F.sum(n).over(running).alias("cumulative_stars"),
+        F.element_at(names, dow + 1).alias("day_name"),
+        dow.isin(0, 6).alias("is_weekend"),
+        (~dow.isin(0, 6)).alias("is_weekday"),
+        F.when(F.col("offset") == 0, F.col("stars_on_day")).otherwise(F.lit(0).cast("bigint")).alias("stars_on_day"),
+        "cumulative_stars",
     )
 
 

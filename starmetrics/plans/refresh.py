@@ -155,7 +155,16 @@ def write_source_tables(rows: DataFrame, sources: DataFrame, path: str) -> DataF
     Returns the written table read back with its fixed schema.
     """
     named = rows.join(sources.select("repo", "raw_table"), "repo", "left")
-    named.select(*STAR_SCHEMA.names, "raw_table").write.mode("overwrite").partitionBy("raw_table").parquet(path)
+    # Range-partitioning on (source, user) gives each task a contiguous block
+    # of sources, so every source lands in few files, and splits a hot source
+    # across several tasks instead of writing it from one.
+    (
+        named.select(*STAR_SCHEMA.names, "raw_table")
+        .repartitionByRange("raw_table", "user_id")
+        .write.mode("overwrite")
+        .partitionBy("raw_table")
+        .parquet(path)
+    )
     return read_source_tables(rows.sparkSession, path)
 
 

@@ -9,6 +9,8 @@ epoch, which a batch read-out selects with one window per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,15 +24,19 @@ def run_to_changelog(
     checkpoint_path: str,
     output_mode: str = "update",
     available_now: bool = True,
+    per_batch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Run ``stream`` into the changelog at ``sink_path`` with a checkpoint.
 
-    With ``available_now`` the query processes everything available and
-    stops; restarting with the same checkpoint resumes where it stopped.
+    ``per_batch`` turns each micro-batch's updated rows into changelog rows
+    with ordinary batch operators.  With ``available_now`` the query
+    processes everything available and stops; restarting with the same
+    checkpoint resumes where it stopped.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_path}/{EPOCH}={batch_id}")
+        rows = per_batch(batch) if per_batch is not None else batch
+        rows.write.mode("overwrite").parquet(f"{sink_path}/{EPOCH}={batch_id}")
 
     writer = (
         stream.writeStream.outputMode(output_mode)

@@ -14,17 +14,15 @@ counts rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmetrics.functions import dates as D
 from starmetrics.operators.calendar import CALENDAR_START
 from starmetrics.operators.popularity import series_from_daily
+from starmetrics.operators.users import user_activity
 from starmetrics.schemas import STAR_SCHEMA
 from starmetrics.sources.tables import configured_only
 from starmetrics.streaming.changelog import ensure_changelog, latest_rows, run_to_changelog
@@ -105,87 +103,42 @@ def stream_user_overlap_distribution(stream: DataFrame, sink: str, checkpoint: s
     return latest.groupBy("repos_starred_count").agg(F.count("*").alias("user_count"))
 
 
-# Per-user activity: the state of one user id is its star rows (bounded by the
-# stars one account gives), from which every login's row is recomputed.
-_ACTIVITY_STATE = T.StructType(
-    [
-        T.StructField("logins", T.ArrayType(T.StringType())),
-        T.StructField("repos", T.ArrayType(T.StringType())),
-        T.StructField("ts", T.ArrayType(T.LongType())),
-        T.StructField("ext", T.ArrayType(T.LongType())),
-    ]
-)
-_ACTIVITY_OUT = T.StructType(
+# User activity: the state of one user id is the list of its star rows
+# (bounded by the stars one account gives).  Each micro-batch emits the full
+# list of every user id it touched, and the batch user-activity model turns
+# those lists into per-login rows, so streaming and batch share one definition.
+ACTIVITY = T.StructType(
     [
         T.StructField("user_login", T.StringType()),
         T.StructField("user_id", T.LongType()),
         T.StructField("repos_starred_count", T.LongType()),
         T.StructField("repos_starred", T.StringType()),
-        T.StructField("first_us", T.LongType()),
-        T.StructField("last_us", T.LongType()),
+        T.StructField("first_starred_at", T.TimestampType()),
+        T.StructField("last_starred_at", T.TimestampType()),
         T.StructField("avg_days_between_stars", T.DoubleType()),
     ]
 )
+_TIMELINE_FIELDS = ["user_login", "repo", "starred_at", "extracted_at"]
 
 
-def _activity_rows(user_id: int, rows: pd.DataFrame) -> pd.DataFrame:
-    """One user id's activity rows, one per login, from all its star rows."""
-    rows = rows.assign(_no_ts=rows["ts"].isna(), _ts=rows["ts"].fillna(0).astype("int64"))
-    rows = rows.sort_values(["_no_ts", "_ts", "repo", "login", "ext"], kind="mergesort").reset_index(drop=True)
-    prev = rows["ts"].shift(1)
-    rows["gap"] = rows["ts"] - prev
-    out = []
-    for login, g in rows.groupby("login", sort=True):
-        repos = sorted(set(g["repo"]))
-        gaps = g["gap"].dropna()
-        ts = g["ts"].dropna()
-        out.append(
-            {
-                "user_login": login,
-                "user_id": user_id,
-                "repos_starred_count": len(repos),
-                "repos_starred": ", ".join(repos),
-                "first_us": int(ts.min()) if len(ts) else None,
-                "last_us": int(ts.max()) if len(ts) else None,
-                "avg_days_between_stars": (
-                    int(gaps.astype("int64").sum()) / len(gaps) / float(D.MICROS_PER_DAY) if len(gaps) else None
-                ),
-            }
-        )
-    return pd.DataFrame(out, columns=_ACTIVITY_OUT.names)
-
-
-def _update_activity(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    logins, repos, ts, ext = (list(v) for v in state.get) if state.exists else ([], [], [], [])
-    for pdf in batches:
-        logins.extend(pdf["user_login"].tolist())
-        repos.extend(pdf["repo"].tolist())
-        ts.extend(None if pd.isna(v) else int(v) for v in pdf["ts"])
-        ext.extend(None if pd.isna(v) else int(v) for v in pdf["ext"])
-    state.update((logins, repos, ts, ext))
-    rows = pd.DataFrame(
-        {"login": logins, "repo": repos, "ts": pd.array(ts, dtype="Int64"), "ext": pd.array(ext, dtype="Int64")}
+def _activity_of_touched_users(batch: DataFrame) -> DataFrame:
+    rows = batch.select("user_id", F.explode("rows").alias("r")).select(
+        "user_id", *(F.col(f"r.{c}").alias(c) for c in _TIMELINE_FIELDS)
     )
-    yield _activity_rows(int(user_id), rows)
+    return user_activity(rows).select(*ACTIVITY.names)
 
 
 def stream_user_activity(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Per-login activity maintained per user id; equal to the batch model."""
-    prepared = stream.select(
-        "user_login", "user_id", "repo",
-        F.unix_micros("starred_at").alias("ts"), F.unix_micros("extracted_at").alias("ext"),
-    )
-    updates = prepared.groupBy("user_id").applyInPandasWithState(
-        _update_activity, _ACTIVITY_OUT, _ACTIVITY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    latest = _maintain(updates, _ACTIVITY_OUT, ["user_login", "user_id"], sink, checkpoint)
-    return latest.select(
-        "user_login", "user_id", "repos_starred_count", "repos_starred",
-        F.timestamp_micros("first_us").alias("first_starred_at"),
-        F.timestamp_micros("last_us").alias("last_starred_at"),
-        "avg_days_between_stars",
-    )
+    """Per-login activity maintained per user id; equal to the batch model.
+
+    Rows may arrive in any time order: every update recomputes the touched
+    user's whole timeline, so its gaps end up as in batch.
+    """
+    spark = stream.sparkSession
+    timelines = stream.groupBy("user_id").agg(F.collect_list(F.struct(*_TIMELINE_FIELDS)).alias("rows"))
+    ensure_changelog(spark, sink, ACTIVITY)
+    run_to_changelog(timelines, sink, checkpoint, per_batch=_activity_of_touched_users)
+    return latest_rows(spark, sink, ACTIVITY, ["user_login", "user_id"])
 
 
 # Reference SQL (DuckDB) for the final daily counts: rows with a time only.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -12,7 +14,11 @@ from starmetrics.sources import tables
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it (the final plan once executed)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +46,7 @@ def test_user_activity_reads_only_needed_columns_and_shuffles_once(spark, small)
     events = tables.configured_events(spark, small)
     df = users.user_activity(events)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = _plan(df).split("== Initial Plan ==")[0]
     assert "avatar_url" not in plan and "html_url" not in plan
     # The window's hash partitioning on user_id also serves the grouping.
     assert plan.count("Exchange hashpartitioning(user_id") == 1
