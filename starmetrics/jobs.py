@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.operators import approx, calendar, overlap, popularity, quality, reports, source_health, staging, users
-from starmetrics.plans import refresh
+from starmetrics.plans import marts, refresh
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
 from starmetrics.sources import pages, tables
 from starmetrics.streaming import pages as streaming_pages
@@ -245,42 +245,10 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
-    """Every declared check over the built models, one row per check."""
+    """Every declared check over the models built from the tables, one row per check."""
     events = _events(spark, data_dir)
-    return quality.quality_report(model_checks(spark, events, events, events, as_of))
-
-
-def model_checks(
-    spark: SparkSession, staged: DataFrame, unioned: DataFrame, fact: DataFrame, as_of: dt.date
-) -> dict[str, quality.ModelChecks]:
-    """The declared checks of every model, built from the given layers."""
-    M = quality.ModelChecks
-    star = quality.STAR_NOT_NULL
-    activity = users.user_activity(fact)
-    return {
-        "stage_events": M(staged, star),
-        "union_sources": M(unioned, star),
-        "event_fact": M(fact, star),
-        "date_series": M(
-            calendar.date_series(spark, as_of),
-            ["date_day", "date_month", "date_quarter", "date_half", "is_weekend", "is_weekday"],
-            ["date_day"],
-        ),
-        "stars_per_repo": M(popularity.stars_per_repo(fact), ["repo", "total_stars"], ["repo"]),
-        "stars_over_time": M(
-            popularity.stars_over_time(fact, as_of),
-            ["repo", "starred_date", "stars_on_day", "cumulative_stars", "is_weekend", "is_weekday"],
-        ),
-        "user_activity": M(
-            activity,
-            ["user_login", "user_id", "repos_starred_count", "repos_starred", "first_starred_at", "last_starred_at"],
-            ["user_id"],
-        ),
-        "user_overlap_distribution": M(
-            users.user_overlap_distribution(fact), ["repos_starred_count", "user_count"], ["repos_starred_count"]
-        ),
-    }
-
+    fact = staging.union_sources([staging.stage_events(events)])
+    return quality.quality_report(marts.declared_checks(marts.model_frames(spark, events, fact, as_of)))
 
 
 # Landed listing pages.

@@ -155,12 +155,12 @@ def write_source_tables(rows: DataFrame, sources: DataFrame, path: str) -> DataF
     Returns the written table read back with its fixed schema.
     """
     named = rows.join(sources.select("repo", "raw_table"), "repo", "left")
-    # Range-partitioning on (source, user) gives each task a contiguous block
-    # of sources, so every source lands in few files, and splits a hot source
-    # across several tasks instead of writing it from one.
+    # Rebalancing on the source puts each source in few files; adaptive
+    # execution splits a hot source across several tasks and packs small
+    # ones together, without a sampling pass over the input.
     (
         named.select(*STAR_SCHEMA.names, "raw_table")
-        .repartitionByRange("raw_table", "user_id")
+        .hint("rebalance", "raw_table")
         .write.mode("overwrite")
         .partitionBy("raw_table")
         .parquet(path)

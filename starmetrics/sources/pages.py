@@ -82,9 +82,21 @@ def _latest_first() -> list[Column]:
 
 
 def page_outcomes(summaries: DataFrame) -> DataFrame:
-    """The last landed response of each (run, source, page)."""
+    """The last landed response of each (run, source, page).
+
+    The compact summaries are hash-partitioned by (run, source) once; the
+    per-page window here, the per-run window of ``judged_pages`` and the
+    per-run grouping of ``run_states`` all reuse that partitioning.  A run of
+    one source holds at most a few hundred pages (the 400-page cap plus
+    retries), so no partition can be skewed by a hot source.
+    """
     w = Window.partitionBy(*_PAGE_KEY).orderBy(*_latest_first())
-    return summaries.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return (
+        summaries.repartition(*_RUN_KEY)
+        .withColumn("_rn", F.row_number().over(w))
+        .where("_rn = 1")
+        .drop("_rn")
+    )
 
 
 def judged_pages(outcomes: DataFrame) -> DataFrame:
