@@ -313,13 +313,12 @@ def _refresh_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def refresh_source_tables(
     spark: SparkSession, data_dir: str, run_id: int | None = None, repo: str | None = None
 ) -> DataFrame:
-    """Full refresh of the raw star tables from a run, written as a new store version.
+    """Full refresh of the raw star tables from a run, written as per-source replacements.
 
     ``repo`` refreshes one configured source only; the default refreshes all.
     """
     events, landed, sources = _refresh_inputs(spark, data_dir)
-    rows = refresh.refresh_source_tables(events, landed, sources, run_id, repo)
-    return refresh.write_source_tables(rows, sources, scratch_path(spark, "raw-star-tables"))
+    return refresh.refresh_and_write(events, landed, sources, scratch_path(spark, "raw-refresh"), run_id, repo)
 
 
 def refresh_one_source(spark: SparkSession, data_dir: str, repo: str, run_id: int | None = None) -> DataFrame:
@@ -345,10 +344,9 @@ def run_change_summary(spark: SparkSession, data_dir: str, run_id: int | None =
 
 
 def incremental_star_merge(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Upsert a run's complete fetches into the raw rows, written back as a new store version."""
+    """Upsert a run's complete fetches into the raw rows, written back as replaced sources."""
     events, landed, sources = _refresh_inputs(spark, data_dir)
-    rows = refresh.incremental_star_merge(events, landed, sources, run_id)
-    return refresh.write_source_tables(rows, sources, scratch_path(spark, "raw-star-tables-merged"))
+    return refresh.merge_and_write(events, landed, sources, scratch_path(spark, "raw-merge"), run_id)
 
 
 # Audience overlap and approximate aggregates.

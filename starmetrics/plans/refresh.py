@@ -5,10 +5,11 @@ fetch is usable: 'complete' (every planned page landed with valid items) or
 'empty' (the listing has no stars).  Failed or unfinished fetches keep the
 old rows, exactly as a failed extraction leaves the old raw table in place.
 
-The result is written as a new version of the raw store, partitioned by the
-configured raw table name (one folder per source), into a fresh folder under
-the shared checkpoint root; the previous version stays readable until the new
-one is complete, so a stopped refresh never leaves a half-written table.
+A refresh is written as the replaced sources only, one folder per source
+named by its configured raw table, plus the list of replaced sources, into a
+fresh folder under the shared checkpoint root.  The refreshed raw store is the
+previous store without those sources plus the replacements, so the previous
+version stays intact and a stopped refresh never leaves a half-written table.
 
 All joins here pair the large star rows with per-source or per-key sets
 derived from one fetch run (bounded by the 400-page cap per source), so the
@@ -148,33 +149,61 @@ def incremental_star_merge(
     return kept.select(*STAR_SCHEMA.names).unionByName(latest.select(*STAR_SCHEMA.names))
 
 
-def write_source_tables(rows: DataFrame, sources: DataFrame, path: str) -> DataFrame:
-    """Write raw star rows as one folder per source, keyed by its raw table name.
+def write_replacements(rows: DataFrame, replaced: DataFrame, sources: DataFrame, path: str) -> None:
+    """Write the list of replaced sources, then their new rows, one folder per source.
 
-    Rows of repo values that are not configured go to the NULL partition.
-    Returns the written table read back with its fixed schema.
+    ``rows`` holds every row the replaced sources keep after the refresh
+    (none for a source that became empty); ``replaced`` lists those sources.
+    The stored list is what the rows are restricted to, so the run states
+    behind it are computed once.  Only replaced sources are written, so a
+    daily refresh costs in proportion to what changed, not to the whole raw
+    store.
     """
-    named = rows.join(sources.select("repo", "raw_table"), "repo", "left")
+    replaced.select("repo").distinct().write.mode("overwrite").parquet(f"{path}/replaced")
+    stored = rows.sparkSession.read.schema("repo string").parquet(f"{path}/replaced")
+    named = rows.join(stored, "repo", "left_semi").join(sources.select("repo", "raw_table"), "repo", "left")
     # Rebalancing on the source puts each source in few files; adaptive
     # execution splits a hot source across several tasks and packs small
-    # ones together, without a sampling pass over the input.
+    # ones together.
     (
         named.select(*STAR_SCHEMA.names, "raw_table")
         .hint("rebalance", "raw_table")
         .write.mode("overwrite")
         .partitionBy("raw_table")
-        .parquet(path)
+        .parquet(f"{path}/rows")
     )
-    return read_source_tables(rows.sparkSession, path)
 
 
-def read_source_tables(spark: SparkSession, path: str, raw_tables: list[str] | None = None) -> DataFrame:
-    """Read a written raw store; ``raw_tables`` prunes to those sources' folders."""
+def read_refreshed(spark: SparkSession, previous: DataFrame, path: str, raw_tables: list[str] | None = None) -> DataFrame:
+    """The raw store after a written refresh: the previous rows of sources it did
+    not replace, plus the replacements (``raw_tables`` prunes to those folders)."""
     schema = T.StructType([*STAR_SCHEMA.fields, T.StructField("raw_table", T.StringType())])
-    df = spark.read.schema(schema).parquet(path)
+    fresh = spark.read.schema(schema).parquet(f"{path}/rows")
     if raw_tables is not None:
-        df = df.where(F.col("raw_table").isin(*raw_tables))
-    return df.select(*STAR_SCHEMA.names)
+        fresh = fresh.where(F.col("raw_table").isin(*raw_tables))
+    replaced = spark.read.schema("repo string").parquet(f"{path}/replaced")
+    kept = previous.join(replaced, "repo", "left_anti").select(*STAR_SCHEMA.names)
+    return kept.unionByName(fresh.select(*STAR_SCHEMA.names))
+
+
+def refresh_and_write(
+    events: DataFrame, pages: DataFrame, sources: DataFrame, path: str,
+    run_id: int | Column | None = None, repo: str | None = None,
+) -> DataFrame:
+    """Full refresh written as per-source replacements; returns the refreshed raw rows."""
+    replaced = refreshed_sources(pages, sources, run_id, repo).select("repo")
+    write_replacements(P.flatten_star_pages(pages, sources, run_id), replaced, sources, path)
+    return read_refreshed(events.sparkSession, events, path)
+
+
+def merge_and_write(
+    events: DataFrame, pages: DataFrame, sources: DataFrame, path: str, run_id: int | Column | None = None
+) -> DataFrame:
+    """Incremental merge written as replacements of the fetched sources only."""
+    merged = incremental_star_merge(events, pages, sources, run_id)
+    touched = P.flatten_star_pages(pages, sources, run_id).select("repo").distinct()
+    write_replacements(merged, touched, sources, path)
+    return read_refreshed(events.sparkSession, events, path)
 
 
 # Reference SQL (DuckDB) for the refresh plans, on the page queries' SQL.

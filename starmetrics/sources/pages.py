@@ -12,10 +12,11 @@ repeats included).  The jobs here turn those responses into star rows:
 * a source's run is 'complete' only when every planned page up to its end
   has items and no item lacks a user, login or id.
 
-Bodies are large, so only compact per-response summaries are shuffled to
-decide outcomes and states; item rows are exploded map-side and matched to
-the accepted responses by ``request_id``.  Every shuffle is keyed by
-(run, source) or finer; a run's pages are bounded by the 400-page cap.
+Bodies are parsed once, and the parsed responses (compact arrays, no JSON
+text) are shuffled once by (run, source); outcomes, plans, states and the
+item rows of accepted responses are all computed inside those partitions.
+One source's run is bounded by the 400-page cap, so a hot source cannot
+skew a partition.
 """
 
 from __future__ import annotations
@@ -81,22 +82,22 @@ def _latest_first() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("request_id").desc()]
 
 
-def page_outcomes(summaries: DataFrame) -> DataFrame:
-    """The last landed response of each (run, source, page).
+def parsed_by_run(pages: DataFrame) -> DataFrame:
+    """Parsed responses hash-partitioned by (run, source).
 
-    The compact summaries are hash-partitioned by (run, source) once; the
-    per-page window here, the per-run window of ``judged_pages`` and the
-    per-run grouping of ``run_states`` all reuse that partitioning.  A run of
-    one source holds at most a few hundred pages (the 400-page cap plus
-    retries), so no partition can be skewed by a hot source.
+    Bodies are parsed once, before the only shuffle, which then moves the
+    compact parsed items rather than JSON text.  The per-page window, the
+    per-run window, the run grouping and the item join all reuse this
+    partitioning.  One source's run holds at most the 400-page cap of
+    responses (plus retries), so no partition can be skewed by a hot source.
     """
+    return parse_responses(pages).repartition(*_RUN_KEY)
+
+
+def page_outcomes(summaries: DataFrame) -> DataFrame:
+    """The last landed response of each (run, source, page)."""
     w = Window.partitionBy(*_PAGE_KEY).orderBy(*_latest_first())
-    return (
-        summaries.repartition(*_RUN_KEY)
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .drop("_rn")
-    )
+    return summaries.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def judged_pages(outcomes: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def _configured_pages(pages: DataFrame, sources: DataFrame) -> DataFrame:
 
 def fetch_run_status(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """State of each configured source in each landed run."""
-    outcomes = page_outcomes(response_summaries(parse_responses(_configured_pages(pages, sources))))
+    outcomes = page_outcomes(response_summaries(parsed_by_run(_configured_pages(pages, sources))))
     return run_states(judged_pages(outcomes))
 
 
@@ -212,11 +213,12 @@ def star_rows(run_pages: DataFrame, states: tuple[str, ...] = (COMPLETE,)) -> Da
     exploded from the array responses and kept when their response is the
     last response of a judged page; an item listed on two pages gives two rows.
     """
-    judged = judged_pages(page_outcomes(response_summaries(parse_responses(run_pages))))
+    parsed = parsed_by_run(run_pages)
+    judged = judged_pages(page_outcomes(response_summaries(parsed)))
     accepted_runs = run_states(judged).where(F.col("state").isin(*states)).select(*_RUN_KEY)
-    accepted = judged.where("judged").join(accepted_runs, _RUN_KEY, "left_semi").select("request_id")
-    parsed = parse_responses(run_pages).where(F.col("items").isNotNull())
-    items = _explode_items(parsed.join(accepted, "request_id", "left_semi"))
+    accepted = judged.where("judged").join(accepted_runs, _RUN_KEY, "left_semi").select(*_RUN_KEY, "request_id")
+    kept = parsed.where(F.col("items").isNotNull()).join(accepted, [*_RUN_KEY, "request_id"], "left_semi")
+    items = _explode_items(kept)
     return items.select(
         "run_id",
         *(F.col(c) for c in ["user_login", "user_id", "repo", "starred_at", "avatar_url", "html_url"]),
@@ -300,7 +302,7 @@ def resume_interrupted_fetch(pages: DataFrame, sources: DataFrame, run_id: int |
     the run's end page whose outcome is missing or that never landed.
     """
     run_pages = _run_filter(pages, sources, run_id)
-    judged = judged_pages(page_outcomes(response_summaries(parse_responses(run_pages))))
+    judged = judged_pages(page_outcomes(response_summaries(parsed_by_run(run_pages))))
     incomplete = run_states(judged).where(F.col("state") == INCOMPLETE)
     wanted = incomplete.select(
         "run_id", "repo",
