@@ -90,7 +90,7 @@ def approx_repo_pair_overlap(events: DataFrame, report_at: float = REPORT_JACCAR
     return scored.where(F.col("approx_jaccard") >= report_at)
 
 
-# Reference SQL (DuckDB) for the exact pair overlap.
+# DuckDB SQL stating the same result for the exact pair overlap.
 REPO_PAIR_OVERLAP_SQL = """
 with e as (select * from star_events where repo in (select repo from repo_sources)),
 u as (select distinct repo, user_id from e where user_id is not null),

@@ -181,7 +181,7 @@ def calendar_coverage(events: DataFrame, as_of: dt.date, start: dt.date = CALEND
     )
 
 
-# Reference SQL (DuckDB) for the models above, over views star_events and
+# DuckDB SQL stating the same result for the models above, over views star_events and
 # repo_sources, with the calendar 2013-01-01 to 2027-01-01.
 _E = "e as (select * from star_events where repo in (select repo from repo_sources))"
 

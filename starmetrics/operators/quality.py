@@ -94,7 +94,7 @@ def assert_passed(report: DataFrame) -> list[tuple[str, str, str, int]]:
     return []
 
 
-# Reference SQL (DuckDB) for the not-null check of the staged star columns.
+# DuckDB SQL stating the same result for the not-null check of the staged star columns.
 CHECK_NOT_NULL_SQL = """
 with e as (select * from star_events where repo in (select repo from repo_sources))
 select column_name, null_count, null_count = 0 as passed from (
@@ -105,7 +105,7 @@ select column_name, null_count, null_count = 0 as passed from (
 )
 """
 
-# Reference SQL (DuckDB): user ids repeated in the user-activity model.
+# DuckDB SQL stating the same result: user ids repeated in the user-activity model.
 CHECK_UNIQUE_SQL = """
 with e as (select * from star_events where repo in (select repo from repo_sources)),
 a as (select user_login, user_id from e group by user_login, user_id)

@@ -147,7 +147,7 @@ def user_summary(activity: DataFrame, login: str | Column) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports, built on the user-activity model's SQL.
+# DuckDB SQL stating the same result for the reports, built on the user-activity model's SQL.
 def _on_activity(select: str) -> str:
     from starmetrics.operators.users import USER_ACTIVITY_SQL
 

@@ -53,7 +53,7 @@ def source_coverage(events: DataFrame, sources: DataFrame) -> DataFrame:
     return empty.unionByName(unconfigured)
 
 
-# Reference SQL (DuckDB) for the two reports.
+# DuckDB SQL stating the same result for the two reports.
 SOURCE_FRESHNESS_SQL = """
 with per as (
     select s.repo, count(e.repo)::bigint as row_count, max(e.extracted_at) as last_extracted_at

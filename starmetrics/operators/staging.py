@@ -49,7 +49,7 @@ def read_event_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAR_SCHEMA).parquet(path)
 
 
-# Reference SQL (DuckDB) for the staged rows of configured sources.
+# DuckDB SQL stating the same result for the staged rows of configured sources.
 STAGE_EVENTS_SQL = """
 select user_login, user_id, repo, starred_at, avatar_url, html_url, extracted_at
 from star_events

@@ -169,7 +169,7 @@ def grain_violations(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views star_events and repo_sources.
+# DuckDB SQL stating the same result over views star_events and repo_sources.
 _E = "e as (select * from star_events where repo in (select repo from repo_sources))"
 
 _GAPS = f"""{_E},

@@ -169,5 +169,5 @@ uod as ({USER_OVERLAP_DISTRIBUTION_SQL})
 """
 
 
-# Reference SQL (DuckDB): the 38 declared checks over the models as of 2027-01-01.
+# DuckDB SQL stating the same result: the 38 declared checks over the models as of 2027-01-01.
 QUALITY_REPORT_SQL = _quality_report_sql()

@@ -206,7 +206,7 @@ def merge_and_write(
     return read_refreshed(events.sparkSession, events, path)
 
 
-# Reference SQL (DuckDB) for the refresh plans, on the page queries' SQL.
+# DuckDB SQL stating the same result for the refresh plans, on the page queries' SQL.
 def _on_pages(select: str) -> str:
     return f"""with {P._PAGES_BASE},
 rf as (select repo from st where run_id = (select run_id from latest) and state in ('complete', 'empty')),

@@ -58,7 +58,7 @@ class HttpTransport:
     type under which the API includes each star's time.
     """
 
-    def __init__(self, base_url: str, path: str = "/repos/{repo}/stargazers", accept: str = "application/json",
+    def __init__(self, base_url: str, path: str = "/repos/{repo}/stars", accept: str = "application/json",
                  timeout_s: float = 30.0):
         self.base_url = base_url.rstrip("/")
         self.path = path

@@ -335,7 +335,7 @@ def page_shift_duplicates(pages: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views star_pages and repo_sources.
+# DuckDB SQL stating the same result over views star_pages and repo_sources.
 _ITEM_TYPE = (
     '[{"starred_at": "VARCHAR", "user": {"login": "VARCHAR", "id": "BIGINT", '
     '"avatar_url": "VARCHAR", "html_url": "VARCHAR", "type": "VARCHAR"}}]'

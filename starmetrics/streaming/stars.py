@@ -141,7 +141,7 @@ def stream_user_activity(stream: DataFrame, sink: str, checkpoint: str) -> DataF
     return latest_rows(spark, sink, ACTIVITY, ["user_login", "user_id"])
 
 
-# Reference SQL (DuckDB) for the final daily counts: rows with a time only.
+# DuckDB SQL stating the same result for the final daily counts: rows with a time only.
 STREAM_DAILY_STARS_SQL = """
 with e as (select * from star_events where repo in (select repo from repo_sources))
 select repo, cast(timezone('UTC', starred_at) as date) as starred_date, count(*)::bigint as stars_on_day

@@ -31,7 +31,7 @@ def _record(folder, repo, page, attempt, status, body, link=None):
 
 
 def _link(repo, last):
-    return f'<https://api.test/repos/{repo}/stargazers?per_page=100&page={last}>; rel="last"'
+    return f'<https://api.test/repos/{repo}/stars?per_page=100&page={last}>; rel="last"'
 
 
 def _recordings():

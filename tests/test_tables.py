@@ -1,4 +1,4 @@
-"""Every job with reference SQL is compared, as a multiset, with DuckDB over the
+"""Every job with DuckDB SQL is compared with it, as a multiset, over the
 stored tables of the smallest scale."""
 
 from __future__ import annotations
