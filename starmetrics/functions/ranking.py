@@ -2,8 +2,8 @@
 
 Neither helper gathers its input into one task.  A global position is the
 classic range-partition-and-offset scheme: rows are range-partitioned on the
-sort key, numbered inside each partition, and shifted by the row counts of
-the partitions before them (one small row per partition).  The exact median
+sort key, numbered in place inside each partition, and shifted by the row
+counts of the partitions before them (one small row per partition).  The exact median
 brackets the middle ranks with an approximate quantile sketch, then counts
 exactly inside the bracket, so only the values near the middle are grouped.
 """
@@ -19,18 +19,24 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """Add the 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (add a unique tiebreaker) for positions
-    to be deterministic.
+    to be deterministic.  Rows are range-partitioned and sorted inside their
+    partition; ``monotonically_increasing_id`` then numbers them in place
+    (partition index in the upper bits, row index in the lower 33), so no
+    second shuffle is needed.  Only the per-partition row counts (one row
+    per partition) are combined into offsets.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    # One row per partition: its row count and the rows in all partitions before it.
-    sizes = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    )
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
+    sizes = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_offset")
+        tagged.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_offset") + local).cast("int"))
+        .drop("_pid", "_mid", "_offset")
     )
 
 
