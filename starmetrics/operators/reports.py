@@ -49,6 +49,11 @@ def user_kpis(activity: DataFrame, n_repos: int = 5) -> DataFrame:
     )
 
 
+def kpi_labels(kpis: DataFrame) -> DataFrame:
+    """The KPI row as display text with thousands separators."""
+    return kpis.select(*(F.format_number(F.col(c), 0).alias(c) for c in kpis.columns))
+
+
 def gap_histogram(activity: DataFrame, cap: float = GAP_CAP_DAYS, bins: int = GAP_BINS) -> DataFrame:
     """Equal-width bins of the mean gap on [0, cap), numbered from 1."""
     width = float(cap) / bins

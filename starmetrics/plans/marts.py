@@ -100,6 +100,17 @@ def read_mart(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{build}/{name}")
 
 
+def register_views(spark: SparkSession, out_root: str) -> list[str]:
+    """Publish every model of the current build as a temporary view of its name."""
+    build = current_build(spark, out_root)
+    if build is None:
+        raise FileNotFoundError(f"nothing published under {out_root}")
+    names = ["event_fact", *MART_NAMES]
+    for name in names:
+        spark.read.parquet(f"{build}/{name}").createOrReplaceTempView(name)
+    return names
+
+
 def refresh_marts(
     spark: SparkSession, data_dir: str, out_root: str, as_of: dt.date, raise_on_failure: bool = True
 ) -> DataFrame:

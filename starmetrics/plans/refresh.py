@@ -18,7 +18,7 @@ run side is small and adaptive execution broadcasts it when it fits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,9 +59,10 @@ def refresh_source_tables(
     value keeps all its rows, repeats included; running the same refresh
     twice gives the same rows.
     """
-    replaced = refreshed_sources(pages, sources, run_id, repo).select("repo")
+    run = _run(pages, run_id)
+    replaced = refreshed_sources(pages, sources, run, repo).select("repo")
     kept = events.join(replaced, "repo", "left_anti")
-    fresh = P.flatten_star_pages(pages, sources, run_id).join(replaced, "repo", "left_semi")
+    fresh = P.flatten_star_pages(pages, sources, run).join(replaced, "repo", "left_semi")
     return kept.select(*STAR_SCHEMA.names).unionByName(fresh.select(*STAR_SCHEMA.names))
 
 
@@ -84,17 +85,24 @@ def load_row_count_audit(
     )
 
 
-def snapshot_diff(
-    events: DataFrame, pages: DataFrame, sources: DataFrame, run_id: int | Column | None = None
-) -> DataFrame:
-    """Users added to or removed from each refreshed source by the run."""
-    replaced = refreshed_sources(pages, sources, run_id)
+def _replaced_and_fresh(
+    pages: DataFrame, sources: DataFrame, run_id: int | Column | None
+) -> tuple[DataFrame, DataFrame]:
+    """The run's usable sources and their fetched rows, built once per job.
+
+    Resolving the run once lets every branch of a report share the same
+    subplans, which adaptive execution then computes once.
+    """
+    run = _run(pages, run_id)
+    replaced = refreshed_sources(pages, sources, run)
+    fresh = P.flatten_star_pages(pages, sources, run).join(replaced.select("repo"), "repo", "left_semi")
+    return replaced, fresh
+
+
+def _diff(events: DataFrame, replaced: DataFrame, fresh: DataFrame) -> DataFrame:
     keys = replaced.select("repo")
     old = events.join(keys, "repo", "left_semi").select("repo", "user_id").distinct().withColumn("_old", F.lit(True))
-    new = (
-        P.flatten_star_pages(pages, sources, run_id).join(keys, "repo", "left_semi")
-        .select("repo", "user_id").distinct().withColumn("_new", F.lit(True))
-    )
+    new = fresh.select("repo", "user_id").distinct().withColumn("_new", F.lit(True))
     both = old.join(new, ["repo", "user_id"], "full_outer").where(F.col("_old").isNull() | F.col("_new").isNull())
     return both.join(replaced.select("repo", "run_id"), "repo").select(
         "run_id", "repo", "user_id",
@@ -102,24 +110,29 @@ def snapshot_diff(
     )
 
 
+def snapshot_diff(
+    events: DataFrame, pages: DataFrame, sources: DataFrame, run_id: int | Column | None = None
+) -> DataFrame:
+    """Users added to or removed from each refreshed source by the run."""
+    return _diff(events, *_replaced_and_fresh(pages, sources, run_id))
+
+
 def run_change_summary(
     events: DataFrame, pages: DataFrame, sources: DataFrame, run_id: int | Column | None = None
 ) -> DataFrame:
     """Per refreshed source: rows before and after, users added and removed."""
-    replaced = refreshed_sources(pages, sources, run_id).select("run_id", "repo")
+    replaced, fresh = _replaced_and_fresh(pages, sources, run_id)
     keys = replaced.select("repo")
     before = events.join(keys, "repo", "left_semi").groupBy("repo").agg(F.count("*").alias("rows_before"))
-    after = (
-        P.flatten_star_pages(pages, sources, run_id).join(keys, "repo", "left_semi")
-        .groupBy("repo").agg(F.count("*").alias("rows_after"))
-    )
-    changes = snapshot_diff(events, pages, sources, run_id).groupBy("repo").agg(
+    after = fresh.groupBy("repo").agg(F.count("*").alias("rows_after"))
+    changes = _diff(events, replaced, fresh).groupBy("repo").agg(
         F.count_if(F.col("change") == "added").alias("added"),
         F.count_if(F.col("change") == "removed").alias("removed"),
     )
     zero = F.lit(0).cast("bigint")
     return (
-        replaced.join(before, "repo", "left").join(after, "repo", "left").join(changes, "repo", "left")
+        replaced.select("run_id", "repo")
+        .join(before, "repo", "left").join(after, "repo", "left").join(changes, "repo", "left")
         .select(
             "run_id", "repo",
             F.coalesce("rows_before", zero).alias("rows_before"),
@@ -149,7 +162,7 @@ def incremental_star_merge(
     return kept.select(*STAR_SCHEMA.names).unionByName(latest.select(*STAR_SCHEMA.names))
 
 
-def write_replacements(rows: DataFrame, replaced: DataFrame, sources: DataFrame, path: str) -> None:
+def write_replacements(rows: DataFrame, replaced: DataFrame, sources: DataFrame, path: str) -> int:
     """Write the list of replaced sources, then their new rows, one folder per source.
 
     ``rows`` holds every row the replaced sources keep after the refresh
@@ -157,7 +170,8 @@ def write_replacements(rows: DataFrame, replaced: DataFrame, sources: DataFrame,
     The stored list is what the rows are restricted to, so the run states
     behind it are computed once.  Only replaced sources are written, so a
     daily refresh costs in proportion to what changed, not to the whole raw
-    store.
+    store.  Returns the number of rows written; ``row_counts`` next to the
+    rows records the count of every replaced source (0 for an emptied one).
     """
     replaced.select("repo").distinct().write.mode("overwrite").parquet(f"{path}/replaced")
     stored = rows.sparkSession.read.schema("repo string").parquet(f"{path}/replaced")
@@ -165,13 +179,26 @@ def write_replacements(rows: DataFrame, replaced: DataFrame, sources: DataFrame,
     # Rebalancing on the source puts each source in few files; adaptive
     # execution splits a hot source across several tasks and packs small
     # ones together.
+    written = Observation("rows_written")
     (
         named.select(*STAR_SCHEMA.names, "raw_table")
+        .observe(written, F.count(F.lit(1)).alias("rows"))
         .hint("rebalance", "raw_table")
         .write.mode("overwrite")
         .partitionBy("raw_table")
         .parquet(f"{path}/rows")
     )
+    # Row count per written source, recorded next to the rows (a one-column
+    # read of what was just written, so it counts exactly what landed).
+    spark = rows.sparkSession
+    counts = (
+        spark.read.schema("repo string, raw_table string").parquet(f"{path}/rows")
+        .groupBy("repo", "raw_table").agg(F.count("*").alias("row_count"))
+    )
+    stored.join(counts, "repo", "left").select(
+        "repo", "raw_table", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count")
+    ).write.mode("overwrite").parquet(f"{path}/row_counts")
+    return int(written.get.get("rows", 0))
 
 
 def read_refreshed(spark: SparkSession, previous: DataFrame, path: str, raw_tables: list[str] | None = None) -> DataFrame:
@@ -191,8 +218,9 @@ def refresh_and_write(
     run_id: int | Column | None = None, repo: str | None = None,
 ) -> DataFrame:
     """Full refresh written as per-source replacements; returns the refreshed raw rows."""
-    replaced = refreshed_sources(pages, sources, run_id, repo).select("repo")
-    write_replacements(P.flatten_star_pages(pages, sources, run_id), replaced, sources, path)
+    run = _run(pages, run_id)
+    replaced = refreshed_sources(pages, sources, run, repo).select("repo")
+    write_replacements(P.flatten_star_pages(pages, sources, run), replaced, sources, path)
     return read_refreshed(events.sparkSession, events, path)
 
 

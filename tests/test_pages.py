@@ -184,3 +184,18 @@ def test_row_count_audit(spark, landed):
     assert (audit["o/a"]["row_count"], audit["o/a"]["refreshed"]) == (4, True)
     assert (audit["o/d"]["row_count"], audit["o/d"]["refreshed"]) == (1, False)
     assert (audit["o/f"]["row_count"], audit["o/f"]["refreshed"]) == (0, True)
+
+
+def test_replacement_write_records_counts(spark, landed):
+    import os
+    import tempfile
+
+    pages, sources = landed
+    old = star_rows(spark, [("old2", 902, "o/d", "2023-01-01 00:00:00"), ("old3", 903, "o/f", "2023-01-01 00:00:00")])
+    path = tempfile.mkdtemp(prefix="replace-", dir=os.environ.get("TMPDIR", "/tmp"))
+    after = refresh.refresh_and_write(old, pages, sources, path)
+    counts = {r["repo"]: r["row_count"] for r in spark.read.parquet(f"{path}/row_counts").collect()}
+    assert counts == {"o/a": 4, "o/b": 1, "o/c": 1, "o/f": 0}
+    assert sorted((r["repo"], r["user_login"]) for r in after.where("repo IN ('o/d', 'o/f')").collect()) == [
+        ("o/d", "old2")
+    ]

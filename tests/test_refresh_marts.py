@@ -39,3 +39,12 @@ def test_clean_build_is_published_and_a_failing_one_is_not(spark):
         # cy's only star has no time, so the user model's first and last star are NULL too.
         ("user_activity", "first_starred_at"), ("user_activity", "last_starred_at"),
     }
+
+
+def test_published_marts_are_queryable_as_views(spark):
+    root = tempfile.mkdtemp(prefix="views-", dir=os.environ.get("TMPDIR", "/tmp"))
+    _land(spark, f"{root}/in", GOLDEN)
+    marts.refresh_marts(spark, f"{root}/in", f"{root}/out", GOLDEN_AS_OF)
+    assert "stars_per_repo" in marts.register_views(spark, f"{root}/out")
+    top = spark.sql("SELECT repo FROM stars_per_repo ORDER BY total_stars DESC, repo LIMIT 1").first()
+    assert top["repo"] == "o/a"
