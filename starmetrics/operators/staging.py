@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.schemas import STAR_SCHEMA
@@ -33,15 +33,30 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def not_null_counts(df: DataFrame, checks: Observation, columns: list[str]) -> DataFrame:
+    """Attach NULL counts of ``columns`` to ``df``; they fill in during its next action."""
+    return df.observe(checks, *(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+
+
 def event_fact(events: DataFrame, path: str) -> DataFrame:
     """Store the combined star rows once, replacing any earlier copy.
 
     Every aggregate reads the stored copy, so the staging and union views are
     evaluated once per build and the aggregates start from a column-pruned
-    Parquet scan.  Writing the same input again gives the same rows.
+    Parquet scan.  Writing the same input again gives the same rows.  The
+    declared not-null checks are counted during the write itself and stored
+    beside the fact in ``<path>_checks`` (column_name, null_count).
     """
-    events.select(*STAR_SCHEMA.names).write.mode("overwrite").parquet(path)
-    return read_event_fact(events.sparkSession, path)
+    spark = events.sparkSession
+    checks = Observation("event_fact_not_null")
+    columns = ["user_login", "user_id", "repo", "starred_at"]
+    not_null_counts(events.select(*STAR_SCHEMA.names), checks, columns).write.mode("overwrite").parquet(path)
+    counts = checks.get
+    recorded = spark.createDataFrame(
+        [(c, int(counts.get(c, 0))) for c in columns], "column_name string, null_count bigint"
+    )
+    recorded.write.mode("overwrite").parquet(f"{path}_checks")
+    return read_event_fact(spark, path)
 
 
 def read_event_fact(spark: SparkSession, path: str) -> DataFrame:

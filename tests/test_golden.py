@@ -139,3 +139,13 @@ def test_no_events(spark):
 
 def test_freshness_label(events):
     assert reports.data_freshness(events).first()["label"] == "January 08, 2024 06:00 UTC"
+
+
+def test_event_fact_records_checks_during_the_write(spark, tmp_path):
+    from starmetrics.operators import staging
+
+    nulled = [(r[0], r[1], r[2], None) if r[0] == "cy" else r for r in GOLDEN]
+    fact = staging.event_fact(star_rows(spark, nulled), str(tmp_path / "fact"))
+    assert fact.count() == len(GOLDEN)
+    checks = {r["column_name"]: r["null_count"] for r in spark.read.parquet(str(tmp_path / "fact_checks")).collect()}
+    assert checks == {"user_login": 0, "user_id": 0, "repo": 0, "starred_at": 1}
