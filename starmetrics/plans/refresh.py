@@ -155,7 +155,15 @@ def incremental_star_merge(
     fetched = P.flatten_star_pages(pages, sources, run_id)
     latest = (
         fetched.groupBy("user_id", "repo")
-        .agg(F.max_by(F.struct(*STAR_SCHEMA.names), "extracted_at").alias("_row"))
+        # Latest extraction wins; ties (one user listed twice in a response)
+        # go to the later star, then to the greater remaining fields, so the
+        # choice is deterministic.  NULLs order lowest.
+        .agg(
+            F.max_by(
+                F.struct(*STAR_SCHEMA.names),
+                F.struct("extracted_at", "starred_at", "user_login", "avatar_url", "html_url"),
+            ).alias("_row")
+        )
         .select("_row.*")
     )
     kept = events.join(latest.select("user_id", "repo"), ["user_id", "repo"], "left_anti")
@@ -276,7 +284,13 @@ from rf
 """)
 
 INCREMENTAL_STAR_MERGE_SQL = _on_pages("""
-, f as (select * from flat qualify row_number() over (partition by user_id, repo order by extracted_at desc) = 1)
+, f as (
+    select * from flat
+    qualify row_number() over (
+        partition by user_id, repo
+        order by extracted_at desc, starred_at desc nulls last, user_login desc nulls last,
+                 avatar_url desc nulls last, html_url desc nulls last) = 1
+)
 select * from star_events e where not exists (select 1 from f where f.user_id = e.user_id and f.repo = e.repo)
 union all
 select * from f
