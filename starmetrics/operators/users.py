@@ -2,9 +2,14 @@
 
 A user's timeline is ordered by star time (NULLs last), then source, and
 gaps are taken along the whole user id's timeline even when the account was
-renamed.  The timeline window is partitioned by ``user_id`` and the later
-grouping by ``(user_login, user_id)`` is satisfied by that same hash
-partitioning, so the model costs one shuffle of the four columns it reads.
+renamed.
+
+Exact copies of a row are collapsed first, with a count, by an aggregation
+that combines map-side: a group of copies -- however large -- costs one
+partial row per task before any shuffle.  The timeline window then runs over
+distinct rows only, and copies are accounted for arithmetically (each extra
+copy follows its twin with a gap of 0).  The window's hash partitioning on
+``user_id`` also serves the later grouping by ``(user_login, user_id)``.
 """
 
 from __future__ import annotations
@@ -19,6 +24,9 @@ from starmetrics.functions import dates as D
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
+# The columns that place a row on its user's timeline.
+_TIMELINE = ["user_id", "user_login", "repo", "starred_at", "extracted_at"]
+
 
 def ascii_lower(c: Column | str) -> Column:
     """Lower-case ASCII letters only."""
@@ -32,28 +40,41 @@ def timeline_window() -> Window:
     )
 
 
+def collapse_copies(events: DataFrame) -> DataFrame:
+    """Distinct timeline rows with their number of ``copies``."""
+    return events.groupBy(*_TIMELINE).agg(F.count("*").alias("copies"))
+
+
 def user_star_gaps(events: DataFrame) -> DataFrame:
-    """Each star row with the time of the same user's previous star."""
-    return events.select(
-        "user_login",
-        "user_id",
-        "repo",
-        "starred_at",
-        F.lag("starred_at").over(timeline_window()).alias("prev_starred_at"),
+    """Each star row with the time of the same user's previous star.
+
+    The first copy of a row follows the previous distinct row; every further
+    copy follows its own twin, so its previous time is its own.
+    """
+    distinct = collapse_copies(events).withColumn("_prev", F.lag("starred_at").over(timeline_window()))
+    copies = distinct.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_c", "_z"))
+    return copies.select(
+        "user_login", "user_id", "repo", "starred_at",
+        F.when(F.col("_c") == 0, F.col("_prev")).otherwise(F.col("starred_at")).alias("prev_starred_at"),
     )
 
 
 def _with_gap(events: DataFrame) -> DataFrame:
-    prev = F.lag("starred_at").over(timeline_window())
-    return events.select(
-        "user_login", "user_id", "repo", "starred_at", "extracted_at",
-        D.elapsed_micros("starred_at", prev).alias("gap_us"),
+    """Distinct timeline rows with the gap sum and gap count their copies contribute."""
+    distinct = collapse_copies(events)
+    gap = D.elapsed_micros("starred_at", F.lag("starred_at").over(timeline_window()))
+    has_time = F.col("starred_at").isNotNull()
+    return distinct.select(
+        *_TIMELINE, "copies",
+        F.coalesce(gap, F.lit(0)).alias("gap_us"),
+        (F.when(gap.isNotNull(), 1).otherwise(0) + F.when(has_time, F.col("copies") - 1).otherwise(0)).alias("gaps"),
     )
 
 
 def _mean_gap_days() -> Column:
     # The integer microsecond gaps are summed exactly and divided once.
-    return (F.sum("gap_us") / F.count("gap_us") / float(D.MICROS_PER_DAY)).alias("avg_days_between_stars")
+    total, n = F.sum("gap_us"), F.sum("gaps")
+    return F.when(n > 0, total / n / float(D.MICROS_PER_DAY)).alias("avg_days_between_stars")
 
 
 def user_activity(events: DataFrame) -> DataFrame:

@@ -149,3 +149,16 @@ def test_event_fact_records_checks_during_the_write(spark, tmp_path):
     assert fact.count() == len(GOLDEN)
     checks = {r["column_name"]: r["null_count"] for r in spark.read.parquet(str(tmp_path / "fact_checks")).collect()}
     assert checks == {"user_login": 0, "user_id": 0, "repo": 0, "starred_at": 1}
+
+
+def test_a_large_group_of_copies(spark):
+    # 500 extra copies of ada's first star: each follows its twin with a gap of 0.
+    events = star_rows(spark, GOLDEN + [("ada", 1, "o/a", "2024-01-01 00:00:00")] * 500)
+    gaps = users.user_star_gaps(events).where("user_id = 1").collect()
+    assert len(gaps) == 505
+    firsts = [r for r in gaps if r["repo"] == "o/a"]
+    assert sum(r["prev_starred_at"] is None for r in firsts) == 1
+    assert all(r["prev_starred_at"] == r["starred_at"] for r in firsts if r["prev_starred_at"] is not None)
+    ada = users.user_activity(events).where("user_login = 'ada'").first()
+    assert ada["avg_days_between_stars"] == pytest.approx(6.0 / 504)
+    assert popularity.stars_per_repo(events).where("repo = 'o/a'").first()["total_stars"] == 504

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -42,11 +43,13 @@ def test_login_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(user_login), EqualTo(user_login,someone)" in plan
 
 
-def test_user_activity_reads_only_needed_columns_and_shuffles_once(spark, small):
+def test_user_activity_collapses_copies_map_side_then_shuffles_by_user(spark, small):
     events = tables.configured_events(spark, small)
     df = users.user_activity(events)
     df.collect()
     plan = _plan(df).split("== Initial Plan ==")[0]
     assert "avatar_url" not in plan and "html_url" not in plan
-    # The window's hash partitioning on user_id also serves the grouping.
-    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    # Copies are counted map-side before the first shuffle ...
+    assert "partial_count" in plan
+    # ... and the timeline window's partitioning on user_id alone also serves the grouping.
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, \d+\)", plan)) == 1
