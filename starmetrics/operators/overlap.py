@@ -1,10 +1,10 @@
 """Audience overlap between sources, exact and approximate.
 
 Exact: the distinct (user, source) pairs are joined with themselves on the
-user id, so each user contributes the source pairs it starred (bounded by
-the number of sources it starred), and the pair counts are aggregated with a
-map-side partial aggregate.  Adaptive execution splits a skewed user id's
-join partition.
+user id, so each user contributes the pairs of sources it starred, and the
+pair counts are aggregated with a map-side partial aggregate.  A user's
+source list is split into bounded blocks first, so even a user who starred
+every source is joined in many small groups (see ``shared_user_counts``).
 
 Approximate: every source gets a fixed-size theta sketch of its user set and
 a MinHash signature; pairs of sources are proposed only when their
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SIGNATURE_SIZE = 128
 # Theta sketch size (log2 of nominal entries): relative error about 1/sqrt(4096) ~ 1.6%.
 THETA_LG_ENTRIES = 12
+# Sources per block when splitting one user's source list for pair counting.
+PAIR_BLOCK = 256
 # Pairs scoring at least this are reported: halfway between "may be dropped" (< 0.05)
 # and "must be reported" (>= 0.1), with the sketch error far below the margin.
 REPORT_JACCARD = 0.075
@@ -32,16 +34,49 @@ def _user_sets(events: DataFrame) -> DataFrame:
     return events.select("repo", "user_id").where(F.col("user_id").isNotNull()).distinct()
 
 
-def repo_pair_overlap(events: DataFrame) -> DataFrame:
-    """Shared users and Jaccard index of every source pair with a shared user."""
-    pairs_by_user = _user_sets(events)
-    a, b = pairs_by_user.alias("a"), pairs_by_user.alias("b")
-    shared = (
-        a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.repo") < F.col("b.repo")))
+def shared_user_counts(user_sets: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(repo_a, repo_b, shared_users) for source pairs with a shared user.
+
+    Each user's sources are split by hash into ``ceil(k / block)`` blocks and
+    every row is sent to the keys (user, block pair) it takes part in, so one
+    join group holds the sources of at most two blocks of one user.  A user
+    who starred thousands of sources is thus spread over many tasks, and each
+    pair of its sources meets in exactly one group.
+    """
+    per_user = user_sets.groupBy("user_id").agg(F.count("*").alias("_k"))
+    blocks = F.greatest(F.ceil(F.col("_k") / block), F.lit(1)).cast("int")
+    tagged = user_sets.join(per_user, "user_id").select(
+        "user_id", "repo",
+        F.pmod(F.xxhash64("repo"), blocks).cast("int").alias("_blk"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
+    )
+    keyed = tagged.select(
+        "user_id", "repo", "_blk",
+        F.least("_blk", "_other").alias("_lo"), F.greatest("_blk", "_other").alias("_hi"),
+    )
+    a, b = keyed.alias("a"), keyed.alias("b")
+    same_group = (
+        (F.col("a.user_id") == F.col("b.user_id"))
+        & (F.col("a._lo") == F.col("b._lo"))
+        & (F.col("a._hi") == F.col("b._hi"))
+    )
+    # Count a pair only in the group of its own two blocks.
+    own_blocks = (
+        ((F.col("a._blk") == F.col("a._lo")) & (F.col("b._blk") == F.col("a._hi")))
+        | ((F.col("a._blk") == F.col("a._hi")) & (F.col("b._blk") == F.col("a._lo")))
+    )
+    return (
+        a.join(b, same_group & (F.col("a.repo") < F.col("b.repo")) & own_blocks)
         .groupBy(F.col("a.repo").alias("repo_a"), F.col("b.repo").alias("repo_b"))
         .agg(F.count("*").alias("shared_users"))
     )
-    sizes = pairs_by_user.groupBy("repo").agg(F.count("*").alias("users"))
+
+
+def repo_pair_overlap(events: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Shared users and Jaccard index of every source pair with a shared user."""
+    user_sets = _user_sets(events)
+    shared = shared_user_counts(user_sets, block)
+    sizes = user_sets.groupBy("repo").agg(F.count("*").alias("users"))
     size_a = sizes.select(F.col("repo").alias("repo_a"), F.col("users").alias("users_a"))
     size_b = sizes.select(F.col("repo").alias("repo_b"), F.col("users").alias("users_b"))
     joined = shared.join(size_a, "repo_a").join(size_b, "repo_b")
@@ -71,13 +106,11 @@ def approx_repo_pair_overlap(events: DataFrame, report_at: float = REPORT_JACCAR
     """Approximate Jaccard index of source pairs with notable overlap."""
     sketches = source_sketches(events)
     bands = sketches.select("repo", F.posexplode("signature").alias("band", "min_hash"))
-    x, y = bands.alias("x"), bands.alias("y")
-    candidates = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.min_hash") == F.col("y.min_hash"))
-               & (F.col("x.repo") < F.col("y.repo")))
-        .select(F.col("x.repo").alias("repo_a"), F.col("y.repo").alias("repo_b"))
-        .distinct()
-    )
+    # Sources sharing a (band, minimum) bucket are candidates; the bucket plays
+    # the user's part in the blocked pair counter, so a crowded bucket is split
+    # into bounded groups too.
+    buckets = bands.select(F.xxhash64("band", "min_hash").alias("user_id"), "repo").distinct()
+    candidates = shared_user_counts(buckets).select("repo_a", "repo_b")
     sk_a = sketches.select(F.col("repo").alias("repo_a"), F.col("sketch").alias("sk_a"))
     sk_b = sketches.select(F.col("repo").alias("repo_b"), F.col("sketch").alias("sk_b"))
     scored = candidates.join(sk_a, "repo_a").join(sk_b, "repo_b").select(

@@ -95,3 +95,12 @@ def test_approx_gap_median_rank(spark):
     ranks = [i + 1 for i, v in enumerate(gaps) if v == got["approx_median"]]
     assert got["users"] == n
     assert any(abs(r - (n + 1) / 2) <= 0.01 * n for r in ranks)
+
+
+def test_pair_counts_are_exact_when_users_span_many_blocks(spark):
+    # One user stars all 60 sources; with blocks of 8 its pairs spread over many groups.
+    rows = [(1, f"s{j:02d}") for j in range(60)] + [(2, "s00"), (2, "s01"), (3, "s05"), (3, "s59")]
+    df = spark.createDataFrame(rows, "user_id bigint, repo string")
+    got = {(r["repo_a"], r["repo_b"]): r["shared_users"] for r in overlap.shared_user_counts(df, block=8).collect()}
+    assert len(got) == 60 * 59 // 2
+    assert got[("s00", "s01")] == 2 and got[("s05", "s59")] == 2 and got[("s10", "s20")] == 1
