@@ -45,14 +45,24 @@ def stream_page_ingest(stream: DataFrame, sources: DataFrame, root: str) -> Data
     """Run the ingest over ``stream`` with state under ``root``; return all emitted rows."""
     spark = stream.sparkSession
     landed_path, rows_path = f"{root}/landed", f"{root}/rows"
-    spark.createDataFrame([], PAGE_SCHEMA).write.mode("overwrite").parquet(f"{landed_path}/{EPOCH}=-1")
+    spark.createDataFrame([], PAGE_SCHEMA).write.mode("overwrite").partitionBy("run_id").parquet(
+        f"{landed_path}/{EPOCH}=-1"
+    )
     spark.createDataFrame([], INGESTED).write.mode("overwrite").parquet(f"{rows_path}/{EPOCH}=-1")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.select(*PAGE_SCHEMA.names).write.mode("overwrite").parquet(f"{landed_path}/{EPOCH}={batch_id}")
-        landed = session.read.schema(_with_epoch(PAGE_SCHEMA)).parquet(landed_path).where(F.col(EPOCH) <= batch_id)
+        # Landed rows are partitioned by run, so re-judging the touched runs
+        # reads only those runs' folders.
+        batch.select(*PAGE_SCHEMA.names).write.mode("overwrite").partitionBy("run_id").parquet(
+            f"{landed_path}/{EPOCH}={batch_id}"
+        )
         touched = batch.select("run_id", "repo").distinct()
+        runs = [r["run_id"] for r in touched.select("run_id").distinct().collect()]
+        landed = (
+            session.read.schema(_with_epoch(PAGE_SCHEMA)).parquet(landed_path)
+            .where((F.col(EPOCH) <= batch_id) & F.col("run_id").isin(runs))
+        )
         judged_runs = configured_only(landed.drop(EPOCH), sources).join(touched, ["run_id", "repo"], "left_semi")
         emitted = (
             session.read.schema(_with_epoch(INGESTED)).parquet(rows_path)
