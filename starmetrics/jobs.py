@@ -420,3 +420,15 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_pages.stream_page_ingest(
         stream, tables.read_repo_sources(spark, data_dir), scratch_path(spark, "page-ingest")
     )
+
+
+# Further source views.
+
+def source_star_velocity(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Stars per source in the last 7 and 30 days before ``as_of``, and in total."""
+    return popularity.source_star_velocity(_events(spark, data_dir), as_of)
+
+
+def source_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, users whose first star went to it."""
+    return users.source_acquisition(_events(spark, data_dir))

@@ -268,3 +268,30 @@ select repo,
        count(*)::bigint as total_rows
 from e group by repo
 """
+
+
+def source_star_velocity(events: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per source: stars in the 7 and 30 UTC days ending at ``as_of``, and in total.
+
+    A trending view of the sources: one partial aggregation, no shuffle of
+    rows beyond the per-source partial counts.
+    """
+    day = D.utc_date("starred_at")
+    end = F.lit(as_of)
+    return events.groupBy("repo").agg(
+        F.count_if(day.between(F.date_sub(end, 6), end)).alias("stars_7d"),
+        F.count_if(day.between(F.date_sub(end, 29), end)).alias("stars_30d"),
+        F.count("*").alias("total_stars"),
+    )
+
+
+SOURCE_STAR_VELOCITY_SQL = f"""
+with {_E}
+select repo,
+       count(*) filter (where cast(timezone('UTC', starred_at) as date)
+                        between date '2027-01-01' - interval 6 day and date '2027-01-01')::bigint as stars_7d,
+       count(*) filter (where cast(timezone('UTC', starred_at) as date)
+                        between date '2027-01-01' - interval 29 day and date '2027-01-01')::bigint as stars_30d,
+       count(*)::bigint as total_stars
+from e group by repo
+"""

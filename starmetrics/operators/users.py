@@ -269,3 +269,41 @@ select user_id, repo, count(*)::bigint as row_count,
        count(distinct user_login)::bigint as logins
 from e group by user_id, repo having count(*) > 1
 """
+
+
+def source_acquisition(events: DataFrame) -> DataFrame:
+    """Per source: users whose first star went to it, out of all its users.
+
+    A user's first star is its earliest timed star (ties to the smaller
+    source name); users without any star time have no first source.  Shows
+    which sources bring new audiences to the others.
+    """
+    timed = events.where(F.col("starred_at").isNotNull())
+    firsts = (
+        timed.groupBy("user_id")
+        .agg(F.min(F.struct("starred_at", "repo"))["repo"].alias("repo"))
+        .groupBy("repo")
+        .agg(F.count("*").alias("first_star_users"))
+    )
+    audience = events.groupBy("repo").agg(F.count_distinct("user_id").alias("users"))
+    return audience.join(firsts, "repo", "left").select(
+        "repo",
+        F.coalesce("first_star_users", F.lit(0).cast("bigint")).alias("first_star_users"),
+        "users",
+        (F.coalesce("first_star_users", F.lit(0)) / F.col("users")).alias("first_star_share"),
+    )
+
+
+SOURCE_ACQUISITION_SQL = f"""
+with {_E},
+firsts as (
+    select repo, count(*) as n from (
+        select user_id, arg_min(repo, (starred_at, repo)) as repo
+        from e where starred_at is not null group by user_id
+    ) group by repo
+),
+audience as (select repo, count(distinct user_id) as users from e group by repo)
+select a.repo, coalesce(f.n, 0)::bigint as first_star_users, a.users::bigint as users,
+       coalesce(f.n, 0)::double / a.users as first_star_share
+from audience a left join firsts f on f.repo = a.repo
+"""

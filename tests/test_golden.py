@@ -162,3 +162,18 @@ def test_a_large_group_of_copies(spark):
     ada = users.user_activity(events).where("user_login = 'ada'").first()
     assert ada["avg_days_between_stars"] == pytest.approx(6.0 / 504)
     assert popularity.stars_per_repo(events).where("repo = 'o/a'").first()["total_stars"] == 504
+
+
+def test_source_star_velocity(events):
+    rows = {r["repo"]: (r["stars_7d"], r["stars_30d"], r["total_stars"])
+            for r in popularity.source_star_velocity(events, GOLDEN_AS_OF).collect()}
+    # The 7 days end on January 8 and start on January 2; ed's 2022 star is in neither window.
+    assert rows["o/a"] == (2, 4, 4)
+    assert rows["o/b"] == (1, 2, 3)
+    assert rows["o/e"] == (1, 1, 1)
+
+
+def test_source_acquisition(events):
+    rows = {r["repo"]: (r["first_star_users"], r["users"]) for r in users.source_acquisition(events).collect()}
+    # bo's two first stars tie in time and go to the smaller source name, o/a.
+    assert rows == {"o/a": (4, 4), "o/b": (1, 3), "o/c": (0, 3), "o/d": (0, 1), "o/e": (0, 1)}

@@ -48,6 +48,8 @@ CASES = {
     "refresh_source_tables": refresh.REFRESH_SOURCE_TABLES_SQL,
     "snapshot_diff": refresh.SNAPSHOT_DIFF_SQL,
     "repo_pair_overlap": overlap.REPO_PAIR_OVERLAP_SQL,
+    "source_star_velocity": popularity.SOURCE_STAR_VELOCITY_SQL,
+    "source_acquisition": users.SOURCE_ACQUISITION_SQL,
 }
 
 
