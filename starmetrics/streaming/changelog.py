@@ -24,18 +24,19 @@ def run_to_changelog(
     checkpoint_path: str,
     output_mode: str = "update",
     available_now: bool = True,
-    per_batch: Callable[[DataFrame], DataFrame] | None = None,
+    per_batch: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> None:
     """Run ``stream`` into the changelog at ``sink_path`` with a checkpoint.
 
-    ``per_batch`` turns each micro-batch's updated rows into changelog rows
-    with ordinary batch operators.  With ``available_now`` the query
+    ``per_batch(batch, batch_id)`` turns each micro-batch's updated rows into
+    changelog rows with ordinary batch operators; it must give the same rows
+    when a batch is replayed.  With ``available_now`` the query
     processes everything available and stops; restarting with the same
     checkpoint resumes where it stopped.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = per_batch(batch) if per_batch is not None else batch
+        rows = per_batch(batch, batch_id) if per_batch is not None else batch
         rows.write.mode("overwrite").parquet(f"{sink_path}/{EPOCH}={batch_id}")
 
     writer = (

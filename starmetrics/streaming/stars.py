@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 from starmetrics.functions import dates as D
 from starmetrics.operators.calendar import CALENDAR_START
 from starmetrics.operators.popularity import series_from_daily
-from starmetrics.operators.users import user_activity
+from starmetrics.operators.users import activity_from_timelines
 from starmetrics.schemas import STAR_SCHEMA
 from starmetrics.sources.tables import configured_only
-from starmetrics.streaming.changelog import ensure_changelog, latest_rows, run_to_changelog
+from starmetrics.streaming.changelog import EPOCH, ensure_changelog, latest_rows, run_to_changelog
 
 
 def star_event_stream(
@@ -103,10 +103,11 @@ def stream_user_overlap_distribution(stream: DataFrame, sink: str, checkpoint: s
     return latest.groupBy("repos_starred_count").agg(F.count("*").alias("user_count"))
 
 
-# User activity: the state of one user id is the list of its star rows
-# (bounded by the stars one account gives).  Each micro-batch emits the full
-# list of every user id it touched, and the batch user-activity model turns
-# those lists into per-login rows, so streaming and batch share one definition.
+# User activity: the streaming state is one counter per distinct timeline row
+# (exact copies collapse into the counter, so no group of copies grows the
+# state).  Each micro-batch logs its updated rows, bucketed by user, and
+# recomputes the touched users' activity from their whole logged timelines
+# with the batch model, so streaming and batch share one definition.
 ACTIVITY = T.StructType(
     [
         T.StructField("user_login", T.StringType()),
@@ -118,27 +119,67 @@ ACTIVITY = T.StructType(
         T.StructField("avg_days_between_stars", T.DoubleType()),
     ]
 )
-_TIMELINE_FIELDS = ["user_login", "repo", "starred_at", "extracted_at"]
+TIMELINE_ROWS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("user_login", T.StringType()),
+        T.StructField("repo", T.StringType()),
+        T.StructField("starred_at", T.TimestampType()),
+        T.StructField("extracted_at", T.TimestampType()),
+        T.StructField("copies", T.LongType()),
+    ]
+)
+# Buckets of the timeline log: a batch reads only the buckets of its users.
+# Raise it with the data size so that one bucket stays a modest read.
+TIMELINE_BUCKETS = 16
 
 
-def _activity_of_touched_users(batch: DataFrame) -> DataFrame:
-    rows = batch.select("user_id", F.explode("rows").alias("r")).select(
-        "user_id", *(F.col(f"r.{c}").alias(c) for c in _TIMELINE_FIELDS)
-    )
-    return user_activity(rows).select(*ACTIVITY.names)
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
 
-def stream_user_activity(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+def stream_user_activity(
+    stream: DataFrame, sink: str, checkpoint: str, buckets: int = TIMELINE_BUCKETS
+) -> DataFrame:
     """Per-login activity maintained per user id; equal to the batch model.
 
     Rows may arrive in any time order: every update recomputes the touched
-    user's whole timeline, so its gaps end up as in batch.
+    users' whole timelines, so their gaps end up as in batch.
     """
     spark = stream.sparkSession
-    timelines = stream.groupBy("user_id").agg(F.collect_list(F.struct(*_TIMELINE_FIELDS)).alias("rows"))
-    ensure_changelog(spark, sink, ACTIVITY)
-    run_to_changelog(timelines, sink, checkpoint, per_batch=_activity_of_touched_users)
-    return latest_rows(spark, sink, ACTIVITY, ["user_login", "user_id"])
+    rows_log, activity_log = f"{sink}/timelines", f"{sink}/activity"
+    spark.createDataFrame([], TIMELINE_ROWS).withColumn("bucket", F.lit(0)).write.mode("overwrite") \
+        .partitionBy("bucket").parquet(f"{rows_log}/{EPOCH}=-1")
+    ensure_changelog(spark, activity_log, ACTIVITY)
+    counted = stream.groupBy("user_id", "user_login", "repo", "starred_at", "extracted_at").agg(
+        F.count("*").alias("copies")
+    )
+
+    def update_activity(batch: DataFrame, batch_id: int) -> DataFrame:
+        session = batch.sparkSession
+        # The micro-batch is evaluated once, by this write; everything after it
+        # reads the written rows, so the stateful plan is not run again.
+        logged_rows = batch.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+        logged_rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{rows_log}/{EPOCH}={batch_id}")
+        log_schema = T.StructType(
+            [*TIMELINE_ROWS.fields, T.StructField(EPOCH, T.LongType()), T.StructField("bucket", T.IntegerType())]
+        )
+        log = session.read.schema(log_schema).parquet(rows_log)
+        this_batch = log.where(F.col(EPOCH) == batch_id)
+        touched = this_batch.select("user_id").distinct()
+        hit = [r["bucket"] for r in this_batch.select("bucket").distinct().collect()]
+        logged = (
+            log.where((F.col(EPOCH) <= batch_id) & F.col("bucket").isin(hit))
+            .join(touched, "user_id", "left_semi")
+        )
+        # Counts only grow, so the newest count of a row is its largest.
+        timelines = logged.groupBy("user_id", "user_login", "repo", "starred_at", "extracted_at").agg(
+            F.max("copies").alias("copies")
+        )
+        return activity_from_timelines(timelines).select(*ACTIVITY.names)
+
+    run_to_changelog(counted, activity_log, checkpoint, per_batch=update_activity)
+    return latest_rows(spark, activity_log, ACTIVITY, ["user_login", "user_id"])
 
 
 # DuckDB SQL stating the same result for the final daily counts: rows with a time only.
