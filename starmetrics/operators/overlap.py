@@ -43,7 +43,8 @@ def shared_user_counts(user_sets: DataFrame, block: int = PAIR_BLOCK) -> DataFra
     who starred thousands of sources is thus spread over many tasks, and each
     pair of its sources meets in exactly one group.
     """
-    per_user = user_sets.groupBy("user_id").agg(F.count("*").alias("_k"))
+    # Users (or buckets) with a single source form no pair and drop out here.
+    per_user = user_sets.groupBy("user_id").agg(F.count("*").alias("_k")).where(F.col("_k") > 1)
     blocks = F.greatest(F.ceil(F.col("_k") / block), F.lit(1)).cast("int")
     tagged = user_sets.join(per_user, "user_id").select(
         "user_id", "repo",
