@@ -2,14 +2,16 @@
 
 ``star_events`` is the union of all raw per-source tables as loaded; only the
 rows of configured sources (exact, case-sensitive repo match) feed the marts.
-The configured-source table holds one row per tracked repository and stays
-small (thousands of rows), so the semi-join that applies it is planned as a
-broadcast by Spark's size check; the event side is never shuffled for it.
+The configured-source table holds one row per tracked repository and is
+bounded (about ten thousand rows at full size, not growing with the data),
+so the semi-join that applies it broadcasts it; the event side is never
+shuffled for it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmetrics.schemas import PAGE_SCHEMA, SOURCE_SCHEMA, STAR_SCHEMA
 
@@ -37,9 +39,14 @@ def configured_only(df: DataFrame, sources: DataFrame) -> DataFrame:
     """Keep the rows whose ``repo`` is a configured source, compared exactly.
 
     A left-semi join keeps every matching row once, repeats included, and
-    never multiplies rows even if the source list repeated a name.
+    never multiplies rows even if the source list repeated a name.  The
+    configured-source table is bounded (about ten thousand names at full
+    size, and it does not grow with the data), so it is broadcast explicitly:
+    the large side is never shuffled by source, whatever the session's
+    broadcast threshold.
     """
-    return df.join(sources.select("repo"), on="repo", how="left_semi").select(*df.columns)
+    names = F.broadcast(sources.select("repo").distinct())
+    return df.join(names, on="repo", how="left_semi").select(*df.columns)
 
 
 def configured_events(spark: SparkSession, root: str) -> DataFrame:
