@@ -45,7 +45,7 @@ def configured_only(df: DataFrame, sources: DataFrame) -> DataFrame:
     the large side is never shuffled by source, whatever the session's
     broadcast threshold.
     """
-    names = F.broadcast(sources.select("repo").distinct())
+    names = F.broadcast(sources.select("repo"))
     return df.join(names, on="repo", how="left_semi").select(*df.columns)
 
 
