@@ -432,3 +432,8 @@ def source_star_velocity(spark: SparkSession, data_dir: str, as_of: dt.date = SN
 def source_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, users whose first star went to it."""
     return users.source_acquisition(_events(spark, data_dir))
+
+
+def source_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared users of source pairs relative to independent audiences."""
+    return overlap.source_pair_lift(_events(spark, data_dir))

@@ -139,3 +139,24 @@ select s.repo_a, s.repo_b, s.shared_users::bigint as shared_users, sa.users::big
        s.shared_users::double / (sa.users + sb.users - s.shared_users) as jaccard
 from shared s join sizes sa on sa.repo = s.repo_a join sizes sb on sb.repo = s.repo_b
 """
+
+
+def source_pair_lift(events: DataFrame) -> DataFrame:
+    """Shared users of each source pair relative to independent audiences.
+
+    lift = shared * all_users / (users_a * users_b), where all_users counts
+    distinct user ids over all configured sources: 1 means the audiences
+    overlap as much as chance would give, above 1 that they are related.
+    """
+    all_users = _user_sets(events).select("user_id").distinct().agg(F.count("*")).scalar()
+    pairs = repo_pair_overlap(events)
+    return pairs.select(
+        "repo_a", "repo_b", "shared_users", "users_a", "users_b",
+        (F.col("shared_users") * all_users / (F.col("users_a") * F.col("users_b"))).alias("lift"),
+    )
+
+
+SOURCE_PAIR_LIFT_SQL = REPO_PAIR_OVERLAP_SQL.replace(
+    "s.shared_users::double / (sa.users + sb.users - s.shared_users) as jaccard",
+    "s.shared_users::double * (select count(distinct user_id) from u) / (sa.users * sb.users) as lift",
+)

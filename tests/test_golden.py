@@ -177,3 +177,11 @@ def test_source_acquisition(events):
     rows = {r["repo"]: (r["first_star_users"], r["users"]) for r in users.source_acquisition(events).collect()}
     # bo's two first stars tie in time and go to the smaller source name, o/a.
     assert rows == {"o/a": (4, 4), "o/b": (1, 3), "o/c": (0, 3), "o/d": (0, 1), "o/e": (0, 1)}
+
+
+def test_source_pair_lift(events):
+    from starmetrics.operators import overlap
+
+    rows = {(r["repo_a"], r["repo_b"]): r["lift"] for r in overlap.source_pair_lift(events).collect()}
+    # o/a has users 1-4, o/b has 1, 2 and 5; five users in all.
+    assert rows[("o/a", "o/b")] == pytest.approx(2 * 5 / (4 * 3))
