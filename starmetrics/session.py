@@ -51,11 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` and it
-    must be visible to every executor.  Only when the setting is unset (local
-    development and tests) is a fresh folder under the system temp directory
-    chosen and recorded in the session.
+    must be visible to every executor, so a cluster session without the setting
+    is refused.  A local session (development and tests) gets a fresh folder
+    under the system temp directory, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"starmetrics-{uuid.uuid4().hex[:12]}")
         spark.sparkContext.setCheckpointDir(root)
