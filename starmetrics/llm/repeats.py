@@ -164,17 +164,20 @@ def _subtrees(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataF
 
 
 def _whole_windows(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
-    """Name every window of the crowded runs by a digest of its words."""
+    """Name every window of the crowded runs by a digest of its words, with all its places in a document."""
     for batch in batches:
         rows = []
         for body, marks in batch.itertuples(index=False, name=None):
+            places: dict[bytes, list[int]] = {}
             words = None
             for m in marks if body is not None else ():
                 if m["crowded"]:
                     words = words or body.split()
-                    rows += [(hashlib.blake2b(b" ".join(words[k : k + window]), digest_size=16).digest(), m["doc_id"], k)
-                             for k in range(m["first"], m["last"] + 1)]
-        yield pd.DataFrame(rows, columns=["node", "doc_id", "first"])
+                    for k in range(m["first"], m["last"] + 1):
+                        node = hashlib.blake2b(b" ".join(words[k : k + window]), digest_size=16).digest()
+                        places.setdefault(node, []).append(k)
+            rows += [(node, marks[0]["doc_id"], at, [1] * len(at)) for node, at in places.items()]
+        yield pd.DataFrame(rows, columns=["node", "doc_id", "first", "bits"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -208,12 +211,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                            "run long, doc_id long, place int, first int, last int, words binary")
         .repartition("run").sortWithinPartitions("run").mapInPandas(grow, "doc_id long, first int, bits long")
     )
-    nodes = marked.mapInPandas(lambda rows: _whole_windows(rows, window), "node binary, doc_id long, first int")
+    nodes = marked.mapInPandas(lambda rows: _whole_windows(rows, window), "node binary, doc_id long, first array<int>, bits array<long>")
     earliest = nodes.groupBy("node").agg(F.min("doc_id").alias("low"))
-    single = nodes.join(earliest, "node").where(F.col("doc_id") > F.col("low")).select(
-        "doc_id", "first", F.lit(1).cast("long").alias("bits"))
-    repeated = subtrees.unionByName(single).groupBy("doc_id").agg(
-        F.collect_list("first").alias("first"), F.collect_list("bits").alias("bits"))
+    single = nodes.join(earliest, "node").where(F.col("doc_id") > F.col("low")).select("doc_id", "first", "bits")
+    inner = subtrees.select("doc_id", F.array("first").alias("first"), F.array("bits").alias("bits"))
+    repeated = inner.unionByName(single).groupBy("doc_id").agg(
+        F.flatten(F.collect_list("first")).alias("first"), F.flatten(F.collect_list("bits")).alias("bits"))
     judged = texts.join(repeated, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
