@@ -10,6 +10,7 @@ below ``spark.sql.autoBroadcastJoinThreshold``, and skewed shuffle partitions
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     under the system temp directory, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and not spark.sparkContext.master.startswith("local["):
+    if not root and not re.match(r"local($|\[)", spark.sparkContext.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"starmetrics-{uuid.uuid4().hex[:12]}")
