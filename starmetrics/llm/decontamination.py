@@ -34,8 +34,6 @@ MIN_SCORE = 0.5
 SLICE_CHARS = 20_000_000
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 500_000
-#: Words of a document that are looked up at once.
-CHUNK = 1 << 16
 
 HITS = "doc_id string, text_hash long, item int, start long, passage array<string>, seeds array<long>"
 MARKS = ".,;:!?\"'()[]{}<>*#|%$&-_"
@@ -47,10 +45,11 @@ def plain_words(text: str | None) -> list[str]:
 
 
 class WordHashes(dict):
-    """Remembers the 64-bit hash of every word met."""
+    """Remembers the 64-bit hash of every word met, taken without surrounding punctuation; 0 for bare marks."""
 
     def __missing__(self, word: str) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        plain = word.strip(MARKS).encode("utf-8", "surrogatepass")
+        self[word] = value = xxhash.xxh64_intdigest(plain) | 1 if plain else 0
         return value
 
     def of(self, words: list[str]) -> np.ndarray:
@@ -109,9 +108,12 @@ class Items:
         self.marked = np.zeros(1 << 22, dtype=bool)
         self.marked[self.seed & np.uint64(len(self.marked) - 1)] = True
 
-    def passages(self, words: list[str], hashes: np.ndarray) -> Iterator[tuple[int, int, list[str], list[int]]]:
+    def passages(self, text: str, known: WordHashes) -> Iterator[tuple[int, int, list[str], list[int]]]:
         """(item, start, passage, seeds) for each stretch of a document that shares seeds with an item."""
-        here = seeds(hashes)
+        words = text.lower().split()
+        hashes = known.of(words)
+        plain = np.flatnonzero(hashes)
+        here = seeds(hashes[plain])
         at = np.flatnonzero(self.marked[here & np.uint64(len(self.marked) - 1)])
         low, high = (np.searchsorted(self.seed, here[at], side) for side in ("left", "right"))
         at = np.repeat(at, high - low)
@@ -127,7 +129,8 @@ class Items:
             k, slack = int(item[group[0]]), lengths[group[0]] // 2
             start = max(int(origin[group[0]]) - slack, 0)
             upto = int(origin[group[-1]]) + lengths[group[0]] + slack
-            yield k, start, words[start:upto], np.unique(seed[group]).view(np.int64).tolist()
+            passage = [words[w].strip(MARKS) for w in plain[start:upto].tolist()]
+            yield k, start, passage, np.unique(seed[group]).view(np.int64).tolist()
 
 
 def find_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -161,8 +164,7 @@ def _copies_in_slice(docs: DataFrame, benchmark: DataFrame, id_col: str, text: s
         for batch in batches:
             hits = []
             for doc, digest, body in batch.itertuples(index=False, name=None):
-                words = plain_words(body)
-                hits += [(doc, digest, *hit) for hit in items.value.passages(words, hashes.of(words))]
+                hits += [(doc, digest, *hit) for hit in items.value.passages(body, hashes)]
             yield pd.DataFrame(hits, columns=columns)
 
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"))
