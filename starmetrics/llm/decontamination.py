@@ -68,11 +68,20 @@ def seeds(hashes: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def align(passage: list[str], item: list[str]) -> tuple[float, int, int]:
-    """Best local alignment: its share of a perfect score, and the passage words it spans (start, end)."""
+def align(passage: list[str], item: list[str], min_score: float = 0.0) -> tuple[float, int, int] | None:
+    """Best local alignment: its share of a perfect score, and the passage words it spans (start, end).
+
+    None if the share is below ``min_score``, as it must be when the passage lacks too many of the
+    item's words; then nothing is aligned.
+    """
+    there = set(passage)
+    if sum(w in there for w in item) < min_score * len(item):
+        return None
     numbers: dict[str, int] = {}
     p, q = (np.array([numbers.setdefault(w, len(numbers)) for w in words]) for words in (passage, item))
     best, end = _best_end(p, q)
+    if best < min_score * MATCH * len(item):
+        return None
     _, length = _best_end(p[:end][::-1], q[::-1])
     return best / (MATCH * len(item)), end - length, end
 
@@ -179,8 +188,8 @@ def _copies_in_slice(docs: DataFrame, benchmark: DataFrame, id_col: str, text: s
             for doc, digest, item, start, passage, shared in batch.itertuples(index=False, name=None):
                 if len(shared) < AGREEING and all(s in common.value for s in shared):
                     continue
-                score, low, high = align(list(passage), items.value.words[item])
-                if score >= min_score:
+                if found := align(passage.tolist(), items.value.words[item], min_score):
+                    score, low, high = found
                     copies.append((doc, digest, items.value.ids[item], score, start + low, start + high))
             yield pd.DataFrame(copies, columns=["doc_id", "text_hash", "item_id", "score", "start_word", "end_word"])
 
