@@ -2,8 +2,8 @@
 
 Neither helper gathers its input into one task.  A global position is the
 classic range-partition-and-offset scheme: rows are range-partitioned on the
-sort key, numbered in place inside each partition, and shifted by the row
-counts of the partitions before them (one small row per partition).  The exact median
+sort key, numbered in place inside each partition, stored, and shifted by the
+row counts of the partitions before them (one small row per partition).  The exact median
 brackets the middle ranks with an approximate quantile sketch, then counts
 exactly inside the bracket, so only the values near the middle are grouped.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmetrics.session import scratch_path
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -24,11 +25,18 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     (partition index in the upper bits, row index in the lower 33), so no
     second shuffle is needed.  Only the per-partition row counts (one row
     per partition) are combined into offsets.
+
+    The numbered rows are stored before they are counted: range bounds come
+    from a sample, so computing the partitions a second time could cut them
+    elsewhere, and positions would repeat.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
     )
+    path = scratch_path(df.sparkSession, "positions")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
     sizes = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,8 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from starmetrics.functions import dates as D
 from starmetrics.operators import approx, calendar, overlap, popularity, quality, reports, source_health, staging, users
 from starmetrics.plans import marts, refresh
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
@@ -48,18 +50,24 @@ def mart_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 # Staging, union and the stored fact.
 
-def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged star rows of all configured sources (checks: ``check_not_null``)."""
-    return staging.stage_events(_events(spark, data_dir))
+def stage_events(spark: SparkSession, data_dir: str, checks: Observation | None = None) -> DataFrame:
+    """Staged star rows of all configured sources.
+
+    The first action on them also counts the NULLs in the columns declared
+    not-null; ``checks.get`` then holds the counts by column.
+    """
+    staged = staging.stage_events(_events(spark, data_dir))
+    return staging.not_null_counts(staged, checks or Observation(), staging.NOT_NULL)
 
 
-def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All configured sources' staged rows as one bag.
+def union_sources(spark: SparkSession, data_dir: str, checks: Observation | None = None) -> DataFrame:
+    """All configured sources' staged rows as one bag, with the not-null counts of ``stage_events``.
 
     The stored raw rows are one table per configured source; the union is
     the bag of the per-source stagings.
     """
-    return staging.union_sources([staging.stage_events(_events(spark, data_dir))])
+    union = staging.union_sources([staging.stage_events(_events(spark, data_dir))])
+    return staging.not_null_counts(union, checks or Observation(), staging.NOT_NULL)
 
 
 def event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,7 @@ def event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     The staging not-null checks run on the stored copy; a failure is
     reported by ``quality_report`` and stops ``refresh_marts``.
     """
-    return staging.event_fact(stage_events(spark, data_dir), mart_path(spark, data_dir, "event_fact"))
+    return staging.event_fact(staging.stage_events(_events(spark, data_dir)), mart_path(spark, data_dir, "event_fact"))
 
 
 # Calendar and popularity.
@@ -371,54 +379,63 @@ def approx_gap_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_gap_median(_activity(spark, data_dir))
 
 
-# Streaming versions: each job streams the stored table in as files arriving
-# in ``data_dir``, keeps its state and checkpoint under a fresh folder of the
-# shared checkpoint root, and returns the final result after the stream.
+# Streaming versions: each job streams the stored table in as its files arrive
+# and returns the final result after the stream.  State and checkpoint lie under
+# the shared checkpoint root, in one folder per input and job, so a job that was
+# stopped goes on where it stopped, and a repeated call reads new files only.
+
+def _arriving(data_dir: str, table: str) -> str:
+    """Path of a table's files for a stream, whether the table is one file or a folder of part files.
+
+    A stream takes a single file only from a path with a wildcard, hence the last letter in brackets.
+    """
+    return f"{data_dir}/{table}.parque[t]"
+
 
-def _star_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def _star_stream(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
     pin_session(spark)
     stream = streaming_stars.star_event_stream(
-        spark, data_dir, tables.read_repo_sources(spark, data_dir), file_glob="star_events.parquet"
+        spark, _arriving(data_dir, "star_events"), tables.read_repo_sources(spark, data_dir)
     )
-    return stream, scratch_path(spark, "stream")
+    return stream, mart_path(spark, data_dir, job)
 
 
 def stream_stars_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running star totals per source over a stream of star rows."""
-    stream, root = _star_stream(spark, data_dir)
+    stream, root = _star_stream(spark, data_dir, "stream_stars_per_repo")
     return streaming_stars.stream_stars_per_repo(stream, f"{root}/log", f"{root}/checkpoint")
 
 
 def stream_daily_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars per source and UTC day over a stream of star rows."""
-    stream, root = _star_stream(spark, data_dir)
+    stream, root = _star_stream(spark, data_dir, "stream_daily_stars")
     return streaming_stars.stream_daily_stars(stream, f"{root}/log", f"{root}/checkpoint")
 
 
 def stream_stars_over_time(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """The gap-filled daily series maintained over a stream of star rows."""
-    stream, root = _star_stream(spark, data_dir)
+    stream, root = _star_stream(spark, data_dir, "stream_stars_over_time")
     return streaming_stars.stream_stars_over_time(stream, f"{root}/log", f"{root}/checkpoint", as_of)
 
 
 def stream_user_overlap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per number of sources, maintained over a stream of star rows."""
-    stream, root = _star_stream(spark, data_dir)
+    stream, root = _star_stream(spark, data_dir, "stream_user_overlap_distribution")
     return streaming_stars.stream_user_overlap_distribution(stream, f"{root}/log", f"{root}/checkpoint")
 
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-login user activity maintained over a stream of star rows."""
-    stream, root = _star_stream(spark, data_dir)
+    stream, root = _star_stream(spark, data_dir, "stream_user_activity")
     return streaming_stars.stream_user_activity(stream, f"{root}/log", f"{root}/checkpoint")
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star rows of each source once its run is complete, from a stream of landed pages."""
     pin_session(spark)
-    stream = streaming_pages.page_stream(spark, data_dir, file_glob="star_pages.parquet")
+    stream = streaming_pages.page_stream(spark, _arriving(data_dir, "star_pages"))
     return streaming_pages.stream_page_ingest(
-        stream, tables.read_repo_sources(spark, data_dir), scratch_path(spark, "page-ingest")
+        stream, tables.read_repo_sources(spark, data_dir), mart_path(spark, data_dir, "stream_page_ingest")
     )
 
 
@@ -437,3 +454,11 @@ def source_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared users of source pairs relative to independent audiences."""
     return overlap.source_pair_lift(_events(spark, data_dir))
+
+
+def date_series(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The calendar from 2013-01-01 to ``as_of``, by default the UTC date on which star rows were last extracted."""
+    pin_session(spark)
+    if as_of is None:
+        as_of = tables.read_star_events(spark, data_dir).agg(D.utc_date(F.max("extracted_at"))).scalar()
+    return calendar.date_series(spark, as_of)

@@ -18,7 +18,7 @@ def day_spine(start: F.Column, end: F.Column) -> F.Column:
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
 
 
-def date_series(spark: SparkSession, as_of: dt.date, start: dt.date = CALENDAR_START) -> DataFrame:
+def date_series(spark: SparkSession, as_of: dt.date | F.Column, start: dt.date = CALENDAR_START) -> DataFrame:
     """Calendar rows with their parts, period starts and weekend flags.
 
     The calendar is a few thousand rows whatever the data size, so it is

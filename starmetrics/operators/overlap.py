@@ -152,7 +152,9 @@ def source_pair_lift(events: DataFrame) -> DataFrame:
     pairs = repo_pair_overlap(events)
     return pairs.select(
         "repo_a", "repo_b", "shared_users", "users_a", "users_b",
-        (F.col("shared_users") * all_users / (F.col("users_a") * F.col("users_b"))).alias("lift"),
+        # As doubles: the products can exceed 64-bit integers.
+        (F.col("shared_users").cast("double") * all_users / (F.col("users_a").cast("double") * F.col("users_b")))
+        .alias("lift"),
     )
 
 

@@ -19,8 +19,9 @@ from starmetrics.operators.calendar import CALENDAR_START
 
 
 def stars_per_repo(events: DataFrame) -> DataFrame:
-    """Star rows per source; repeats and rows without a time count."""
-    return events.groupBy("repo").agg(F.count("*").alias("total_stars"))
+    """Star rows per source, largest first; repeats and rows without a time count."""
+    totals = events.groupBy("repo").agg(F.count("*").alias("total_stars"))
+    return totals.orderBy(F.col("total_stars").desc(), "repo")
 
 
 def repo_daily_stars(events: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -7,7 +7,7 @@ of the reports collects the per-user table to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions import dates as D
@@ -97,7 +97,7 @@ def top_users(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
     rank is numbered over those ``k`` rows only.
     """
     top = multi_repo(activity).orderBy(*leaderboard_order()).limit(k)
-    ranked = with_position(top, leaderboard_order(), "rank")
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*leaderboard_order())))
     return ranked.select(
         "rank",
         "user_login",
@@ -125,11 +125,15 @@ def first_picker_login(activity: DataFrame) -> Column:
 
 
 def user_timeline(events: DataFrame, login: str | Column) -> DataFrame:
-    """One login's stars in time order, with 1-based positions."""
+    """One login's stars in time order, with 1-based positions.
+
+    One login holds about as many rows as there are sources, so one task orders them.
+    """
     login = F.lit(login) if isinstance(login, str) else login
     rows = events.where(F.col("user_login") == login).select("repo", "starred_at", "user_id")
     order = [F.col("starred_at").asc_nulls_last(), F.col("repo").asc(), F.col("user_id").asc()]
-    return with_position(rows, order).select("position", "repo", "starred_at", "user_id")
+    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return numbered.select("position", "repo", "starred_at", "user_id")
 
 
 def gap_label(gap: Column) -> Column:

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from starmetrics.schemas import STAR_SCHEMA
 
 
+# Columns that the staging, union and fact models declare not-null.
+NOT_NULL = ["user_login", "user_id", "repo", "starred_at"]
+
+
 def stage_events(raw: DataFrame) -> DataFrame:
     """The seven star columns by name, times as UTC instants.
 
@@ -49,7 +53,7 @@ def event_fact(events: DataFrame, path: str) -> DataFrame:
     """
     spark = events.sparkSession
     checks = Observation("event_fact_not_null")
-    columns = ["user_login", "user_id", "repo", "starred_at"]
+    columns = NOT_NULL
     not_null_counts(events.select(*STAR_SCHEMA.names), checks, columns).write.mode("overwrite").parquet(path)
     counts = checks.get
     recorded = spark.createDataFrame(

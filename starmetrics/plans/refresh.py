@@ -236,8 +236,10 @@ def merge_and_write(
     events: DataFrame, pages: DataFrame, sources: DataFrame, path: str, run_id: int | Column | None = None
 ) -> DataFrame:
     """Incremental merge written as replacements of the fetched sources only."""
-    merged = incremental_star_merge(events, pages, sources, run_id)
-    touched = P.flatten_star_pages(pages, sources, run_id).select("repo").distinct()
+    P.flatten_star_pages(pages, sources, run_id).select("repo").distinct().write.parquet(f"{path}/touched")
+    touched = events.sparkSession.read.schema("repo string").parquet(f"{path}/touched")
+    # Only the touched sources' rows are compared; the rest of the raw store is not shuffled.
+    merged = incremental_star_merge(events.join(touched, "repo", "left_semi"), pages, sources, run_id)
     write_replacements(merged, touched, sources, path)
     return read_refreshed(events.sparkSession, events, path)
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.links import MAX_PAGES, last_page
-from starmetrics.schemas import BODY_SCHEMA, STAR_SCHEMA
+from starmetrics.schemas import BODY_SCHEMA, ITEM_SCHEMA, STAR_SCHEMA
 from starmetrics.sources.tables import configured_only
 
 # Page outcomes.
@@ -40,13 +40,15 @@ _PAGE_KEY = ["run_id", "repo", "page"]
 def parse_responses(pages: DataFrame) -> DataFrame:
     """One row per landed response with its parsed item array.
 
-    ``items`` is NULL unless the status is 200 and the body is a JSON array
-    of objects.  A lone JSON object is not an array even though ``from_json``
+    ``items`` is NULL unless the status is 200 and the body is a JSON array.
+    ``from_json`` gives up on a whole array when one element is no object, so
+    such arrays are parsed element by element; those elements become NULL.  A lone JSON object is not an array even though ``from_json``
     would wrap it, so the body is checked with ``json_array_length`` first.
     """
     body = F.col("body")
     is_array = F.json_array_length(body).isNotNull()
-    parsed = F.when((F.col("status") == 200) & is_array, F.from_json(body, BODY_SCHEMA))
+    one_by_one = F.transform(F.from_json(body, "array<string>"), lambda item: F.from_json(item, ITEM_SCHEMA))
+    parsed = F.when((F.col("status") == 200) & is_array, F.coalesce(F.from_json(body, BODY_SCHEMA), one_by_one))
     return pages.select(
         "request_id", "run_id", "repo", "page", "status", "link_header", "fetched_at",
         parsed.alias("items"),

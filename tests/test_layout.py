@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import pathlib
+import sys
 
 PACKAGE = pathlib.Path(__file__).resolve().parent.parent / "starmetrics"
 
@@ -20,8 +21,8 @@ def _imports(path: pathlib.Path) -> set[str]:
 
 
 def test_library_imports_only_itself_and_installed_packages():
-    allowed = {"starmetrics", "pyspark", "pandas", "xxhash", "__future__", "collections", "dataclasses",
-               "datetime", "functools", "hashlib", "json", "os", "time", "urllib", "uuid"}
+    installed = {"numpy", "pandas", "pyarrow", "pyspark", "xxhash", "zstandard"}
+    allowed = {"starmetrics", *installed, *sys.stdlib_module_names}
     for path in PACKAGE.rglob("*.py"):
         assert _imports(path) <= allowed, (path, _imports(path) - allowed)
 

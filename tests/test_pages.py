@@ -199,3 +199,10 @@ def test_replacement_write_records_counts(spark, landed):
     assert sorted((r["repo"], r["user_login"]) for r in after.where("repo IN ('o/d', 'o/f')").collect()) == [
         ("o/d", "old2")
     ]
+
+
+def test_array_of_no_objects_is_quarantined_by_element(spark):
+    # The bodies are made up: a listing never answers with bare numbers.
+    pages = page_rows(spark, [(1, 20240101, "o/a", 1, 200, None, "[1]", "2024-01-01 00:00:00")])
+    got = P.quarantine_bad_items(pages, source_rows(spark, ["o/a"])).select("item_index", "reason").collect()
+    assert [tuple(r) for r in got] == [(1, "missing_user")]

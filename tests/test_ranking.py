@@ -22,3 +22,11 @@ def test_positions_follow_the_total_order(spark):
 def test_positions_of_empty_input(spark):
     df = spark.range(0).select("id")
     assert with_position(df, [F.col("id").asc()]).count() == 0
+
+
+def test_positions_stay_unique_on_many_rows_with_further_columns(spark):
+    df = spark.range(2_000_000).select((F.xxhash64("id") % 1000).alias("k"), "id", F.rand().alias("other"))
+    got = with_position(df, [F.col("k").asc(), F.col("id").asc()]).unionByName(
+        with_position(df, [F.col("id").asc()]).withColumn("position", F.col("position") + 2_000_000))
+    found = got.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(found) == (1, 4_000_000, 4_000_000)

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from conftest import GOLDEN, GOLDEN_AS_OF, GOLDEN_REPOS, GOLDEN_START, source_rows, star_rows
 
+from starmetrics import jobs
 from starmetrics.operators import popularity, users
 from starmetrics.streaming import stars as S
 
@@ -65,3 +66,21 @@ def test_stream_series_overlap_and_activity_equal_batch(spark, landing):
         for g, w in zip(got, want):
             assert g[:-1] == w[:-1], name
             assert g[-1] == (pytest.approx(w[-1]) if isinstance(w[-1], float) else w[-1]), name
+
+
+def test_jobs_stream_folders_of_part_files_and_resume(spark, landing):
+    folder = f"{landing}/tables"
+    events = star_rows(spark, FIRST + SECOND)
+    events.repartition(3).write.parquet(f"{folder}/star_events.parquet")
+    source_rows(spark, GOLDEN_REPOS).write.parquet(f"{folder}/repo_sources.parquet")
+    want = _rows(jobs.stars_per_repo(spark, folder))
+    assert len(want) == 5
+    assert _rows(jobs.stream_stars_per_repo(spark, folder)) == want
+    assert _rows(jobs.stream_stars_per_repo(spark, folder)) == want  # nothing new arrived
+    # As after a stop between a batch's last write and its commit: the batch runs again.
+    commits = f"{jobs.mart_path(spark, folder, 'stream_stars_per_repo')}/checkpoint/commits".removeprefix("file:")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    assert _rows(jobs.stream_stars_per_repo(spark, folder)) == want
