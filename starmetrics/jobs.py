@@ -74,16 +74,18 @@ def event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the combined star rows as the event fact and read it back.
 
     The staging not-null checks run on the stored copy; a failure is
-    reported by ``quality_report`` and stops ``refresh_marts``.
+    reported by ``quality_report``, and ``refresh_marts`` holds back what reads the fact.
     """
     return staging.event_fact(staging.stage_events(_events(spark, data_dir)), mart_path(spark, data_dir, "event_fact"))
 
 
 # Calendar and popularity.
 
-def date_series(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
-    """The calendar dimension up to ``as_of``."""
+def date_series(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The calendar from 2013-01-01 to ``as_of``, by default the UTC date on which star rows were last extracted."""
     pin_session(spark)
+    if as_of is None:
+        as_of = tables.read_star_events(spark, data_dir).agg(D.utc_date(F.max("extracted_at"))).scalar()
     return calendar.date_series(spark, as_of)
 
 
@@ -319,19 +321,33 @@ def _refresh_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def refresh_source_tables(
-    spark: SparkSession, data_dir: str, run_id: int | None = None, repo: str | None = None
+    spark: SparkSession, data_dir: str, run_id: int | None = None, repo: str | None = None, store: str | None = None
 ) -> DataFrame:
-    """Full refresh of the raw star tables from a run, written as per-source replacements.
+    """Full refresh of the raw star table from a run, written as per-source replacements.
 
-    ``repo`` refreshes one configured source only; the default refreshes all.
+    ``repo`` refreshes one configured source only; the default refreshes all.  ``store`` is the
+    folder of the raw table that later refreshes, merges and marts go on from; by default a new
+    one starts from the landed rows.
     """
     events, landed, sources = _refresh_inputs(spark, data_dir)
-    return refresh.refresh_and_write(events, landed, sources, scratch_path(spark, "raw-refresh"), run_id, repo)
+    return refresh.refresh_and_write(events, landed, sources, store or scratch_path(spark, "raw"), run_id, repo)
 
 
-def refresh_one_source(spark: SparkSession, data_dir: str, repo: str, run_id: int | None = None) -> DataFrame:
+def refresh_one_source(
+    spark: SparkSession, data_dir: str, repo: str, run_id: int | None = None, store: str | None = None
+) -> DataFrame:
     """Single-source entry point of the full refresh."""
-    return refresh_source_tables(spark, data_dir, run_id=run_id, repo=repo)
+    return refresh_source_tables(spark, data_dir, run_id, repo, store)
+
+
+def refresh_marts(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, as_of: dt.date = SNAPSHOT_DATE, out_root: str | None = None
+) -> DataFrame:
+    """The daily refresh: load a run, build and check every model, publish those not blocked.
+
+    ``out_root`` keeps the raw table and the published models; by default both start anew.
+    """
+    return marts.refresh_marts(spark, data_dir, out_root or scratch_path(spark, "marts"), as_of, run_id)
 
 
 def load_row_count_audit(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -351,10 +367,12 @@ def run_change_summary(spark: SparkSession, data_dir: str, run_id: int | None =
     return refresh.run_change_summary(*_refresh_inputs(spark, data_dir), run_id)
 
 
-def incremental_star_merge(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Upsert a run's complete fetches into the raw rows, written back as replaced sources."""
+def incremental_star_merge(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, store: str | None = None
+) -> DataFrame:
+    """Upsert a run's complete fetches into the raw table kept in ``store`` (see ``refresh_source_tables``)."""
     events, landed, sources = _refresh_inputs(spark, data_dir)
-    return refresh.merge_and_write(events, landed, sources, scratch_path(spark, "raw-merge"), run_id)
+    return refresh.merge_and_write(events, landed, sources, store or scratch_path(spark, "raw"), run_id)
 
 
 # Audience overlap and approximate aggregates.
@@ -454,11 +472,3 @@ def source_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared users of source pairs relative to independent audiences."""
     return overlap.source_pair_lift(_events(spark, data_dir))
-
-
-def date_series(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The calendar from 2013-01-01 to ``as_of``, by default the UTC date on which star rows were last extracted."""
-    pin_session(spark)
-    if as_of is None:
-        as_of = tables.read_star_events(spark, data_dir).agg(D.utc_date(F.max("extracted_at"))).scalar()
-    return calendar.date_series(spark, as_of)

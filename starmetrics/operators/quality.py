@@ -1,4 +1,4 @@
-"""Declared data-quality checks and the report that gates a refresh.
+"""Declared data-quality checks and the report that decides what a refresh publishes.
 
 Not-null checks of one model run as a single aggregation (one count per
 column); a uniqueness check groups on its column.  The report is a small
@@ -20,7 +20,7 @@ STAR_NOT_NULL = ["user_login", "user_id", "repo", "starred_at"]
 
 
 class QualityError(RuntimeError):
-    """Raised when a declared check fails; the refresh publishes nothing after it."""
+    """Raised by ``assert_passed`` when a declared check fails."""
 
 
 def check_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -1,27 +1,42 @@
-"""The end-to-end refresh: stage, combine, store the fact, build the marts,
-run every declared check, and publish only when all of them pass.
-
-Each build goes to its own folder under ``out_root``; the folder becomes
-current only after the checks pass, by rewriting the one-row ``current``
-pointer table.  A failed check leaves the previous build current, so readers
-never see a half-built or failing set of marts.  Every model is written once
-and read back, which also cuts its lineage before the next model uses it.
+"""The end-to-end refresh: load a fetch run into the raw table, build every
+model from it, run the declared checks and publish.
+
+A model is held back when one that it reads, directly or through others, fails
+a check; its earlier published copy then stays current.  Each build goes to a
+folder of its own, and the list of published models is appended last, as one
+file, so readers never see a half-built set and a stopped refresh changes
+nothing.  Every model is written once and read back, which also cuts its
+lineage before the next model uses it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmetrics.operators import calendar, popularity, quality, staging, users
+from starmetrics.plans import raw_store, refresh
 from starmetrics.session import pin_session
 from starmetrics.sources import tables
 
 # Models built from the fact, in build order.
 MART_NAMES = ["date_series", "stars_per_repo", "stars_over_time", "user_activity", "user_overlap_distribution"]
+# The models that each model reads.
+READS = {
+    "stage_events": [],
+    "union_sources": ["stage_events"],
+    "event_fact": ["union_sources"],
+    "date_series": [],
+    "stars_per_repo": ["event_fact"],
+    "stars_over_time": ["event_fact", "date_series"],
+    "user_activity": ["event_fact"],
+    "user_overlap_distribution": ["event_fact"],
+}
+PUBLISHED_SCHEMA = T.StructType().add("model", "string").add("build", "string").add("path", "string")
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -45,10 +60,12 @@ def model_frames(spark: SparkSession, events: DataFrame, fact: DataFrame, as_of:
 
 
 def build_marts(spark: SparkSession, events: DataFrame, build_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
-    """Write the fact and every mart under ``build_dir`` and return them read back."""
-    staged = staging.stage_events(events)
-    fact = staging.event_fact(staging.union_sources([staged]), f"{build_dir}/event_fact")
-    built = model_frames(spark, events, fact, as_of)
+    """Write the fact and every mart under ``build_dir`` and return all models read back.
+
+    Staged rows, their union and the fact are the same rows, so one stored copy serves all three.
+    """
+    fact = staging.event_fact(staging.union_sources([staging.stage_events(events)]), f"{build_dir}/event_fact")
+    built = model_frames(spark, fact, fact, as_of)
     for name in MART_NAMES:
         built[name] = _store(built[name], f"{build_dir}/{name}")
     return built
@@ -83,54 +100,67 @@ def declared_checks(built: dict[str, DataFrame]) -> dict[str, quality.ModelCheck
     }
 
 
-def current_build(spark: SparkSession, out_root: str) -> str | None:
-    """Folder of the published build, or None before the first publish."""
-    try:
-        row = spark.read.parquet(f"{out_root}/current").first()
-    except Exception:
-        return None
-    return row["build_dir"] if row else None
+def published_models(spark: SparkSession, out_root: str) -> dict[str, str]:
+    """Folder of each model's current copy."""
+    log = raw_store.opened(spark, f"{out_root}/published", PUBLISHED_SCHEMA)
+    return {r["model"]: r["path"] for r in log.groupBy("model").agg(F.max_by("path", "build").alias("path")).collect()}
 
 
 def read_mart(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """Read one published mart."""
-    build = current_build(spark, out_root)
-    if build is None:
-        raise FileNotFoundError(f"nothing published under {out_root}")
-    return spark.read.parquet(f"{build}/{name}")
+    """Read one published model; the dashboard reports take ``user_activity`` from here."""
+    published = published_models(spark, out_root)
+    if name not in published:
+        raise FileNotFoundError(f"{name} is not published under {out_root}")
+    return spark.read.parquet(published[name])
 
 
 def register_views(spark: SparkSession, out_root: str) -> list[str]:
-    """Publish every model of the current build as a temporary view of its name."""
-    build = current_build(spark, out_root)
-    if build is None:
-        raise FileNotFoundError(f"nothing published under {out_root}")
-    names = ["event_fact", *MART_NAMES]
-    for name in names:
-        spark.read.parquet(f"{build}/{name}").createOrReplaceTempView(name)
-    return names
+    """Offer every published model as a temporary view of its name."""
+    published = published_models(spark, out_root)
+    for name, path in published.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    return sorted(published)
+
+
+def blocked_models(failures: dict[str, int]) -> set[str]:
+    """The models that read a failing model, directly or through others."""
+    blocked: set[str] = set()
+    for name, reads in READS.items():  # every model stands after those it reads
+        if any(failures.get(r, 0) or r in blocked for r in reads):
+            blocked.add(name)
+    return blocked
 
 
 def refresh_marts(
-    spark: SparkSession, data_dir: str, out_root: str, as_of: dt.date, raise_on_failure: bool = True
+    spark: SparkSession, data_dir: str, out_root: str, as_of: dt.date, run_id: int | None = None
 ) -> DataFrame:
-    """Build, check and publish the marts from the tables under ``data_dir``.
+    """Load a fetch run (default: the latest) and publish the models built from the raw table.
 
-    Returns the quality report (one row per declared check).  When a check
-    fails, nothing is published and ``QualityError`` is raised (or, with
-    ``raise_on_failure=False``, the report is returned unpublished).
+    The raw table is kept under ``<out_root>/raw``.  Returns (model, row_count, failures, blocked),
+    one row per model; ``failures`` adds up the model's failed checks.  Blocked models are built and
+    checked like the others but not published.
     """
     pin_session(spark)
-    build_dir = f"{out_root.rstrip('/')}/build-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    built = build_marts(spark, tables.configured_events(spark, data_dir), build_dir, as_of)
-    report = _store(quality.quality_report(declared_checks(built)), f"{build_dir}/_quality")
-    failed = report.where(F.col("failures") > 0).limit(1).count() > 0
-    if failed:
-        if raise_on_failure:
-            quality.assert_passed(report)
-        return report
-    spark.createDataFrame([(build_dir,)], "build_dir string").write.mode("overwrite").parquet(f"{out_root}/current")
-    return report
+    out_root = out_root.rstrip("/")
+    sources = tables.read_repo_sources(spark, data_dir)
+    raw = refresh.refresh_and_write(
+        tables.read_star_events(spark, data_dir), tables.read_star_pages(spark, data_dir), sources, f"{out_root}/raw", run_id)
+    build = raw_store.new_version()
+    build_dir = f"{out_root}/builds/{build}"
+    built = build_marts(spark, tables.configured_only(raw, sources), build_dir, as_of)
+    report = _store(quality.quality_report(declared_checks(built)), f"{build_dir}/quality")
+    failures = {r["model"]: r["n"] for r in report.groupBy("model").agg(F.sum("failures").alias("n")).collect()}
+    blocked = blocked_models(failures)
+    folders = {name: f"{build_dir}/{name if name in MART_NAMES else 'event_fact'}" for name in READS}
+    published = [(name, build, path) for name, path in folders.items() if name not in blocked]
+    raw_store.opened(spark, f"{out_root}/published", PUBLISHED_SCHEMA)
+    spark.createDataFrame(published, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_root}/published")
+    return reduce(DataFrame.unionByName, [
+        built[name].agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("model"), "row_count", F.lit(failures[name]).cast("bigint").alias("failures"),
+            F.lit(name in blocked).alias("blocked"))
+        for name in READS
+    ])
 
 
 def _quality_report_sql() -> str:

@@ -5,11 +5,8 @@ fetch is usable: 'complete' (every planned page landed with valid items) or
 'empty' (the listing has no stars).  Failed or unfinished fetches keep the
 old rows, exactly as a failed extraction leaves the old raw table in place.
 
-A refresh is written as the replaced sources only, one folder per source
-named by its configured raw table, plus the list of replaced sources, into a
-fresh folder under the shared checkpoint root.  The refreshed raw store is the
-previous store without those sources plus the replacements, so the previous
-version stays intact and a stopped refresh never leaves a half-written table.
+The raw table is kept by ``raw_store``: a refresh writes only the sources it
+replaces, and a stopped one leaves the table as it was.
 
 All joins here pair the large star rows with per-source or per-key sets
 derived from one fetch run (bounded by the 400-page cap per source), so the
@@ -18,10 +15,10 @@ run side is small and adaptive execution broadcasts it when it fits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from starmetrics.plans import raw_store
 from starmetrics.schemas import STAR_SCHEMA
 from starmetrics.sources import pages as P
 
@@ -152,16 +149,20 @@ def incremental_star_merge(
     fetch no longer lists are not deleted.  Merging the same run again
     changes nothing.
     """
-    fetched = P.flatten_star_pages(pages, sources, run_id)
+    return merge_rows(events, P.flatten_star_pages(pages, sources, run_id))
+
+
+def merge_rows(events: DataFrame, fetched: DataFrame) -> DataFrame:
+    """``events`` with every fetched (user_id, repo) reduced to its latest fetched row."""
     latest = (
         fetched.groupBy("user_id", "repo")
         # Latest extraction wins; ties (one user listed twice in a response)
-        # go to the later star, then to the greater remaining fields, so the
-        # choice is deterministic.  NULLs order lowest.
+        # go to the later star, then to the greater login, profile and avatar,
+        # so the choice is deterministic.  NULLs order lowest.
         .agg(
             F.max_by(
                 F.struct(*STAR_SCHEMA.names),
-                F.struct("extracted_at", "starred_at", "user_login", "avatar_url", "html_url"),
+                F.struct("extracted_at", "starred_at", "user_login", "html_url", "avatar_url"),
             ).alias("_row")
         )
         .select("_row.*")
@@ -170,78 +171,32 @@ def incremental_star_merge(
     return kept.select(*STAR_SCHEMA.names).unionByName(latest.select(*STAR_SCHEMA.names))
 
 
-def write_replacements(rows: DataFrame, replaced: DataFrame, sources: DataFrame, path: str) -> int:
-    """Write the list of replaced sources, then their new rows, one folder per source.
-
-    ``rows`` holds every row the replaced sources keep after the refresh
-    (none for a source that became empty); ``replaced`` lists those sources.
-    The stored list is what the rows are restricted to, so the run states
-    behind it are computed once.  Only replaced sources are written, so a
-    daily refresh costs in proportion to what changed, not to the whole raw
-    store.  Returns the number of rows written; ``row_counts`` next to the
-    rows records the count of every replaced source (0 for an emptied one).
-    """
-    replaced.select("repo").distinct().write.mode("overwrite").parquet(f"{path}/replaced")
-    stored = rows.sparkSession.read.schema("repo string").parquet(f"{path}/replaced")
-    named = rows.join(stored, "repo", "left_semi").join(sources.select("repo", "raw_table"), "repo", "left")
-    # Rebalancing on the source puts each source in few files; adaptive
-    # execution splits a hot source across several tasks and packs small
-    # ones together.
-    written = Observation("rows_written")
-    (
-        named.select(*STAR_SCHEMA.names, "raw_table")
-        .observe(written, F.count(F.lit(1)).alias("rows"))
-        .hint("rebalance", "raw_table")
-        .write.mode("overwrite")
-        .partitionBy("raw_table")
-        .parquet(f"{path}/rows")
-    )
-    # Row count per written source, recorded next to the rows (a one-column
-    # read of what was just written, so it counts exactly what landed).
-    spark = rows.sparkSession
-    counts = (
-        spark.read.schema("repo string, raw_table string").parquet(f"{path}/rows")
-        .groupBy("repo", "raw_table").agg(F.count("*").alias("row_count"))
-    )
-    stored.join(counts, "repo", "left").select(
-        "repo", "raw_table", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count")
-    ).write.mode("overwrite").parquet(f"{path}/row_counts")
-    return int(written.get.get("rows", 0))
-
-
-def read_refreshed(spark: SparkSession, previous: DataFrame, path: str, raw_tables: list[str] | None = None) -> DataFrame:
-    """The raw store after a written refresh: the previous rows of sources it did
-    not replace, plus the replacements (``raw_tables`` prunes to those folders)."""
-    schema = T.StructType([*STAR_SCHEMA.fields, T.StructField("raw_table", T.StringType())])
-    fresh = spark.read.schema(schema).parquet(f"{path}/rows")
-    if raw_tables is not None:
-        fresh = fresh.where(F.col("raw_table").isin(*raw_tables))
-    replaced = spark.read.schema("repo string").parquet(f"{path}/replaced")
-    kept = previous.join(replaced, "repo", "left_anti").select(*STAR_SCHEMA.names)
-    return kept.unionByName(fresh.select(*STAR_SCHEMA.names))
-
-
 def refresh_and_write(
-    events: DataFrame, pages: DataFrame, sources: DataFrame, path: str,
+    landed: DataFrame, pages: DataFrame, sources: DataFrame, store: str,
     run_id: int | Column | None = None, repo: str | None = None,
 ) -> DataFrame:
-    """Full refresh written as per-source replacements; returns the refreshed raw rows."""
+    """Full refresh of the raw table kept in ``store``; returns its rows afterwards."""
     run = _run(pages, run_id)
-    replaced = refreshed_sources(pages, sources, run, repo).select("repo")
-    write_replacements(P.flatten_star_pages(pages, sources, run), replaced, sources, path)
-    return read_refreshed(events.sparkSession, events, path)
+    replaced = refreshed_sources(pages, sources, run, repo)
+    raw_store.replace_sources(P.flatten_star_pages(pages, sources, run), replaced, sources, store)
+    return raw_store.raw_rows(landed, store)
 
 
 def merge_and_write(
-    events: DataFrame, pages: DataFrame, sources: DataFrame, path: str, run_id: int | Column | None = None
+    landed: DataFrame, pages: DataFrame, sources: DataFrame, store: str, run_id: int | Column | None = None
 ) -> DataFrame:
-    """Incremental merge written as replacements of the fetched sources only."""
-    P.flatten_star_pages(pages, sources, run_id).select("repo").distinct().write.parquet(f"{path}/touched")
-    touched = events.sparkSession.read.schema("repo string").parquet(f"{path}/touched")
-    # Only the touched sources' rows are compared; the rest of the raw store is not shuffled.
-    merged = incremental_star_merge(events.join(touched, "repo", "left_semi"), pages, sources, run_id)
-    write_replacements(merged, touched, sources, path)
-    return read_refreshed(events.sparkSession, events, path)
+    """Incremental merge into the raw table kept in ``store``; returns its rows afterwards.
+
+    The fetched rows are written first, so bodies are parsed once, and only the rows of fetched
+    sources are compared with them; the rest of the raw table isn't shuffled.
+    """
+    spark, path = landed.sparkSession, f"{store}/fetched/{raw_store.new_version()}"
+    P.flatten_star_pages(pages, sources, run_id).write.parquet(path)
+    fetched = spark.read.schema(STAR_SCHEMA).parquet(path)
+    touched = fetched.select("repo").distinct()
+    before = raw_store.raw_rows(landed, store).join(touched, "repo", "left_semi")
+    raw_store.replace_sources(merge_rows(before, fetched), touched, sources, store)
+    return raw_store.raw_rows(landed, store)
 
 
 # DuckDB SQL stating the same result for the refresh plans, on the page queries' SQL.
@@ -291,7 +246,7 @@ INCREMENTAL_STAR_MERGE_SQL = _on_pages("""
     qualify row_number() over (
         partition by user_id, repo
         order by extracted_at desc, starred_at desc nulls last, user_login desc nulls last,
-                 avatar_url desc nulls last, html_url desc nulls last) = 1
+                 html_url desc nulls last, avatar_url desc nulls last) = 1
 )
 select * from star_events e where not exists (select 1 from f where f.user_id = e.user_id and f.repo = e.repo)
 union all

@@ -5,12 +5,13 @@ Landed responses arrive as a stream.  Each micro-batch
 1. lands its responses under ``landed/epoch=<id>`` (overwritten on replay),
 2. re-judges only the (run, source) pairs the batch touched, over everything
    landed so far for them, with the same rules as the batch run status,
-3. emits the star rows of pairs that became complete and were not emitted by
-   an earlier batch, under ``rows/epoch=<id>`` (overwritten on replay).
+3. writes the star rows of the touched pairs that are complete under
+   ``rows/epoch=<id>``, and then the touched pairs under ``judged/epoch=<id>``
+   (both overwritten on replay).
 
-A source's rows therefore appear once, when its run first becomes complete;
-later responses for its pages do not emit it again, and a restart from the
-checkpoint replays an unfinished batch into the same folders.
+The rows of a pair's last judging are the ones in force.  A source thus has no
+rows before its run is complete, a response that lands late takes the place of
+the earlier one, and a source that is no longer complete loses its rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from starmetrics.sources.tables import configured_only
 from starmetrics.streaming.changelog import EPOCH
 
 INGESTED = T.StructType([T.StructField("run_id", T.LongType()), *STAR_SCHEMA.fields])
+JUDGED = T.StructType().add("run_id", "long").add("repo", "string")
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 100) -> DataFrame:
@@ -42,13 +44,14 @@ def _with_epoch(schema: T.StructType) -> T.StructType:
 
 
 def stream_page_ingest(stream: DataFrame, sources: DataFrame, root: str) -> DataFrame:
-    """Run the ingest over ``stream`` with state under ``root``; return all emitted rows."""
+    """Run the ingest over ``stream`` with state under ``root``; return the rows in force."""
     spark = stream.sparkSession
-    landed_path, rows_path = f"{root}/landed", f"{root}/rows"
+    landed_path, rows_path, judged_path = f"{root}/landed", f"{root}/rows", f"{root}/judged"
     spark.createDataFrame([], PAGE_SCHEMA).write.mode("overwrite").partitionBy("run_id").parquet(
         f"{landed_path}/{EPOCH}=-1"
     )
     spark.createDataFrame([], INGESTED).write.mode("overwrite").parquet(f"{rows_path}/{EPOCH}=-1")
+    spark.createDataFrame([], JUDGED).write.mode("overwrite").parquet(f"{judged_path}/{EPOCH}=-1")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -64,14 +67,8 @@ def stream_page_ingest(stream: DataFrame, sources: DataFrame, root: str) -> Data
             .where((F.col(EPOCH) <= batch_id) & F.col("run_id").isin(runs))
         )
         judged_runs = configured_only(landed.drop(EPOCH), sources).join(touched, ["run_id", "repo"], "left_semi")
-        emitted = (
-            session.read.schema(_with_epoch(INGESTED)).parquet(rows_path)
-            .where(F.col(EPOCH) < batch_id)
-            .select("run_id", "repo")
-            .distinct()
-        )
-        fresh = P.star_rows(judged_runs).join(emitted, ["run_id", "repo"], "left_anti")
-        fresh.select(*INGESTED.names).write.mode("overwrite").parquet(f"{rows_path}/{EPOCH}={batch_id}")
+        P.star_rows(judged_runs).select(*INGESTED.names).write.mode("overwrite").parquet(f"{rows_path}/{EPOCH}={batch_id}")
+        touched.write.mode("overwrite").parquet(f"{judged_path}/{EPOCH}={batch_id}")
 
     query = (
         stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
@@ -80,4 +77,7 @@ def stream_page_ingest(stream: DataFrame, sources: DataFrame, root: str) -> Data
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(_with_epoch(INGESTED)).parquet(rows_path).select(*INGESTED.names)
+    judged = spark.read.schema(_with_epoch(JUDGED)).parquet(judged_path)
+    last = judged.groupBy("run_id", "repo").agg(F.max(EPOCH).alias(EPOCH))
+    rows = spark.read.schema(_with_epoch(INGESTED)).parquet(rows_path)
+    return rows.join(last, ["run_id", "repo", EPOCH], "left_semi").select(*INGESTED.names)

@@ -10,7 +10,7 @@ import json
 import pytest
 from conftest import page_rows, source_rows, star_rows
 
-from starmetrics.plans import refresh
+from starmetrics.plans import raw_store, refresh
 from starmetrics.sources import pages as P
 
 RUN = 20240101
@@ -186,19 +186,50 @@ def test_row_count_audit(spark, landed):
     assert (audit["o/f"]["row_count"], audit["o/f"]["refreshed"]) == (0, True)
 
 
-def test_replacement_write_records_counts(spark, landed):
-    import os
-    import tempfile
+def _logins(rows):
+    return sorted((r["repo"], r["user_login"]) for r in rows.collect())
 
+
+def test_raw_table_keeps_what_refreshes_and_merges_write(spark, landed, tmp_path):
     pages, sources = landed
-    old = star_rows(spark, [("old2", 902, "o/d", "2023-01-01 00:00:00"), ("old3", 903, "o/f", "2023-01-01 00:00:00")])
-    path = tempfile.mkdtemp(prefix="replace-", dir=os.environ.get("TMPDIR", "/tmp"))
-    after = refresh.refresh_and_write(old, pages, sources, path)
-    counts = {r["repo"]: r["row_count"] for r in spark.read.parquet(f"{path}/row_counts").collect()}
+    old = star_rows(spark, [
+        ("old1", 901, "o/a", "2023-01-01 00:00:00"), ("old2", 902, "o/d", "2023-01-01 00:00:00"),
+        ("old3", 903, "o/f", "2023-01-01 00:00:00"),
+    ])
+    store = str(tmp_path / "raw")
+    assert _logins(raw_store.raw_rows(old, store)) == _logins(old)
+    one = refresh.refresh_and_write(old, pages, sources, store, repo="o/f")
+    assert _logins(one) == [("o/a", "old1"), ("o/d", "old2")]
+    merged = refresh.merge_and_write(old, pages, sources, store)
+    want = refresh.incremental_star_merge(one, pages, sources)
+    assert ("o/a", "old1") in _logins(merged) and _logins(merged) == _logins(want)
+    after = refresh.refresh_and_write(old, pages, sources, store)
+    assert _logins(after) == _logins(refresh.refresh_source_tables(old, pages, sources))
+    counts = {r["repo"]: r["row_count"] for r in raw_store.source_versions(spark, store).collect()}
     assert counts == {"o/a": 4, "o/b": 1, "o/c": 1, "o/f": 0}
-    assert sorted((r["repo"], r["user_login"]) for r in after.where("repo IN ('o/d', 'o/f')").collect()) == [
-        ("o/d", "old2")
-    ]
+    assert _logins(refresh.refresh_and_write(old, pages, sources, store)) == _logins(after)
+
+
+def test_refresh_stopped_before_its_log_entry_changes_nothing(spark, landed, tmp_path, monkeypatch):
+    pages, sources = landed
+    old = star_rows(spark, [("old1", 901, "o/a", "2023-01-01 00:00:00")])
+    store = str(tmp_path / "raw")
+    before = _logins(raw_store.raw_rows(old, store))
+    real = raw_store.opened
+
+    def stops_at_log(session, path, *rest):
+        if path.endswith("/log"):
+            raise RuntimeError("stopped")
+        return real(session, path, *rest)
+
+    monkeypatch.setattr(raw_store, "opened", stops_at_log)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.refresh_and_write(old, pages, sources, store)
+    monkeypatch.undo()
+    assert spark.read.parquet(f"{store}/rows").count() == 6
+    assert _logins(raw_store.raw_rows(old, store)) == before
+    assert _logins(refresh.refresh_and_write(old, pages, sources, store)) == _logins(
+        refresh.refresh_source_tables(old, pages, sources))
 
 
 def test_array_of_no_objects_is_quarantined_by_element(spark):

@@ -1,50 +1,71 @@
-"""The end-to-end refresh publishes only builds whose checks all pass."""
+"""The end-to-end refresh: from landed pages to published models, holding back what reads a failing one."""
 
 from __future__ import annotations
 
-import os
-import tempfile
+import json
 
-import pytest
-from conftest import GOLDEN, GOLDEN_AS_OF, GOLDEN_REPOS, source_rows, star_rows
+import duckdb
+from conftest import GOLDEN, GOLDEN_AS_OF, GOLDEN_REPOS, page_rows, source_rows, star_rows
 
-from starmetrics.operators.quality import QualityError
-from starmetrics.plans import marts
+from starmetrics import jobs
+from starmetrics.operators import reports
+from starmetrics.plans import marts, refresh
 
 
-def _land(spark, folder, rows):
+def _land(spark, folder, rows, pages=()):
     star_rows(spark, rows).write.mode("overwrite").parquet(f"{folder}/star_events.parquet")
     source_rows(spark, GOLDEN_REPOS).write.mode("overwrite").parquet(f"{folder}/repo_sources.parquet")
+    page_rows(spark, list(pages)).write.mode("overwrite").parquet(f"{folder}/star_pages.parquet")
 
 
-def test_clean_build_is_published_and_a_failing_one_is_not(spark):
-    root = tempfile.mkdtemp(prefix="marts-", dir=os.environ.get("TMPDIR", "/tmp"))
-    data, out = f"{root}/in", f"{root}/out"
-    _land(spark, data, GOLDEN)
-    report = marts.refresh_marts(spark, data, out, GOLDEN_AS_OF)
-    assert report.count() == 38 and report.where("failures > 0").count() == 0
-    first = marts.current_build(spark, out)
-    assert marts.read_mart(spark, out, "stars_per_repo").count() == 5
-
-    # A NULL star time fails the staging check: the refresh stops and the
-    # previous build stays current.
-    _land(spark, data, [(r[0], r[1], r[2], None) if r[0] == "cy" else r for r in GOLDEN])
-    with pytest.raises(QualityError, match="starred_at"):
-        marts.refresh_marts(spark, data, out, GOLDEN_AS_OF)
-    assert marts.current_build(spark, out) == first
-    unpublished = marts.refresh_marts(spark, data, out, GOLDEN_AS_OF, raise_on_failure=False)
-    failing = {(r["model"], r["column_name"]) for r in unpublished.where("failures > 0").collect()}
-    assert failing == {
-        ("stage_events", "starred_at"), ("union_sources", "starred_at"), ("event_fact", "starred_at"),
-        # cy's only star has no time, so the user model's first and last star are NULL too.
-        ("user_activity", "first_starred_at"), ("user_activity", "last_starred_at"),
-    }
-
-
-def test_published_marts_are_queryable_as_views(spark):
-    root = tempfile.mkdtemp(prefix="views-", dir=os.environ.get("TMPDIR", "/tmp"))
-    _land(spark, f"{root}/in", GOLDEN)
-    marts.refresh_marts(spark, f"{root}/in", f"{root}/out", GOLDEN_AS_OF)
-    assert "stars_per_repo" in marts.register_views(spark, f"{root}/out")
-    top = spark.sql("SELECT repo FROM stars_per_repo ORDER BY total_stars DESC, repo LIMIT 1").first()
-    assert top["repo"] == "o/a"
+def _page(request, run, repo, *users):
+    items = [{"starred_at": when, "user": {"login": login, "id": uid}} for login, uid, when in users]
+    return (request, run, repo, 1, 200, None, json.dumps(items), "2024-01-08 06:00:00")
+
+
+def test_landed_pages_reach_the_published_models(spark, tmp_path):
+    data, out = str(tmp_path / "in"), str(tmp_path / "out")
+    pages = [_page(1, 1, "o/d", ("fay", 6, "2024-01-02T00:00:00Z"), ("gus", 7, "2024-01-02T00:00:00Z"))]
+    _land(spark, data, GOLDEN, pages)
+    summary = {r["model"]: tuple(r)[1:] for r in marts.refresh_marts(spark, data, out, GOLDEN_AS_OF).collect()}
+    assert summary["event_fact"] == summary["stage_events"] == (13, 0, False)
+    assert summary["user_activity"] == (7, 0, False) and not any(blocked for *_, blocked in summary.values())
+    stars = {r["repo"]: r["total_stars"] for r in marts.read_mart(spark, out, "stars_per_repo").collect()}
+    assert stars == {"o/a": 4, "o/b": 3, "o/c": 3, "o/d": 2, "o/e": 1}
+    kpis = reports.user_kpis(marts.read_mart(spark, out, "user_activity"), 5)
+    assert kpis.collect() == reports.user_kpis(
+        jobs.users.user_activity(marts.read_mart(spark, out, "event_fact")), 5).collect()
+
+    # A star without a time fails the checks of the staged rows: what reads them keeps its earlier copy.
+    _land(spark, data, GOLDEN, [*pages, _page(2, 2, "o/e", ("hal", 8, None))])
+    summary = {r["model"]: tuple(r)[1:] for r in marts.refresh_marts(spark, data, out, GOLDEN_AS_OF).collect()}
+    assert summary["stage_events"] == (13, 1, False) and summary["union_sources"] == (13, 1, True)
+    assert {name for name, (*_, blocked) in summary.items() if not blocked} == {"stage_events", "date_series"}
+    assert marts.read_mart(spark, out, "event_fact").where("user_login = 'hal'").count() == 0
+    assert marts.read_mart(spark, out, "stage_events").where("user_login = 'hal'").count() == 1
+    assert "stars_per_repo" in marts.register_views(spark, out)
+    assert spark.sql("SELECT repo FROM stars_per_repo ORDER BY total_stars DESC, repo LIMIT 1").first()["repo"] == "o/a"
+
+
+def test_failures_of_a_model_do_not_block_itself():
+    assert marts.blocked_models({"date_series": 1}) == {"stars_over_time"}
+    assert marts.blocked_models({"user_activity": 3}) == set()
+    assert marts.blocked_models({"union_sources": 1}) == {
+        "event_fact", "stars_per_repo", "stars_over_time", "user_activity", "user_overlap_distribution"}
+
+
+def test_failures_equal_the_checks_stated_in_sql(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    with duckdb.connect() as con:
+        con.execute("SET TimeZone = 'UTC'")
+        for table in ("star_events", "star_pages", "repo_sources"):
+            con.execute(f"create table {table} as select * from '{data}/{table}.parquet'")
+        con.execute(f"create table refreshed as {refresh.REFRESH_SOURCE_TABLES_SQL}")
+        con.execute("drop table star_events")
+        con.execute("alter table refreshed rename to star_events")
+        want = dict(con.execute(
+            f"select model, sum(failures)::bigint from ({marts.QUALITY_REPORT_SQL}) group by model").fetchall())
+        stars = con.execute("select count(*) from star_events where repo in (select repo from repo_sources)").fetchone()[0]
+    got = {r["model"]: r for r in jobs.refresh_marts(spark, data).collect()}
+    assert {name: r["failures"] for name, r in got.items()} == want
+    assert got["event_fact"]["row_count"] == stars
