@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions import dates as D
-from starmetrics.operators import approx, calendar, overlap, popularity, quality, reports, source_health, staging, users
-from starmetrics.plans import marts, refresh
+from starmetrics.operators import approx, audience, calendar, overlap, popularity, quality, reports, source_health, staging, users
+from starmetrics.plans import history, marts, refresh
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
 from starmetrics.sources import pages, tables
 from starmetrics.streaming import pages as streaming_pages
@@ -472,3 +472,25 @@ def source_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared users of source pairs relative to independent audiences."""
     return overlap.source_pair_lift(_events(spark, data_dir))
+
+
+# Growth and history of audiences.
+
+def star_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by source and month of first star, and how many later starred another source."""
+    return audience.star_cohorts(_events(spark, data_dir))
+
+
+def star_spikes(spark: SparkSession, data_dir: str, factor: float = audience.SPIKE_FACTOR) -> DataFrame:
+    """Days on which a source gained unusually many users."""
+    return audience.star_spikes(_events(spark, data_dir), factor)
+
+
+def recommend_sources(spark: SparkSession, data_dir: str, k: int = audience.RECOMMENDED) -> DataFrame:
+    """For each user, sources not starred yet whose audiences are near those of the starred ones."""
+    return audience.recommend_sources(_events(spark, data_dir), k)
+
+
+def star_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every star's history across fetch runs; ``store`` keeps it for later runs to extend."""
+    return history.star_history(*_pages(spark, data_dir), store or scratch_path(spark, "star-history"))

@@ -9,8 +9,8 @@ import duckdb
 import pytest
 
 from starmetrics import jobs
-from starmetrics.operators import overlap, popularity, quality, reports, source_health, staging, users
-from starmetrics.plans import refresh
+from starmetrics.operators import audience, overlap, popularity, quality, reports, source_health, staging, users
+from starmetrics.plans import history, refresh
 from starmetrics.sources import pages
 
 CASES = {
@@ -50,6 +50,10 @@ CASES = {
     "repo_pair_overlap": overlap.REPO_PAIR_OVERLAP_SQL,
     "source_star_velocity": popularity.SOURCE_STAR_VELOCITY_SQL,
     "source_acquisition": users.SOURCE_ACQUISITION_SQL,
+    "star_cohorts": audience.STAR_COHORTS_SQL,
+    "star_spikes": audience.STAR_SPIKES_SQL,
+    "recommend_sources": audience.RECOMMEND_SOURCES_SQL,
+    "star_history": history.STAR_HISTORY_SQL,
 }
 
 
