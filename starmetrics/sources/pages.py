@@ -3,7 +3,7 @@
 A fetch run lands one row per HTTP response of the paged listing (retries and
 repeats included).  The jobs here turn those responses into star rows:
 
-* every response body is parsed once with a fixed item schema (no inference);
+* response bodies are parsed with a fixed item schema (no inference);
 * each page's outcome is its last landed response (greatest fetched_at, then
   request_id): items, an empty page, missing (rate-limited or not landed) or
   a failure;
@@ -12,9 +12,8 @@ repeats included).  The jobs here turn those responses into star rows:
 * a source's run is 'complete' only when every planned page up to its end
   has items and no item lacks a user, login or id.
 
-Bodies are parsed once, and the parsed responses (compact arrays, no JSON
-text) are shuffled once by (run, source); outcomes, plans, states and the
-item rows of accepted responses are all computed inside those partitions.
+Parsed responses (compact arrays, no JSON text) are shuffled by (run, source);
+outcomes, plans and states are computed inside those partitions.
 One source's run is bounded by the 400-page cap, so a hot source cannot
 skew a partition.
 """
@@ -42,8 +41,9 @@ def parse_responses(pages: DataFrame) -> DataFrame:
 
     ``items`` is NULL unless the status is 200 and the body is a JSON array.
     ``from_json`` gives up on a whole array when one element is no object, so
-    such arrays are parsed element by element; those elements become NULL.  A lone JSON object is not an array even though ``from_json``
-    would wrap it, so the body is checked with ``json_array_length`` first.
+    such arrays are parsed element by element; those elements become NULL.  A
+    lone JSON object is not an array even though ``from_json`` would wrap it,
+    so the body is checked with ``json_array_length`` first.
     """
     body = F.col("body")
     is_array = F.json_array_length(body).isNotNull()
@@ -87,8 +87,8 @@ def _latest_first() -> list[Column]:
 def parsed_by_run(pages: DataFrame) -> DataFrame:
     """Parsed responses hash-partitioned by (run, source).
 
-    Bodies are parsed once, before the only shuffle, which then moves the
-    compact parsed items rather than JSON text.  The per-page window, the
+    Bodies are parsed before the shuffle, which then moves the compact parsed
+    items rather than JSON text.  The per-page window, the
     per-run window, the run grouping and the item join all reuse this
     partitioning.  One source's run holds at most the 400-page cap of
     responses (plus retries), so no partition can be skewed by a hot source.
