@@ -221,9 +221,12 @@ def user_timeline(spark: SparkSession, data_dir: str, login: str | None = None)
 
 def user_summary(spark: SparkSession, data_dir: str, login: str | None = None) -> DataFrame:
     """One login's headline numbers; by default the picker's first login."""
-    activity = _activity(spark, data_dir)
-    chosen = login if login is not None else reports.first_picker_login(activity)
-    return reports.user_summary(activity, chosen)
+    events = _events(spark, data_dir)
+    chosen = login if login is not None else reports.first_picker_login(users.user_activity(events))
+    # Activity spans all logins of a user id, so the ids that bore this login are found first.
+    ids = events.where(F.col("user_login") == F.lit(chosen)).select(F.col("user_id").alias("id")).distinct()
+    theirs = events.join(ids, F.col("user_id").eqNullSafe(F.col("id")), "left_semi")
+    return reports.user_summary(users.user_activity(theirs), chosen)
 
 
 # Quality and source health.

@@ -69,3 +69,13 @@ def test_failures_equal_the_checks_stated_in_sql(spark, data_root):
     got = {r["model"]: r for r in jobs.refresh_marts(spark, data).collect()}
     assert {name: r["failures"] for name, r in got.items()} == want
     assert got["event_fact"]["row_count"] == stars
+
+
+def test_summary_of_one_login_equals_its_row_in_the_whole_activity(spark, tmp_path):
+    # Made-up logins: one renamed account, one without an id.
+    renamed = [("ada2", 1, "o/b", "2024-01-07 12:00:00"), ("nobody", None, "o/a", "2024-01-02 00:00:00")]
+    _land(spark, str(tmp_path), GOLDEN + renamed)
+    activity = jobs.user_activity(spark, str(tmp_path)).cache()
+    for login in ("ada", "ada2", "nobody", "missing"):
+        got = jobs.user_summary(spark, str(tmp_path), login).collect()
+        assert got == reports.user_summary(activity, login).collect() and len(got) == (login != "missing")
