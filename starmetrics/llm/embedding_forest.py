@@ -29,48 +29,59 @@ MIN_COSINE = 0.95
 TREES = 8
 #: Vectors aimed at per leaf.
 LEAF = 1000
+#: Fewest vectors of the sample that a node is split by.
+FEWEST = 32
 #: Most vectors the splits are fitted on.
 SAMPLE = 50_000
 #: Most vectors of one leaf that are compared in one group; longer leaves are split into parts.
-BLOCK = 1500
+BLOCK = 2000
 #: Half-width of the spill zone, in standard deviations of a linked pair's distance along a direction.
-SPILL = 0.75
+SPILL = 0.5
+#: Part of a node's vectors that usually lies in its spill zone.
+SPILLED = 0.13
 #: Linked pairs whose earlier leaves are compared at once.
 CHUNK = 1 << 18
 
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete binary tree: one direction and one threshold per inner node, in level order."""
+    """A complete binary tree: a direction for each level and a threshold for each node of the level."""
 
     directions: np.ndarray
-    thresholds: np.ndarray
+    thresholds: list[np.ndarray]
     spill: float
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) for each leaf that each row reaches."""
         rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
-        for _ in range(int(math.log2(len(self.thresholds) + 1))):
-            away = np.einsum("ij,ij->i", vectors[rows], self.directions[nodes]) - self.thresholds[nodes]
+        along = vectors @ self.directions.T
+        for level, thresholds in enumerate(self.thresholds):
+            away = along[rows, level] - thresholds[nodes]
             left, right = away <= self.spill, away > -self.spill
             rows = np.concatenate((rows[left], rows[right]))
-            nodes = np.concatenate((2 * nodes[left] + 1, 2 * nodes[right] + 2))
-        return rows, nodes - len(self.thresholds)
+            nodes = np.concatenate((2 * nodes[left], 2 * nodes[right] + 1))
+        return rows, nodes
 
 
 def fit_tree(sample: np.ndarray, depth: int, min_cosine: float, seed: int) -> Tree:
-    """Split a sample of unit vectors ``depth`` times at the median along random directions."""
-    random = np.random.default_rng(seed)
-    inner = 2**depth - 1
-    directions = random.normal(size=(inner, sample.shape[1]))
+    """Split a sample of unit vectors ``depth`` times at the median along random directions.
+
+    A node that few vectors of the sample reach is split by those of the node above, so the depth
+    isn't bound to the size of the sample.
+    """
+    directions = np.random.default_rng(seed).normal(size=(depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    thresholds = np.zeros(inner)
-    parts = {0: np.arange(len(sample))}
-    for node in range(inner):
-        part = parts.pop(node, np.arange(0))
-        away = sample[part] @ directions[node]
-        thresholds[node] = np.median(away) if len(part) else 0.0
-        parts[2 * node + 1], parts[2 * node + 2] = part[away <= thresholds[node]], part[away > thresholds[node]]
+    along = sample @ directions.T
+    parts, thresholds = [np.arange(len(sample))], []
+    for level in range(depth):
+        medians, below = [], []
+        for part in parts:
+            places = along[part, level]
+            medians.append(np.median(places))
+            left = places <= medians[-1]
+            below += [side if len(side) >= FEWEST else part for side in (part[left], part[~left])]
+        parts = below
+        thresholds.append(np.array(medians))
     return Tree(directions, thresholds, SPILL * math.sqrt((2 - 2 * min_cosine) / sample.shape[1]))
 
 
@@ -91,7 +102,7 @@ def vector_links(distinct: DataFrame, min_cosine: float = MIN_COSINE, trees: int
     total = distinct.count()
     chosen = distinct if total <= sample else distinct.orderBy(F.xxhash64("first")).limit(sample)
     fitted_on = _unit(chosen.select("vector").toPandas()["vector"])
-    depth = max(0, min(math.ceil(math.log2(total / leaf)), int(math.log2(max(len(fitted_on) / 32, 1)))))
+    depth = max(0, math.ceil(math.log(total / leaf) / math.log(2 / (1 + SPILLED))))
     forest = [fit_tree(fitted_on, depth, min_cosine, seed) for seed in range(trees)]
 
     def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +169,7 @@ def _compare(group: pd.DataFrame, min_cosine: float, joined: Forest) -> Iterator
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding",
-                           min_cosine: float = MIN_COSINE) -> DataFrame:
+                           min_cosine: float = MIN_COSINE, leaf: int = LEAF) -> DataFrame:
     """(id, n_links, component_id, kept) for every row of ``vectors``.
 
     Rows link when the cosine of their vectors, in double precision, is at least ``min_cosine``.
@@ -179,7 +190,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: s
     alone = distinct.select("first", F.lit(0).cast("long").alias("links"), F.lit(None).cast("long").alias("other"))
     found = alone
     for length in lengths:
-        found = found.unionByName(vector_links(distinct.where(F.size("vector") == length), min_cosine))
+        found = found.unionByName(vector_links(distinct.where(F.size("vector") == length), min_cosine, leaf=leaf))
     found = stored(found, "vector-links")
     component = connected_components(found.select(F.col("first").alias("a"), F.col("other").alias("b")))
     counted = distinct.join(found.groupBy("first").agg(F.sum("links").alias("links")), "first").join(

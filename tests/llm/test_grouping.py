@@ -126,17 +126,16 @@ def test_repeats_equal_brute_force(docs, monkeypatch, group):
         assert got[r["doc_id"]] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
-@pytest.mark.parametrize("block", [1500, 7])
-def test_vector_links_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "leaf"), [(2000, 1000), (2000, 20), (7, 20)])
+def test_vector_links_equal_brute_force(spark, monkeypatch, block, leaf):
     monkeypatch.setattr(embedding_forest, "BLOCK", block)
-    monkeypatch.setattr(embedding_forest, "LEAF", 20)
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(150, 16))
     vectors = np.concatenate((centres, centres[:40] + draw.normal(scale=0.1, size=(40, 16)), centres[:5]))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0]]
     table = spark.createDataFrame(rows + [(1000 + k, v) for k, v in enumerate(odd)], "vec_id long, embedding array<double>")
-    got = {r["vec_id"]: r for r in embedding_forest.near_duplicate_vectors(table).collect()}
+    got = {r["vec_id"]: r for r in embedding_forest.near_duplicate_vectors(table, leaf=leaf).collect()}
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist()
     root = components(range(len(rows)), near)
