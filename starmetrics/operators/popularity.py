@@ -76,30 +76,27 @@ def series_from_daily(daily: DataFrame, as_of: dt.date, start: dt.date = CALENDA
     day = F.col("starred_date")
     by_repo = Window.partitionBy("repo")
     ordered = by_repo.orderBy("starred_date")
-    marked = daily.select("repo", "starred_date", "stars_on_day", F.min(day).over(by_repo).alias("first_day"))
-    in_calendar = marked.where(day.between(lo, hi))
-    # A run per calendar star day, carrying the running total of that day.
-    star_runs = in_calendar.select(
-        "repo",
-        day.alias("run_start"),
-        F.coalesce(F.date_sub(F.lead(day).over(ordered), 1), hi).alias("run_end"),
-        "stars_on_day",
-        F.sum("stars_on_day").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_stars"),
+    zero = F.lit(0).cast("bigint")
+    marked = daily.select(
+        "repo", "starred_date", "stars_on_day",
+        day.between(lo, hi).alias("in_calendar"),
+        F.date_sub(F.lead(day).over(ordered), 1).alias("before_next"),
+        F.sum(F.when(day.between(lo, hi), F.col("stars_on_day")).otherwise(zero))
+        .over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_stars"),
+        (F.row_number().over(ordered) == 1).alias("is_first"),
+        F.date_sub(F.min(F.when(day.between(lo, hi), day)).over(by_repo), 1).alias("before_calendar_stars"),
     )
-    # The zero run from the first star day (at the earliest the calendar
+    # A run per calendar star day, carrying the running total of that day.
+    star_run = F.struct(
+        day.alias("run_start"), F.least("before_next", hi).alias("run_end"), F.col("stars_on_day"), F.col("cumulative_stars"))
+    # The first star day also opens the zero run from it (at the earliest the calendar
     # start) to the day before the first star inside the calendar.
-    bounds = marked.groupBy("repo").agg(
-        F.min("first_day").alias("first_day"),
-        F.min(F.when(day.between(lo, hi), day)).alias("first_in_calendar"),
-    )
-    zero_runs = bounds.select(
-        "repo",
-        F.greatest("first_day", lo).alias("run_start"),
-        F.coalesce(F.date_sub("first_in_calendar", 1), hi).alias("run_end"),
-        F.lit(0).cast("bigint").alias("stars_on_day"),
-        F.lit(0).cast("bigint").alias("cumulative_stars"),
-    ).where(F.col("run_start") <= F.col("run_end"))
-    runs = star_runs.unionByName(zero_runs)
+    zero_run = F.struct(
+        F.greatest(day, lo).alias("run_start"), F.least("before_calendar_stars", hi).alias("run_end"),
+        zero.alias("stars_on_day"), zero.alias("cumulative_stars"))
+    runs = marked.select("repo", F.inline(F.array_compact(F.array(
+        F.when(F.col("in_calendar"), star_run),
+        F.when(F.col("is_first") & (zero_run["run_start"] <= zero_run["run_end"]), zero_run)))))
     days = runs.select(
         "repo", "stars_on_day", "cumulative_stars",
         F.posexplode(F.sequence("run_start", "run_end")).alias("offset", "starred_date"),

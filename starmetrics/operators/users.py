@@ -182,15 +182,21 @@ def renamed_users(events: DataFrame) -> DataFrame:
 
 
 def grain_violations(events: DataFrame) -> DataFrame:
-    """(user_id, repo) pairs with more than one star row."""
+    """(user_id, repo) pairs with more than one star row.
+
+    Pairs are counted first; only the rows of repeated ones are then taken apart.
+    """
+    repeated = events.groupBy("user_id", "repo").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    repeated = repeated.select(F.col("user_id").alias("_user"), F.col("repo").alias("_repo"))
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("repo").eqNullSafe(F.col("_repo"))
     return (
-        events.groupBy("user_id", "repo")
+        events.join(repeated, same, "left_semi")
+        .groupBy("user_id", "repo")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("starred_at").alias("distinct_times"),
             F.count_distinct("user_login").alias("logins"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

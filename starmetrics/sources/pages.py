@@ -12,8 +12,8 @@ repeats included).  The jobs here turn those responses into star rows:
 * a source's run is 'complete' only when every planned page up to its end
   has items and no item lacks a user, login or id.
 
-Parsed responses (compact arrays, no JSON text) are shuffled by (run, source);
-outcomes, plans and states are computed inside those partitions.
+Parsed responses (compact arrays, no JSON text) are shuffled once, by (run, source);
+outcomes, plans, states and star rows are computed inside those partitions.
 One source's run is bounded by the 400-page cap, so a hot source cannot
 skew a partition.
 """
@@ -60,7 +60,7 @@ def _bad_item(x: Column) -> Column:
 
 
 def response_summaries(parsed: DataFrame) -> DataFrame:
-    """Compact per-response facts: outcome, item counts and the page plan header."""
+    """Each parsed response with its outcome, item counts and the page plan of its header."""
     items = F.col("items")
     status = F.col("status")
     outcome = (
@@ -71,7 +71,7 @@ def response_summaries(parsed: DataFrame) -> DataFrame:
         .otherwise(F.lit(FAILURE))
     )
     return parsed.select(
-        "request_id", "run_id", "repo", "page", "status", "fetched_at",
+        "request_id", "run_id", "repo", "page", "status", "fetched_at", "items",
         outcome.alias("outcome"),
         F.coalesce(F.size(items), F.lit(0)).alias("n_items"),
         F.coalesce(F.size(F.filter(items, _bad_item)), F.lit(0)).alias("n_bad"),
@@ -84,16 +84,16 @@ def _latest_first() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("request_id").desc()]
 
 
-def parsed_by_run(pages: DataFrame) -> DataFrame:
-    """Parsed responses hash-partitioned by (run, source).
+def judged_responses(pages: DataFrame) -> DataFrame:
+    """The last response of each page with its items, outcome and run's plan.
 
-    Bodies are parsed before the shuffle, which then moves the compact parsed
-    items rather than JSON text.  The per-page window, the
-    per-run window, the run grouping and the item join all reuse this
-    partitioning.  One source's run holds at most the 400-page cap of
-    responses (plus retries), so no partition can be skewed by a hot source.
+    Bodies are parsed and summed up before the one shuffle, by (run, source); the windows
+    over pages and runs and the grouping by run all reuse its partitioning.  Columns a job doesn't
+    use, such as the items, are pruned before it.  One source's run holds at most the 400-page
+    cap of responses (plus retries), so no partition can be skewed by a hot source.
     """
-    return parse_responses(pages).repartition(*_RUN_KEY)
+    summaries = response_summaries(parse_responses(pages)).repartition(*_RUN_KEY)
+    return judged_pages(page_outcomes(summaries))
 
 
 def page_outcomes(summaries: DataFrame) -> DataFrame:
@@ -132,33 +132,38 @@ def judged_pages(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def run_states(judged: DataFrame) -> DataFrame:
-    """One row per (run, source): plan, state and accepted item count."""
+def _run_facts() -> dict[str, Column]:
+    """What the state of a (run, source) rests on, as aggregates over its judged pages."""
     j = F.col("judged")
-    ok = F.col("outcome").isin(ITEMS, EMPTY)
     failing = (F.col("outcome") == FAILURE) | (F.col("n_bad") > 0)
-    per_run = judged.groupBy(*_RUN_KEY).agg(
-        F.first("last_page", ignorenulls=True).alias("last_page"),
-        F.first("planned_pages", ignorenulls=True).alias("planned_pages"),
-        F.first("end_page", ignorenulls=True).alias("end_page"),
-        F.first("p1_outcome", ignorenulls=True).alias("p1_outcome"),
-        F.count_if(j & failing).alias("_failing"),
-        F.count_if(j & ok).alias("_ok"),
-        F.sum(F.when(j, F.col("n_items")).otherwise(0)).alias("_items"),
-    )
-    needed = F.coalesce(F.col("end_page"), F.lit(1))
-    state = (
+    return {
+        "_failing": F.count_if(j & failing),
+        "_ok": F.count_if(j & F.col("outcome").isin(ITEMS, EMPTY)),
+    }
+
+
+def _state() -> Column:
+    return (
         F.when(F.col("_failing") > 0, F.lit(FAILED))
-        .when(F.col("_ok") < needed, F.lit(INCOMPLETE))
+        .when(F.col("_ok") < F.coalesce(F.col("end_page"), F.lit(1)), F.lit(INCOMPLETE))
         .when(F.col("p1_outcome") == EMPTY, F.lit(EMPTY_RUN))
         .otherwise(F.lit(COMPLETE))
     )
+
+
+def run_states(judged: DataFrame) -> DataFrame:
+    """One row per (run, source): plan, state and accepted item count."""
+    plan = ["last_page", "planned_pages", "end_page", "p1_outcome"]
+    per_run = judged.groupBy(*_RUN_KEY).agg(
+        *(F.first(c, ignorenulls=True).alias(c) for c in plan),
+        *(fact.alias(name) for name, fact in _run_facts().items()),
+        F.sum(F.when(F.col("judged"), F.col("n_items")).otherwise(0)).alias("_items"),
+    ).withColumn("state", _state())
     return per_run.select(
         "run_id", "repo",
         F.col("last_page").cast("int").alias("last_page"),
-        "planned_pages", "end_page",
-        state.alias("state"),
-        F.when(state == COMPLETE, F.col("_items")).otherwise(F.lit(0)).cast("bigint").alias("accepted_items"),
+        "planned_pages", "end_page", "state",
+        F.when(F.col("state") == COMPLETE, F.col("_items")).otherwise(F.lit(0)).cast("bigint").alias("accepted_items"),
     )
 
 
@@ -168,8 +173,7 @@ def _configured_pages(pages: DataFrame, sources: DataFrame) -> DataFrame:
 
 def fetch_run_status(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """State of each configured source in each landed run."""
-    outcomes = page_outcomes(response_summaries(parsed_by_run(_configured_pages(pages, sources))))
-    return run_states(judged_pages(outcomes))
+    return run_states(judged_responses(_configured_pages(pages, sources)))
 
 
 def latest_run(pages: DataFrame) -> Column:
@@ -215,11 +219,10 @@ def star_rows(run_pages: DataFrame, states: tuple[str, ...] = (COMPLETE,)) -> Da
     exploded from the array responses and kept when their response is the
     last response of a judged page; an item listed on two pages gives two rows.
     """
-    parsed = parsed_by_run(run_pages)
-    judged = judged_pages(page_outcomes(response_summaries(parsed)))
-    accepted_runs = run_states(judged).where(F.col("state").isin(*states)).select(*_RUN_KEY)
-    accepted = judged.where("judged").join(accepted_runs, _RUN_KEY, "left_semi").select(*_RUN_KEY, "request_id")
-    kept = parsed.where(F.col("items").isNotNull()).join(accepted, [*_RUN_KEY, "request_id"], "left_semi")
+    run = Window.partitionBy(*_RUN_KEY)
+    facts = [fact.over(run).alias(name) for name, fact in _run_facts().items()]
+    judged = judged_responses(run_pages).select("*", *facts).where(_state().isin(*states))
+    kept = judged.where(F.col("judged") & F.col("items").isNotNull()).select(*_RUN_KEY, "fetched_at", "items")
     items = _explode_items(kept)
     return items.select(
         "run_id",
@@ -252,33 +255,27 @@ def page_fetch_plan(pages: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def _last_per_page(responses: DataFrame, *found: str) -> DataFrame:
+    """The columns ``found`` of each page's last response; they are small, and all that is shuffled."""
+    last = F.max_by(F.struct("status", *found), F.struct("fetched_at", "request_id"))
+    return responses.groupBy(*_PAGE_KEY).agg(last.alias("_last")).select(*_PAGE_KEY, "_last.*").where("status = 200")
+
+
 def quarantine_bad_items(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Items and bodies of last 200 responses that cannot become star rows."""
-    configured = _configured_pages(pages, sources)
-    w = Window.partitionBy(*_PAGE_KEY).orderBy(*_latest_first())
-    last = (
-        configured.select("request_id", *_PAGE_KEY, "fetched_at", "status")
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1 AND status = 200")
-        .select("request_id")
-    )
-    parsed = parse_responses(configured.join(last, "request_id", "left_semi"))
-    bad_body = parsed.where(F.col("items").isNull()).select(
-        *_PAGE_KEY, F.lit(0).alias("item_index"), F.lit("bad_body").alias("reason")
-    )
-    exploded = parsed.where(F.col("items").isNotNull()).select(
-        *_PAGE_KEY, F.posexplode("items").alias("_pos", "_item")
-    )
-    item = F.col("_item")
-    reason = (
-        F.when(item.isNull() | item["user"].isNull(), F.lit("missing_user"))
-        .when(item["user"]["login"].isNull(), F.lit("missing_login"))
-        .when(item["user"]["id"].isNull(), F.lit("missing_id"))
-    )
-    bad_items = exploded.select(
-        *_PAGE_KEY, (F.col("_pos") + 1).cast("int").alias("item_index"), reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
-    return bad_body.unionByName(bad_items)
+    def defect(item: Column, position: Column) -> Column:
+        reason = (
+            F.when(item.isNull() | item["user"].isNull(), F.lit("missing_user"))
+            .when(item["user"]["login"].isNull(), F.lit("missing_login"))
+            .when(item["user"]["id"].isNull(), F.lit("missing_id"))
+        )
+        return F.struct((position + 1).alias("item_index"), reason.alias("reason"))
+
+    bad_body = F.array(F.struct(F.lit(0).alias("item_index"), F.lit("bad_body").alias("reason")))
+    bad_items = F.filter(F.transform("items", defect), lambda found: found["reason"].isNotNull())
+    parsed = parse_responses(_configured_pages(pages, sources))
+    defects = parsed.withColumn("defects", F.when(F.col("items").isNull(), bad_body).otherwise(bad_items))
+    return _last_per_page(defects, "defects").select(*_PAGE_KEY, F.inline("defects"))
 
 
 def fetch_error_report(pages: DataFrame, sources: DataFrame) -> DataFrame:
@@ -304,7 +301,7 @@ def resume_interrupted_fetch(pages: DataFrame, sources: DataFrame, run_id: int |
     the run's end page whose outcome is missing or that never landed.
     """
     run_pages = _run_filter(pages, sources, run_id)
-    judged = judged_pages(page_outcomes(response_summaries(parsed_by_run(run_pages))))
+    judged = judged_responses(run_pages)
     incomplete = run_states(judged).where(F.col("state") == INCOMPLETE)
     wanted = incomplete.select(
         "run_id", "repo",
@@ -316,18 +313,12 @@ def resume_interrupted_fetch(pages: DataFrame, sources: DataFrame, run_id: int |
 
 def page_shift_duplicates(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Users served more than once within one fetch of a source."""
-    configured = _configured_pages(pages, sources).where(F.col("status") == 200)
-    w = Window.partitionBy(*_PAGE_KEY).orderBy(*_latest_first())
-    last = (
-        configured.select("request_id", *_PAGE_KEY, "fetched_at")
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .select("request_id")
-    )
-    parsed = parse_responses(configured.join(last, "request_id", "left_semi")).where(F.col("items").isNotNull())
-    items = _explode_items(parsed).where(F.col("user_id").isNotNull())
+    successful = _configured_pages(pages, sources).where(F.col("status") == 200)
+    served = parse_responses(successful).withColumn("users", F.col("items.user.id"))
+    users = _last_per_page(served, "users").select(*_PAGE_KEY, F.explode("users").alias("user_id"))
     return (
-        items.groupBy("run_id", "repo", "user_id")
+        users.where(F.col("user_id").isNotNull())
+        .groupBy("run_id", "repo", "user_id")
         .agg(
             F.count("*").alias("occurrences"),
             F.count_distinct("page").alias("pages"),

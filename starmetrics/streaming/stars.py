@@ -4,7 +4,7 @@ Star rows arrive as files of the raw star tables, in any order and possibly
 late; configured sources are applied with a stream-static semi-join against
 the small configured-source table.  No watermark is set because a late row
 must never be dropped; the state is bounded by the number of keys (sources,
-source-days, users), not by the number of rows.
+source-days, users), not by the number of rows.  User activity keeps no state.
 
 Results are kept in a changelog (``changelog.py``) and read out as the newest
 row per key, so a restart from the checkpoint neither loses nor double
@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 from starmetrics.functions import dates as D
 from starmetrics.operators.calendar import CALENDAR_START
 from starmetrics.operators.popularity import series_from_daily
-from starmetrics.operators.users import activity_from_timelines
+from starmetrics.operators.users import activity_from_timelines, collapse_copies
 from starmetrics.schemas import STAR_SCHEMA
 from starmetrics.sources.tables import configured_only
-from starmetrics.streaming.changelog import EPOCH, ensure_changelog, latest_rows, run_to_changelog
+from starmetrics.streaming.changelog import ensure_changelog, latest_rows, run_to_changelog
 
 
 def star_event_stream(
@@ -103,22 +103,6 @@ def stream_user_overlap_distribution(stream: DataFrame, sink: str, checkpoint: s
     return latest.groupBy("repos_starred_count").agg(F.count("*").alias("user_count"))
 
 
-# User activity: the streaming state is one counter per distinct timeline row
-# (exact copies collapse into the counter, so no group of copies grows the
-# state).  Each micro-batch logs its updated rows, bucketed by user, and
-# recomputes the touched users' activity from their whole logged timelines
-# with the batch model, so streaming and batch share one definition.
-ACTIVITY = T.StructType(
-    [
-        T.StructField("user_login", T.StringType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("repos_starred_count", T.LongType()),
-        T.StructField("repos_starred", T.StringType()),
-        T.StructField("first_starred_at", T.TimestampType()),
-        T.StructField("last_starred_at", T.TimestampType()),
-        T.StructField("avg_days_between_stars", T.DoubleType()),
-    ]
-)
 TIMELINE_ROWS = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -129,57 +113,25 @@ TIMELINE_ROWS = T.StructType(
         T.StructField("copies", T.LongType()),
     ]
 )
-# Buckets of the timeline log: a batch reads only the buckets of its users.
-# Raise it with the data size so that one bucket stays a modest read.
-TIMELINE_BUCKETS = 16
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+def stream_user_activity(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Per-login activity over everything streamed so far; equal to the batch model.
 
-
-def stream_user_activity(
-    stream: DataFrame, sink: str, checkpoint: str, buckets: int = TIMELINE_BUCKETS
-) -> DataFrame:
-    """Per-login activity maintained per user id; equal to the batch model.
-
-    Rows may arrive in any time order: every update recomputes the touched
-    users' whole timelines, so their gaps end up as in batch.
+    A star that arrives late changes the gaps around it, so activity can't be added up batch by
+    batch.  Each micro-batch therefore logs its distinct timeline rows with their number of copies,
+    and the batch model runs once over the log when the result is read.  The stream itself keeps no
+    state, and a batch replayed after a stop overwrites its own part of the log.
     """
     spark = stream.sparkSession
-    rows_log, activity_log = f"{sink}/timelines", f"{sink}/activity"
-    spark.createDataFrame([], TIMELINE_ROWS).withColumn("bucket", F.lit(0)).write.mode("overwrite") \
-        .partitionBy("bucket").parquet(f"{rows_log}/{EPOCH}=-1")
-    ensure_changelog(spark, activity_log, ACTIVITY)
-    counted = stream.groupBy("user_id", "user_login", "repo", "starred_at", "extracted_at").agg(
-        F.count("*").alias("copies")
+    ensure_changelog(spark, sink, TIMELINE_ROWS)
+    run_to_changelog(
+        stream, sink, checkpoint, output_mode="append",
+        per_batch=lambda batch, _: collapse_copies(batch).select(*TIMELINE_ROWS.names),
     )
-
-    def update_activity(batch: DataFrame, batch_id: int) -> DataFrame:
-        session = batch.sparkSession
-        # The micro-batch is evaluated once, by this write; everything after it
-        # reads the written rows, so the stateful plan is not run again.
-        logged_rows = batch.withColumn("bucket", _bucket(buckets)).repartition("bucket")
-        logged_rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{rows_log}/{EPOCH}={batch_id}")
-        log_schema = T.StructType(
-            [*TIMELINE_ROWS.fields, T.StructField(EPOCH, T.LongType()), T.StructField("bucket", T.IntegerType())]
-        )
-        log = session.read.schema(log_schema).parquet(rows_log)
-        this_batch = log.where(F.col(EPOCH) == batch_id)
-        touched = this_batch.select("user_id").distinct()
-        hit = [r["bucket"] for r in this_batch.select("bucket").distinct().collect()]
-        logged = (
-            log.where((F.col(EPOCH) <= batch_id) & F.col("bucket").isin(hit))
-            .join(touched, "user_id", "left_semi")
-        )
-        # Counts only grow, so the newest count of a row is its largest.
-        timelines = logged.groupBy("user_id", "user_login", "repo", "starred_at", "extracted_at").agg(
-            F.max("copies").alias("copies")
-        )
-        return activity_from_timelines(timelines).select(*ACTIVITY.names)
-
-    run_to_changelog(counted, activity_log, checkpoint, per_batch=update_activity)
-    return latest_rows(spark, activity_log, ACTIVITY, ["user_login", "user_id"])
+    log = spark.read.schema(TIMELINE_ROWS).parquet(sink)
+    keys = [c for c in TIMELINE_ROWS.names if c != "copies"]
+    return activity_from_timelines(log.groupBy(*keys).agg(F.sum("copies").alias("copies")))
 
 
 # DuckDB SQL stating the same result for the final daily counts: rows with a time only.
