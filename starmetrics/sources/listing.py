@@ -1,26 +1,25 @@
 """Fetching the paged star listing as Spark jobs.
 
-A fetch run is two distributed passes over request tables:
-
-1. page 1 of every configured source (its ``Link`` header gives the plan);
-2. pages 2 .. planned_pages of every source whose page 1 returned 200.
-
+A fetch run has two distributed passes: page 1 of every configured source,
+whose ``Link`` header gives the plan, and then the planned pages from 2 on.
 Requests are a DataFrame of (run_id, repo, page, token_var); executors fetch
 them with ``mapInPandas`` and return one landed row per HTTP response, in the
 landed-page schema, including rate-limited responses that were retried.
-Each pass is written before the next one starts, so every page is fetched
-once even though Spark may evaluate a plan more than once.  A stopped run is
-resumed by fetching only the pages ``resume_interrupted_fetch`` lists.
+
+Each pass lands in slices of bounded size, so a stop costs at most the slice
+under way: calling ``fetch_run`` again with the same folder requests only the
+pages that it holds no answer for.
 
 Only the name of a token's environment variable travels in the plan; the
-token itself is read on the executor.  Requests are grouped by token so the
-per-token rate limit is shared by few tasks.
+token itself is read on the executor.  A token's requests run in a few tasks
+only, since they share its rate limit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import itertools
+import math
 import os
 import time
 import urllib.error
@@ -30,10 +29,11 @@ from dataclasses import dataclass
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.links import PAGE_SIZE
+from starmetrics.plans.raw_store import opened
 from starmetrics.schemas import PAGE_SCHEMA
 from starmetrics.sources import pages as P
 
@@ -49,58 +49,40 @@ class Response:
     link_header: str | None
     body: str
     retry_after_s: float = 60.0
+    #: The service's own id of the response, if it has one.
+    response_id: int | None = None
 
 
 class HttpTransport:
     """GET pages of the star listing over HTTP.
 
-    ``path`` is the listing path of one repository and ``accept`` the media
-    type under which the API includes each star's time.
+    ``path`` is the listing path of one repository, with ``{repo}`` for its name, and
+    ``accept`` the media type under which the API includes each star's time.
     """
 
-    def __init__(self, base_url: str, path: str = "/repos/{repo}/stars", accept: str = "application/json",
-                 timeout_s: float = 30.0):
+    def __init__(self, base_url: str, path: str, accept: str, timeout_s: float = 30.0):
         self.base_url = base_url.rstrip("/")
         self.path = path
         self.accept = accept
         self.timeout_s = timeout_s
 
-    def get(self, repo: str, page: int, token: str | None, attempt: int) -> Response:
-        url = f"{self.base_url}{self.path.format(repo=repo)}?per_page={PAGE_SIZE}&page={page}"
+    def get(self, request, token: str | None, attempt: int) -> Response | None:
+        """Answer one row of the request table; None means that no answer came."""
+        url = f"{self.base_url}{self.path.format(repo=request.repo)}?per_page={PAGE_SIZE}&page={request.page}"
         headers = {"Accept": self.accept}
         if token:
             headers["Authorization"] = f"Bearer {token}"
-        request = urllib.request.Request(url, headers=headers)
+        call = urllib.request.Request(url, headers=headers)
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_s) as resp:
+            with urllib.request.urlopen(call, timeout=self.timeout_s) as resp:
                 return Response(resp.status, resp.headers.get("Link"), resp.read().decode("utf-8"))
         except urllib.error.HTTPError as err:
             reset = err.headers.get("X-RateLimit-Reset") if err.headers else None
             wait = max(0.0, float(reset) - time.time()) + 5.0 if reset else 60.0
             return Response(err.code, err.headers.get("Link") if err.headers else None,
                             err.read().decode("utf-8", "replace"), wait)
-
-
-class RecordedTransport:
-    """Serve recorded responses from ``{folder}/{owner}__{name}/{page}.{attempt}.json``.
-
-    Each file holds ``{"status": ..., "link": ..., "body": ...}``; when no
-    file exists for an attempt, the highest recorded attempt is served again,
-    and a page with no file at all answers 404.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def get(self, repo: str, page: int, token: str | None, attempt: int) -> Response:
-        base = os.path.join(self.folder, repo.replace("/", "__"))
-        for a in range(attempt, -1, -1):
-            path = os.path.join(base, f"{page}.{a}.json")
-            if os.path.exists(path):
-                with open(path, encoding="utf-8") as fh:
-                    rec = json.load(fh)
-                return Response(int(rec["status"]), rec.get("link"), rec.get("body", ""), 0.0)
-        return Response(404, None, '{"message": "Not Found"}', 0.0)
+        except (urllib.error.URLError, TimeoutError):
+            return None
 
 
 def request_id(run_id: int, repo: str, page: int, attempt: int) -> int:
@@ -108,24 +90,28 @@ def request_id(run_id: int, repo: str, page: int, attempt: int) -> int:
     return xxhash.xxh64_intdigest(f"{run_id}\x1f{repo}\x1f{page}\x1f{attempt}") >> 1
 
 
-def _fetcher(transport, max_attempts: int, max_wait_s: float, sleep: Callable[[float], None]):
+def _fetcher(transport, max_attempts: int | None, max_wait_s: float, sleep: Callable[[float], None]):
+    def answers(request) -> Iterator[tuple]:
+        token = os.environ.get(request.token_var or DEFAULT_TOKEN_VAR)
+        attempts = itertools.count(request.attempt)
+        for attempt in attempts if max_attempts is None else itertools.islice(attempts, max_attempts):
+            resp = transport.get(request, token, attempt)
+            if resp is None:
+                return
+            number = resp.response_id
+            if number is None:
+                number = request_id(request.run_id, request.repo, request.page, attempt)
+            yield (number, request.run_id, request.repo, request.page, resp.status, resp.link_header, resp.body,
+                   pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
+            if resp.status not in RATE_LIMITED:
+                return
+            sleep(min(resp.retry_after_s, max_wait_s))
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            landed = []
-            for run_id, repo, page, token_var in batch[["run_id", "repo", "page", "token_var"]].itertuples(
-                index=False, name=None
-            ):
-                token = os.environ.get(token_var or DEFAULT_TOKEN_VAR)
-                for attempt in range(max_attempts):
-                    resp = transport.get(repo, int(page), token, attempt)
-                    landed.append(
-                        (request_id(run_id, repo, page, attempt), run_id, repo, int(page), resp.status,
-                         resp.link_header, resp.body, pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
-                    )
-                    if resp.status not in RATE_LIMITED:
-                        break
-                    sleep(min(resp.retry_after_s, max_wait_s))
-            yield pd.DataFrame(landed, columns=PAGE_SCHEMA.names)
+            landed = [row for request in batch.itertuples(index=False) for row in answers(request)]
+            if landed:
+                yield pd.DataFrame(landed, columns=PAGE_SCHEMA.names)
 
     return fetch
 
@@ -133,45 +119,73 @@ def _fetcher(transport, max_attempts: int, max_wait_s: float, sleep: Callable[[f
 def fetch_pages(
     requests: DataFrame,
     transport,
-    max_attempts: int = 3,
+    max_attempts: int | None = 3,
     max_wait_s: float = 3600.0,
     sleep: Callable[[float], None] = time.sleep,
-    fetch_tasks: int = 8,
+    fetch_tasks: int = 16,
+    per_token: int = 4,
 ) -> DataFrame:
-    """Landed responses for requests (run_id, repo, page, token_var).
+    """Landed responses for requests (run_id, repo, page, token_var, attempt).
 
-    Requests are hashed by token into ``fetch_tasks`` tasks, so each token's
-    requests run in one task and share its rate limit.
+    ``attempt`` is the number of responses that the page has already.  A rate-limited page is
+    requested up to ``max_attempts`` times in all here; None waits until it is answered.  At most
+    ``per_token`` tasks use one token at the same time.
     """
-    spread = requests.repartition(max(1, fetch_tasks), "token_var")
-    return spread.select("run_id", "repo", "page", "token_var").mapInPandas(
+    lane = F.pmod(F.xxhash64("repo", "page"), F.lit(per_token))
+    return requests.repartition(fetch_tasks, "token_var", lane).mapInPandas(
         _fetcher(transport, max_attempts, max_wait_s, sleep), PAGE_SCHEMA
     )
 
 
-def _land(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(PAGE_SCHEMA).parquet(path)
+def _fetch_missing(pages: DataFrame, landed_path: str, slice_size: int, transport, **fetch_opts) -> None:
+    """Land the answers of those ``pages`` that have none yet, one slice after the other."""
+    spark = pages.sparkSession
+    landed = opened(spark, landed_path, PAGE_SCHEMA).groupBy("run_id", "repo", "page").agg(
+        F.count("*").cast("int").alias("attempt"), F.bool_or(~F.col("status").isin(*RATE_LIMITED)).alias("answered"))
+    todo = pages.join(landed, ["run_id", "repo", "page"], "left").where(~F.coalesce("answered", F.lit(False)))
+    todo = todo.drop("answered").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
+    slices = math.ceil(todo.count() / slice_size)
+    for number in range(slices):
+        chosen = todo.where(F.pmod(F.xxhash64("repo", "page", F.lit("slice")), F.lit(slices)) == number)
+        fetch_pages(chosen, transport, **fetch_opts).write.mode("append").parquet(landed_path)
 
 
-def fetch_run(spark: SparkSession, sources: DataFrame, run_id: int, transport, out_path: str, **fetch_opts) -> DataFrame:
-    """Fetch one run of every configured source and land it under ``out_path``."""
-    first = sources.select(
-        F.lit(run_id).cast("bigint").alias("run_id"), "repo", F.lit(1).alias("page"), "token_var"
-    )
-    landed_first = _land(fetch_pages(first, transport, **fetch_opts), f"{out_path}/pass=1")
-    plan = P.page_fetch_plan(landed_first, sources).where(F.col("planned_pages") >= 2)
-    rest = plan.join(sources.select("repo", "token_var"), "repo").select(
-        "run_id", "repo", F.explode(F.sequence(F.lit(2), F.col("planned_pages"))).alias("page"), "token_var"
-    )
-    landed_rest = _land(fetch_pages(rest, transport, **fetch_opts), f"{out_path}/pass=2")
-    return landed_first.unionByName(landed_rest)
+def fetch_run(
+    spark: SparkSession, sources: DataFrame, run_id: int, transport, landed_path: str,
+    details: DataFrame | None = None, slice_size: int = 20_000, **fetch_opts,
+) -> DataFrame:
+    """Fetch one run of every configured source, land it in ``landed_path`` and return all that lies there.
 
+    The folder may hold the landed part of a stopped run, which then goes on.  ``details`` adds
+    columns by (repo, page) that the transport reads from its request rows.
+    """
+    tokens = sources.where(F.col("repo").isNotNull()).groupBy("repo").agg(F.min("token_var").alias("token_var"))
+    run = tokens.select(F.lit(run_id).cast("bigint").alias("run_id"), "repo", "token_var")
 
-def resume_run(
-    spark: SparkSession, landed: DataFrame, sources: DataFrame, run_id: int, transport, out_path: str, **fetch_opts
-) -> DataFrame:
-    """Fetch only the pages a stopped run still needs; return all landed rows."""
-    todo = P.resume_interrupted_fetch(landed, sources, run_id).join(sources.select("repo", "token_var"), "repo")
-    fresh = _land(fetch_pages(todo, transport, **fetch_opts), out_path)
-    return landed.unionByName(fresh)
+    def land(pages: DataFrame) -> DataFrame:
+        if details is not None:
+            pages = pages.join(details, ["repo", "page"], "left")
+        _fetch_missing(pages, landed_path, slice_size, transport, **fetch_opts)
+        return opened(spark, landed_path, PAGE_SCHEMA)
+
+    first = land(run.withColumn("page", F.lit(1)))
+    plan = P.page_fetch_plan(first, sources).where((F.col("run_id") == run_id) & (F.col("planned_pages") >= 2))
+    return land(run.join(plan.select("repo", "planned_pages"), "repo").select(
+        "run_id", "repo", "token_var", F.explode(F.sequence(F.lit(2), F.col("planned_pages"))).alias("page")))
+
+
+def accepted_pages(landed: DataFrame) -> DataFrame:
+    """(repo, page, request_id, attempts, item_count) of one run's pages, up to each source's end.
+
+    A page is accepted when its answer is a non-empty array under status 200; the first page that
+    isn't ends its source.
+    """
+    limited = F.col("status").isin(*RATE_LIMITED)
+    answer = F.struct("request_id", "status", F.json_array_length("body").alias("item_count"))
+    pages = landed.groupBy("repo", "page").agg(
+        F.count("*").cast("int").alias("attempts"),
+        F.max_by(answer, F.struct(~limited, "fetched_at", "request_id")).alias("answer"),
+    ).where("answer.status = 200 AND answer.item_count > 0")
+    place = F.row_number().over(Window.partitionBy("repo").orderBy("page"))
+    return pages.withColumn("place", place).where("place = page").select(
+        "repo", "page", "answer.request_id", "attempts", "answer.item_count")

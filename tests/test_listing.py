@@ -1,77 +1,84 @@
-"""Fetching runs from recorded responses: plans, retries, resume.
+"""Fetching runs: plans, retries and going on after a stop.
 
-All responses, logins and ids here are made up for the tests and served from
-files; no network or server is involved.
+All responses, logins and ids here are made up for the tests; no network or server is involved.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import tempfile
 
+import pytest
 from conftest import source_rows
 
 from starmetrics.sources import listing
 from starmetrics.sources import pages as P
 
 RUN = 20240102
+ANSWERS = "repo string, page int, recorded array<struct<status int, link string, body string>>"
 
 
-def _user(login, uid):
-    return {"starred_at": "2024-01-01T00:00:00Z",
-            "user": {"login": login, "id": uid, "avatar_url": None, "html_url": f"https://profiles.test/{login}"}}
-
-
-def _record(folder, repo, page, attempt, status, body, link=None):
-    d = os.path.join(folder, repo.replace("/", "__"))
-    os.makedirs(d, exist_ok=True)
-    with open(os.path.join(d, f"{page}.{attempt}.json"), "w", encoding="utf-8") as fh:
-        json.dump({"status": status, "link": link, "body": body}, fh)
+def _body(*users):
+    return json.dumps([{"starred_at": "2024-01-01T00:00:00Z", "user": {
+        "login": login, "id": uid, "avatar_url": None, "html_url": f"https://profiles.test/{login}"}} for login, uid in users])
 
 
 def _link(repo, last):
     return f'<https://api.test/repos/{repo}/stars?per_page=100&page={last}>; rel="last"'
 
 
-def _recordings():
-    folder = tempfile.mkdtemp(prefix="recorded-", dir=os.environ.get("TMPDIR", "/tmp"))
-    _record(folder, "o/a", 1, 0, 200, json.dumps([_user("a1", 1), _user("a2", 2)]), _link("o/a", 3))
-    _record(folder, "o/a", 2, 0, 200, json.dumps([_user("a3", 3)]), _link("o/a", 3))
-    _record(folder, "o/a", 3, 0, 200, json.dumps([_user("a4", 4)]), _link("o/a", 3))
-    _record(folder, "o/b", 1, 0, 429, '{"message": "rate limited"}')
-    _record(folder, "o/b", 1, 1, 200, json.dumps([_user("b1", 11)]))
-    # o/c answers 404 on page 1: no recording.
-    return folder
-
-
-def test_fetch_run_lands_every_response(spark):
-    folder = _recordings()
+def _service(broken_page=None):
+    """A made-up service that answers from the request rows and fails a task that asks for ``broken_page``."""
+    class Service:
+        def get(self, request, token, attempt):
+            if request.page == broken_page:
+                raise RuntimeError("stopped")
+            if request.recorded is None:
+                return listing.Response(404, None, '{"message": "Not Found"}', 0.0)
+            answer = request.recorded[min(attempt, len(request.recorded) - 1)]
+            return listing.Response(answer["status"], answer["link"], answer["body"], 0.0)
+
+    return Service()
+
+
+def _fetch(spark, repos, answers, folder, broken_page=None, **options):
+    return listing.fetch_run(spark, source_rows(spark, repos), RUN, _service(broken_page), str(folder),
+                             details=spark.createDataFrame(answers, ANSWERS), **options)
+
+
+def test_fetch_run_lands_every_response(spark, tmp_path):
+    answers = [
+        ("o/a", 1, [(200, _link("o/a", 3), _body(("a1", 1), ("a2", 2)))]),
+        ("o/a", 2, [(200, _link("o/a", 3), _body(("a3", 3)))]),
+        ("o/a", 3, [(200, _link("o/a", 3), _body(("a4", 4)))]),
+        ("o/b", 1, [(429, None, '{"message": "rate limited"}'), (200, None, _body(("b1", 11)))]),
+    ]
+    landed = _fetch(spark, ["o/a", "o/b", "o/c"], answers, tmp_path / "landed")
+    rows = landed.collect()
+    assert sorted((r["repo"], r["page"], r["status"]) for r in rows) == [
+        ("o/a", 1, 200), ("o/a", 2, 200), ("o/a", 3, 200), ("o/b", 1, 200), ("o/b", 1, 429), ("o/c", 1, 404)]
+    assert len({r["request_id"] for r in rows}) == 6
     sources = source_rows(spark, ["o/a", "o/b", "o/c"])
-    waits = []
-    landed = listing.fetch_run(
-        spark, sources, RUN, listing.RecordedTransport(folder), f"{folder}/landed", sleep=waits.append
-    )
-    rows = sorted((r["repo"], r["page"], r["status"]) for r in landed.collect())
-    assert rows == [("o/a", 1, 200), ("o/a", 2, 200), ("o/a", 3, 200), ("o/b", 1, 200), ("o/b", 1, 429),
-                    ("o/c", 1, 404)]
-    assert len({r["request_id"] for r in landed.collect()}) == 6
     states = {r["repo"]: r["state"] for r in P.fetch_run_status(landed, sources).collect()}
     assert states == {"o/a": "complete", "o/b": "complete", "o/c": "failed"}
     users = sorted(r["user_login"] for r in P.flatten_star_pages(landed, sources).collect())
     assert users == ["a1", "a2", "a3", "a4", "b1"]
-
-
-def test_resume_fetches_only_missing_pages(spark):
-    folder = _recordings()
-    sources = source_rows(spark, ["o/a"])
-    full = listing.fetch_run(spark, sources, RUN, listing.RecordedTransport(folder), f"{folder}/full")
-    stopped = full.where("page <> 2")
-    assert {r["state"] for r in P.fetch_run_status(stopped, sources).collect()} == {"incomplete"}
-    resumed = listing.resume_run(
-        spark, stopped, sources, RUN, listing.RecordedTransport(folder), f"{folder}/resume"
-    )
-    assert sorted(r["page"] for r in resumed.collect()) == [1, 2, 3]
-    assert {r["state"] for r in P.fetch_run_status(resumed, sources).collect()} == {"complete"}
-    flat = sorted(map(tuple, P.flatten_star_pages(resumed, sources).drop("extracted_at").collect()))
-    assert flat == sorted(map(tuple, P.flatten_star_pages(full, sources).drop("extracted_at").collect()))
+    accepted = {(r["repo"], r["page"]): (r["attempts"], r["item_count"]) for r in listing.accepted_pages(landed).collect()}
+    assert accepted == {("o/a", 1): (1, 2), ("o/a", 2): (1, 1), ("o/a", 3): (1, 1), ("o/b", 1): (2, 1)}
+
+
+def test_a_stopped_fetch_goes_on_where_it_stopped(spark, tmp_path):
+    answers = [("o/a", page, [(200, _link("o/a", 9), _body((f"a{page}", page)))]) for page in range(1, 10)]
+    with pytest.raises(Exception, match="stopped"):
+        _fetch(spark, ["o/a"], answers, tmp_path / "landed", broken_page=7, slice_size=1)
+    before = {r["page"]: r["fetched_at"] for r in spark.read.parquet(str(tmp_path / "landed")).collect()}
+    assert 1 < len(before) < 9
+    after = {r["page"]: r["fetched_at"] for r in _fetch(spark, ["o/a"], answers, tmp_path / "landed", slice_size=3).collect()}
+    assert sorted(after) == list(range(1, 10))
+    assert before.items() <= after.items()
+
+
+def test_an_unaccepted_page_ends_its_source(spark, tmp_path):
+    link = _link("o/a", 4)
+    answers = [("o/a", 1, [(200, link, _body(("a1", 1)))]), ("o/a", 2, [(500, None, "{}")]), ("o/a", 3, [(200, link, _body(("a3", 3)))])]
+    landed = _fetch(spark, ["o/a"], answers, tmp_path / "landed")
+    assert [r["page"] for r in listing.accepted_pages(landed).collect()] == [1]
