@@ -260,10 +260,11 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """Every declared check over the models built from the tables, one row per check.
 
-    Each model is built and stored once, and its checks read the stored copy.
+    All checks of a model are made in one pass, so each model is built once.
     """
-    built = marts.build_marts(spark, _events(spark, data_dir), scratch_path(spark, "checked-models"), as_of)
-    return quality.quality_report(marts.declared_checks(built))
+    events = _events(spark, data_dir)
+    fact = staging.union_sources([staging.stage_events(events)])
+    return quality.quality_report(marts.declared_checks(marts.model_frames(spark, events, fact, as_of)))
 
 
 # Landed listing pages.

@@ -1,7 +1,7 @@
 """Declared data-quality checks and the report that decides what a refresh publishes.
 
-Not-null checks of one model run as a single aggregation (one count per
-column); a uniqueness check groups on its column.  The report is a small
+All checks of one model run in a single pass (one count per column, grouped by
+the unique column if there is one).  The report is a small
 table with one row per check, the only thing a refresh collects.
 """
 
@@ -47,22 +47,23 @@ class ModelChecks:
 
     df: DataFrame
     not_null: list[str] = field(default_factory=list)
-    unique: list[str] = field(default_factory=list)
+    unique: str | None = None
 
 
-def _not_null_rows(model: str, checks: ModelChecks) -> DataFrame:
-    rows = check_not_null(checks.df, checks.not_null)
-    return rows.select(
-        F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("check"),
-        F.col("null_count").alias("failures"),
-    )
-
-
-def _unique_row(model: str, df: DataFrame, column: str) -> DataFrame:
-    failures = duplicate_values(df, column).agg(F.count("*").alias("failures"))
-    return failures.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit("unique").alias("check"), "failures"
-    )
+def _check_rows(model: str, checks: ModelChecks) -> DataFrame:
+    """All checks of one model in one pass: rows are counted by the unique column, then over its values."""
+    counts = [F.count_if(F.col(c).isNull()).alias(f"not_null {c}") for c in checks.not_null]
+    if checks.unique is None:
+        found = checks.df.agg(*counts)
+    else:
+        per_value = checks.df.groupBy(F.col(checks.unique).alias("value")).agg(F.count("*").alias("rows"), *counts)
+        repeated = F.count_if(F.col("value").isNotNull() & (F.col("rows") > 1))
+        found = per_value.agg(
+            *(F.coalesce(F.sum(f"not_null {c}"), F.lit(0)).cast("bigint").alias(f"not_null {c}") for c in checks.not_null),
+            repeated.alias(f"unique {checks.unique}"))
+    name = F.split("name", " ")
+    return found.unpivot([], found.columns, "name", "failures").select(
+        F.lit(model).alias("model"), name[1].alias("column_name"), name[0].alias("check"), "failures")
 
 
 def quality_report(models: Mapping[str, ModelChecks]) -> DataFrame:
@@ -71,12 +72,7 @@ def quality_report(models: Mapping[str, ModelChecks]) -> DataFrame:
     not_null failures are NULL rows; unique failures are distinct non-NULL
     values that occur more than once.
     """
-    parts: list[DataFrame] = []
-    for name, checks in models.items():
-        if checks.not_null:
-            parts.append(_not_null_rows(name, checks))
-        parts.extend(_unique_row(name, checks.df, c) for c in checks.unique)
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_check_rows(name, checks) for name, checks in models.items()])
 
 
 def assert_passed(report: DataFrame) -> list[tuple[str, str, str, int]]:

@@ -82,9 +82,9 @@ def declared_checks(built: dict[str, DataFrame]) -> dict[str, quality.ModelCheck
         "date_series": M(
             built["date_series"],
             ["date_day", "date_month", "date_quarter", "date_half", "is_weekend", "is_weekday"],
-            ["date_day"],
+            "date_day",
         ),
-        "stars_per_repo": M(built["stars_per_repo"], ["repo", "total_stars"], ["repo"]),
+        "stars_per_repo": M(built["stars_per_repo"], ["repo", "total_stars"], "repo"),
         "stars_over_time": M(
             built["stars_over_time"],
             ["repo", "starred_date", "stars_on_day", "cumulative_stars", "is_weekend", "is_weekday"],
@@ -92,10 +92,10 @@ def declared_checks(built: dict[str, DataFrame]) -> dict[str, quality.ModelCheck
         "user_activity": M(
             built["user_activity"],
             ["user_login", "user_id", "repos_starred_count", "repos_starred", "first_starred_at", "last_starred_at"],
-            ["user_id"],
+            "user_id",
         ),
         "user_overlap_distribution": M(
-            built["user_overlap_distribution"], ["repos_starred_count", "user_count"], ["repos_starred_count"]
+            built["user_overlap_distribution"], ["repos_starred_count", "user_count"], "repos_starred_count"
         ),
     }
 
