@@ -53,3 +53,14 @@ def test_user_activity_collapses_copies_map_side_then_shuffles_by_user(spark, sm
     assert "partial_count" in plan
     # ... and the timeline window's partitioning on user_id alone also serves the grouping.
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, \d+\)", plan)) == 1
+
+
+def test_landed_bodies_are_read_and_shuffled_once(spark, small):
+    plan = _plan(jobs.flatten_star_pages(spark, small, run_id=20270102))
+    assert len(re.findall(r"FileScan parquet \[[^]]*body#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+def test_the_daily_series_reads_the_events_once(spark, small):
+    plan = _plan(jobs.stars_over_time(spark, small))
+    assert len(re.findall(r"ReadSchema: \S*starred_at:timestamp", plan)) == 1
