@@ -78,6 +78,21 @@ def test_licenses_are_told_apart_by_exact_wording(spark):
     assert got == {(0, 1, "CC-BY-4.0"), (1, 0, "CC-BY-NC-4.0")}
 
 
+def found_licenses(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted((r["doc_id"], r["line"], r["license"]) for r in licenses.find_licenses(docs, **options).collect())
+
+
+def test_licenses_are_found_within_long_lines(spark):
+    notices = {"Apache-2.0": "Licensed under the Apache License, Version 2.0.", "MIT": "Released under the MIT License.",
+               "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0."}
+    texts = [f"{prose(k, 2500)} {notice} {prose(k + 9, 2500)}" for k, notice in enumerate(notices.values())]
+    assert found_licenses(spark, texts) == [(k, 0, name) for k, name in enumerate(notices)]
+    both = "Licensed under either of the MIT License or the Apache License, Version 2.0, at your option."
+    assert found_licenses(spark, [both, " ".join([*notices.values()] * 2)]) == sorted(
+        [(0, 0, "Apache-2.0"), (0, 0, "MIT")] + [(1, 0, name) for name in notices] * 2)
+
+
 def test_packages_give_back_every_page(spark):
     pages = [(1, "http://a/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b/ c", None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 500)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
