@@ -7,7 +7,7 @@ import random
 import zipfile
 import zlib
 
-from starmetrics.llm import decontamination, licenses, mixing, toxicity, zip_archives
+from starmetrics.llm import decontamination, license_texts, licenses, mixing, toxicity, zip_archives
 from starmetrics.session import scratch_path
 
 WORDS = [f"word{k}" for k in range(400)]
@@ -93,6 +93,19 @@ def test_licenses_are_found_within_long_lines(spark):
         [(0, 0, "Apache-2.0"), (0, 0, "MIT")] + [(1, 0, name) for name in notices] * 2)
 
 
+def test_licenses_are_found_across_lines_and_in_other_words(spark):
+    header = ["# This program is free software: you can redistribute it and/or modify", "# it under the terms of the GNU {} as published by",
+              "# the Free Software Foundation, either version 3 of the License, or", "# (at your option) any later version."]
+    mit, bsd = license_texts.TEMPLATES["MIT"][1], license_texts.TEMPLATES["BSD-3-Clause"][1]
+    texts = ["x\n" + "\n".join(header).format("General Public License"), "\n".join(header).format("Lesser General Public License"),
+             "MIT License\n\nCopyright (c) A. Nyone\n" + mit, bsd.replace("COPYRIGHT HOLDER ", "REGENTS "), "Licensed under the\nMIT License",
+             "/* SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR MIT */", "Licensed under the Educational Community License, Version 2.0"]
+    assert found_licenses(spark, texts) == [(0, 1, "GPL-3.0"), (1, 0, "LGPL-3.0"), (2, 4, "MIT"), (3, 1, "BSD-3-Clause"), (4, 0, "MIT"),
+                                            (5, 0, "GPL-2.0-only"), (5, 0, "MIT")]
+    own = {"House": "All rights reserved.\nAsk the house before copying."}
+    assert found_licenses(spark, ["a\nAll rights reserved.\nAsk the house\nbefore copying."], templates=own) == [(0, 1, "House")]
+
+
 def test_packages_give_back_every_page(spark):
     pages = [(1, "http://a/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b/ c", None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 500)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
