@@ -1,9 +1,10 @@
 """Finding benchmark items that leaked into training documents, edited or paraphrased copies included.
 
 Short word n-grams of the items serve as seeds.  A seed that also stands in a document joins the
-passage around it to the item.  Rare seeds suffice alone; frequent ones, which also meet by chance,
-count only when several agree.  Each joined passage is aligned with its item word by word
-(Smith-Waterman), and the score of the best alignment tells how much of the item the passage holds.
+passage around it to the item.  Each joined passage is aligned with its item word by word
+(Smith-Waterman), and the score of the best alignment alone tells whether it is a copy.  Passages
+that hold too few of the item's words to reach the score, most of those met by chance, need no
+alignment.
 
 The items are sent to all tasks in slices of bounded size; more items mean more slices, each with
 a pass over the documents.
@@ -23,10 +24,6 @@ from pyspark.sql import functions as F
 from starmetrics.llm.common import stored
 
 SEED_WORDS = 3
-#: Share of the documents up to which a seed is rare.
-RARE = 1e-3
-#: Frequent seeds that must agree where no rare one is found.
-AGREEING = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of a perfect score from which a passage counts as a copy of the item.
 MIN_SCORE = 0.5
@@ -34,8 +31,10 @@ MIN_SCORE = 0.5
 SLICE_CHARS = 20_000_000
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 500_000
+#: Aligned passages whose result a task remembers, since some are copied into many documents.
+REMEMBERED_PASSAGES = 20_000
 
-HITS = "doc_id string, text_hash long, item int, start long, passage array<string>, seeds array<long>"
+HITS = "doc_id string, text_hash long, item int, start long, passage array<string>"
 MARKS = ".,;:!?\"'()[]{}<>*#|%$&-_"
 
 
@@ -68,14 +67,19 @@ def seeds(hashes: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def may_reach(passage: list[str], item: list[str], min_score: float) -> bool:
+    """Whether the passage holds enough of the item's words for an alignment of ``min_score``."""
+    there = set(passage)
+    return sum(w in there for w in item) >= min_score * len(item)
+
+
 def align(passage: list[str], item: list[str], min_score: float = 0.0) -> tuple[float, int, int] | None:
     """Best local alignment: its share of a perfect score, and the passage words it spans (start, end).
 
     None if the share is below ``min_score``, as it must be when the passage lacks too many of the
     item's words; then nothing is aligned.
     """
-    there = set(passage)
-    if sum(w in there for w in item) < min_score * len(item):
+    if not may_reach(passage, item, min_score):
         return None
     numbers: dict[str, int] = {}
     p, q = (np.array([numbers.setdefault(w, len(numbers)) for w in words]) for words in (passage, item))
@@ -117,8 +121,8 @@ class Items:
         self.marked = np.zeros(1 << 22, dtype=bool)
         self.marked[self.seed & np.uint64(len(self.marked) - 1)] = True
 
-    def passages(self, text: str, known: WordHashes) -> Iterator[tuple[int, int, list[str], list[int]]]:
-        """(item, start, passage, seeds) for each stretch of a document that shares seeds with an item."""
+    def passages(self, text: str, known: WordHashes) -> Iterator[tuple[int, int, list[str]]]:
+        """(item, start, passage) for each stretch of a document that shares seeds with an item."""
         words = text.lower().split()
         hashes = known.of(words)
         plain = np.flatnonzero(hashes)
@@ -129,9 +133,9 @@ class Items:
         rows = np.repeat(low, high - low) + np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
         if not len(at):
             return
-        item, origin, seed = self.item[rows], at - self.place[rows], self.seed[rows]
+        item, origin = self.item[rows], at - self.place[rows]
         order = np.lexsort((origin, item))
-        item, origin, seed = item[order], origin[order], seed[order]
+        item, origin = item[order], origin[order]
         lengths = np.array([len(self.words[k]) for k in item])
         new = np.concatenate(([True], (item[1:] != item[:-1]) | (np.diff(origin) > lengths[1:] // 2)))
         for group in np.split(np.arange(len(item)), np.flatnonzero(new)[1:]):
@@ -139,7 +143,7 @@ class Items:
             start = max(int(origin[group[0]]) - slack, 0)
             upto = int(origin[group[-1]]) + lengths[group[0]] + slack
             passage = [words[w].strip(MARKS) for w in plain[start:upto].tolist()]
-            yield k, start, passage, np.unique(seed[group]).view(np.int64).tolist()
+            yield k, start, passage
 
 
 def find_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -169,26 +173,28 @@ def _copies_in_slice(docs: DataFrame, benchmark: DataFrame, id_col: str, text: s
     items = spark.sparkContext.broadcast(Items([r["item_id"] for r in rows], [r["text"] for r in rows]))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, columns = WordHashes(), ["doc_id", "text_hash", "item", "start", "passage", "seeds"]
+        hashes, columns = WordHashes(), ["doc_id", "text_hash", "item", "start", "passage"]
         for batch in batches:
             hits = []
             for doc, digest, body in batch.itertuples(index=False, name=None):
-                hits += [(doc, digest, *hit) for hit in items.value.passages(body, hashes)]
+                hits += [(doc, digest, item, start, passage) for item, start, passage in items.value.passages(body, hashes)
+                         if may_reach(passage, items.value.words[item], min_score)]
             yield pd.DataFrame(hits, columns=columns)
 
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"))
-    hits = stored(texts.where(F.col("body").isNotNull()).mapInPandas(look_up, HITS), "seed-hits")
-    most = RARE * docs.count()
-    frequent = hits.select("text_hash", F.explode("seeds").alias("seed")).groupBy("seed").count().where(F.col("count") > most)
-    common = spark.sparkContext.broadcast({r["seed"] for r in frequent.collect()})  # no more than the slice has seeds
+    hits = texts.where(F.col("body").isNotNull()).mapInPandas(look_up, HITS)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        aligned: dict[tuple[int, str], tuple[float, int, int] | None] = {}
         for batch in batches:
             copies = []
-            for doc, digest, item, start, passage, shared in batch.itertuples(index=False, name=None):
-                if len(shared) < AGREEING and all(s in common.value for s in shared):
-                    continue
-                if found := align(passage.tolist(), items.value.words[item], min_score):
+            for doc, digest, item, start, passage in batch.itertuples(index=False, name=None):
+                key = item, " ".join(passage)
+                if key not in aligned:
+                    if len(aligned) >= REMEMBERED_PASSAGES:
+                        aligned.clear()
+                    aligned[key] = align(passage.tolist(), items.value.words[item], min_score)
+                if found := aligned[key]:
                     score, low, high = found
                     copies.append((doc, digest, items.value.ids[item], score, start + low, start + high))
             yield pd.DataFrame(copies, columns=["doc_id", "text_hash", "item_id", "score", "start_word", "end_word"])

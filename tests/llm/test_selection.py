@@ -78,6 +78,17 @@ def test_licenses_are_told_apart_by_exact_wording(spark):
     assert got == {(0, 1, "CC-BY-4.0"), (1, 0, "CC-BY-NC-4.0")}
 
 
+def test_copies_are_found_however_often_they_were_copied(spark):
+    long = [f"item{k}" for k in range(15)]
+    edited = [w if k not in (3, 6, 9, 12) else "changed" for k, w in enumerate(long)]
+    benchmark = spark.createDataFrame([(1, "four words stand here"), (2, " ".join(long))], "item_id long, text string")
+    texts = [f"{prose(k, 30)} {('Four words stand here.', ' '.join(edited), '')[k % 3]} {prose(k + 500, 30)}" for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for few in (docs, docs.where("doc_id < 3")):
+        got = {(r["doc_id"], r["item_id"], r["score"]) for r in decontamination.find_copies(few, benchmark).collect()}
+        assert got == {(k, k % 3 + 1, (1.0, 0.6)[k % 3]) for k in range(few.count()) if k % 3 < 2}
+
+
 def found_licenses(spark, texts, **options):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return sorted((r["doc_id"], r["line"], r["license"]) for r in licenses.find_licenses(docs, **options).collect())
