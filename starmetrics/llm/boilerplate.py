@@ -18,17 +18,24 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 #: Estimates within this share of the threshold are replaced by exact counts; six standard errors.
 MARGIN = 0.2
+#: All white space, the carriage return that ends lines in some documents included.
+BLANKS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
+def _bare(line: Column) -> Column:
+    """A line without surrounding white space."""
+    return F.trim(line, F.lit(BLANKS))
 
 
 def _line_hashes(text: Column) -> Column:
     """One hash per line of a text; blank lines get null and never count as boilerplate."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    return F.transform(F.split(text, "\n"), lambda line: F.when(_bare(line) != "", F.xxhash64(_bare(line))))
 
 
 def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "text", site: str = "source") -> DataFrame:
     """(line_hash, sites) of the lines found on at least ``min_sites`` distinct sites.
 
-    Lines are compared without surrounding blanks.  Rows whose site is null count for no site.
+    Lines are compared without surrounding white space.  Rows whose site is null count for no site.
     ``sites`` is exact near the threshold and an estimate above it.
     """
     uses = docs.where(F.col(site).isNotNull()).select(
@@ -63,7 +70,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str =
     joined = row.join(per_text, "text_hash", "left")
     lines = F.split(F.col("row").getField(text), "\n")
     shared = F.coalesce(F.col("shared"), F.array().cast("array<long>"))
-    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(shared, F.xxhash64(F.trim(line))))
+    kept = F.filter(lines, lambda line: (_bare(line) == "") | ~F.array_contains(shared, F.xxhash64(_bare(line))))
     clean = F.when(F.col("shared").isNull(), F.col("row").getField(text)).otherwise(F.array_join(kept, "\n"))
     removed = F.when(F.col("shared").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
     columns = [clean.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]

@@ -113,6 +113,14 @@ def test_shared_lines_are_counted_by_distinct_site(spark):
     assert got[20] == ("repeated\nrepeated", 1)
 
 
+def test_shared_lines_are_compared_without_any_white_space_around_them(spark):
+    ends = ["\n", "\r\n", "\t\n", "\u00a0\n"]
+    rows = [(k, f"Home{ends[k % 4]}\r\nown {k}", f"site{k}") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in boilerplate.remove_shared_lines(docs, 10).collect()}
+    assert got == {k: (f"\r\nown {k}", 1) for k in range(12)}
+
+
 @pytest.mark.parametrize("group", [256, 1])
 def test_repeats_equal_brute_force(docs, monkeypatch, group):
     monkeypatch.setattr(repeats, "GROUP", group)
