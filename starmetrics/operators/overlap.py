@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# MinHash signature length, and the minima that a candidate pair has in common.
+# MinHash signature length.
 SIGNATURE_SIZE = 128
-MIN_SHARED_MINIMA = 2
 # Theta sketch size (log2 of nominal entries): relative error about 1/sqrt(4096) ~ 1.6%.
 THETA_LG_ENTRIES = 12
 # Sources per block when splitting one user's source list for pair counting.
@@ -112,9 +111,8 @@ def approx_repo_pair_overlap(events: DataFrame, report_at: float = REPORT_JACCAR
     # the user's part in the blocked pair counter, so a crowded bucket is split
     # into bounded groups too.
     buckets = bands.select(F.xxhash64("band", "min_hash").alias("user_id"), "repo").distinct()
-    # A pair with Jaccard 0.1 shares 13 of the 128 minima on average, and fewer than two of them
-    # about 2 times in 100,000; unrelated sources rarely share more than one.
-    candidates = shared_user_counts(buckets).where(F.col("shared_users") >= MIN_SHARED_MINIMA).select("repo_a", "repo_b")
+    # One common minimum is enough: a pair with Jaccard 0.1 has none about once in 700,000 cases.
+    candidates = shared_user_counts(buckets).select("repo_a", "repo_b")
     sk_a = sketches.select(F.col("repo").alias("repo_a"), F.col("sketch").alias("sk_a"))
     sk_b = sketches.select(F.col("repo").alias("repo_b"), F.col("sketch").alias("sk_b"))
     scored = candidates.join(sk_a, "repo_a").join(sk_b, "repo_b").select(

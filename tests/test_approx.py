@@ -104,3 +104,15 @@ def test_pair_counts_are_exact_when_users_span_many_blocks(spark):
     got = {(r["repo_a"], r["repo_b"]): r["shared_users"] for r in overlap.shared_user_counts(df, block=8).collect()}
     assert len(got) == 60 * 59 // 2
     assert got[("s00", "s01")] == 2 and got[("s05", "s59")] == 2 and got[("s10", "s20")] == 1
+
+
+def test_pairs_with_one_common_minimum_are_scored(spark):
+    # Neighbours share 4 of 196 users, so many of them have exactly one minimum in common.
+    rows = [(96 * k + u, f"s{k:02}") for k in range(40) for u in range(100)]
+    df = spark.createDataFrame(rows, "user_id bigint, repo string")
+    signatures = {r["repo"]: r["signature"] for r in overlap.source_sketches(df).collect()}
+    common = {(a, b): sum(x == y for x, y in zip(signatures[a], signatures[b], strict=True))
+              for a, b in itertools.combinations(sorted(signatures), 2)}
+    assert 1 in common.values()
+    got = {(r["repo_a"], r["repo_b"]) for r in overlap.approx_repo_pair_overlap(df, report_at=0.0).collect()}
+    assert got == {pair for pair, n in common.items() if n}
