@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.llm import (boilerplate, decontamination, embedding_forest, licenses, mixing, repeats, sharding,
-                             simhash, toxicity, zip_archives)
+from starmetrics.llm import (boilerplate, decontamination, embedding_forest, licenses, merkle, mixing, quality_rules,
+                             repeats, sharding, simhash, toxicity, whitening, zip_archives)
 from starmetrics.session import scratch_path
 
 SHARDS = 40
+#: Embeddings are whitened in steps of 1/64, shifted to positive numbers.
+STEPS, SHIFT = 64, 1_000_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +86,33 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_archives.read_packages(spark, written).select(
         _page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         _page_number("refers_to").alias("refers_to"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document's text, and whether it passes the quality rules of its language."""
+    judged = quality_rules.judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in the dataset's manifest, tried on a copy of the documents.
+
+    In that copy the capital letters of about a fifth of the texts are lower-cased, so that the audit has something to find.
+    """
+    docs = _table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = ("doc_id", "source", "lang", "n_chars")
+    proven = merkle.prove(docs, merkle.digest(*fields, "text"), F.when(changed, merkle.digest(*fields, lowered)))
+    audited = proven.withColumn("folded_root", merkle.folded(F.coalesce("claimed", "leaf"), F.col("path")))
+    return audited.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's leading whitened components, one row per component."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", whitening.fixed_point(F.col("embedding"), STEPS, SHIFT).alias("x"))
+    components = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "_c")
+    return whitening.whiten(vectors).select("vec_id", "n", "deviation", "identity_error", components).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "_c.whitened", "_c.explained", "identity_error")
