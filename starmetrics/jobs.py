@@ -21,7 +21,7 @@ from starmetrics.functions import dates as D
 from starmetrics.operators import approx, audience, calendar, overlap, popularity, quality, reports, source_health, staging, users
 from starmetrics.plans import history, marts, refresh
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
-from starmetrics.sources import pages, tables
+from starmetrics.sources import listing, pages, replay, star_listing, tables
 from starmetrics.streaming import pages as streaming_pages
 from starmetrics.streaming import stars as streaming_stars
 
@@ -290,6 +290,26 @@ def page_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_fetch_plan(*_pages(spark, data_dir))
 
 
+def fetch_star_pages(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Fetch a landed run (default: the greatest) again from its recorded responses; the accepted pages.
+
+    The responses land in slices, as those of the listing service do.
+    """
+    landed, sources = _pages(spark, data_dir)
+    chosen = run_id if run_id is not None else landed.agg(F.max("run_id")).first()[0] or 0
+    recorded = replay.recorded_answers(landed.where(F.col("run_id") == chosen))
+    return listing.accepted_pages(listing.fetch_run(
+        spark, sources, chosen, replay.RecordedRows(), scratch_path(spark, "fetched"), details=recorded, max_attempts=None))
+
+
+def read_star_listing(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """The accepted pages of ``fetch_star_pages``, read through the listing's data source."""
+    landed, sources = _pages(spark, data_dir)
+    chosen = run_id if run_id is not None else landed.agg(F.max("run_id")).first()[0] or 0
+    recorded = replay.record(landed.where(F.col("run_id") == chosen))
+    return listing.accepted_pages(star_listing.read_run(spark, sources, chosen, replay.RecordedListing, recorded=recorded))
+
+
 def flatten_star_pages(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Star rows the run (default: latest) yields for its complete sources."""
     return pages.flatten_star_pages(*_pages(spark, data_dir), run_id)

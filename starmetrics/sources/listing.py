@@ -31,16 +31,20 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmetrics.functions.links import PAGE_SIZE
 from starmetrics.plans.raw_store import opened
 from starmetrics.schemas import PAGE_SCHEMA
+from starmetrics.session import scratch_path
 from starmetrics.sources import pages as P
 
 # Statuses that mean "rate limited, wait and retry".
 RATE_LIMITED = (403, 429)
 # Environment variable holding the token used when a source names none.
 DEFAULT_TOKEN_VAR = "STAR_TOKEN"
+# Pages that land together: some minutes of requests, which is what a stop may cost.
+SLICE_SIZE = 300
 
 
 @dataclass(frozen=True)
@@ -90,30 +94,27 @@ def request_id(run_id: int, repo: str, page: int, attempt: int) -> int:
     return xxhash.xxh64_intdigest(f"{run_id}\x1f{repo}\x1f{page}\x1f{attempt}") >> 1
 
 
-def _fetcher(transport, max_attempts: int | None, max_wait_s: float, sleep: Callable[[float], None]):
-    def answers(request) -> Iterator[tuple]:
-        token = os.environ.get(request.token_var or DEFAULT_TOKEN_VAR)
-        attempts = itertools.count(request.attempt)
-        for attempt in attempts if max_attempts is None else itertools.islice(attempts, max_attempts):
-            resp = transport.get(request, token, attempt)
-            if resp is None:
-                return
-            number = resp.response_id
-            if number is None:
-                number = request_id(request.run_id, request.repo, request.page, attempt)
-            yield (number, request.run_id, request.repo, request.page, resp.status, resp.link_header, resp.body,
-                   pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
-            if resp.status not in RATE_LIMITED:
-                return
-            sleep(min(resp.retry_after_s, max_wait_s))
+def token_of(token_var: str | None) -> str | None:
+    """The token of a source: its own if it names one and that is set, else the default one."""
+    return (os.environ.get(token_var) if token_var else None) or os.environ.get(DEFAULT_TOKEN_VAR)
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            landed = [row for request in batch.itertuples(index=False) for row in answers(request)]
-            if landed:
-                yield pd.DataFrame(landed, columns=PAGE_SCHEMA.names)
 
-    return fetch
+def answers(request, transport, max_attempts: int | None, max_wait_s: float, sleep: Callable[[float], None]) -> Iterator[tuple]:
+    """One landed row for every answer to ``request``, the last of which says no longer to wait."""
+    token = token_of(request.token_var)
+    attempts = itertools.count(request.attempt)
+    for attempt in attempts if max_attempts is None else itertools.islice(attempts, max_attempts):
+        resp = transport.get(request, token, attempt)
+        if resp is None:
+            return
+        number = resp.response_id
+        if number is None:
+            number = request_id(request.run_id, request.repo, request.page, attempt)
+        yield (number, request.run_id, request.repo, request.page, resp.status, resp.link_header, resp.body,
+               pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
+        if resp.status not in RATE_LIMITED:
+            return
+        sleep(min(resp.retry_after_s, max_wait_s))
 
 
 def fetch_pages(
@@ -131,10 +132,15 @@ def fetch_pages(
     requested up to ``max_attempts`` times in all here; None waits until it is answered.  At most
     ``per_token`` tasks use one token at the same time.
     """
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            landed = [row for request in batch.itertuples(index=False)
+                      for row in answers(request, transport, max_attempts, max_wait_s, sleep)]
+            if landed:
+                yield pd.DataFrame(landed, columns=PAGE_SCHEMA.names)
+
     lane = F.pmod(F.xxhash64("repo", "page"), F.lit(per_token))
-    return requests.repartition(fetch_tasks, "token_var", lane).mapInPandas(
-        _fetcher(transport, max_attempts, max_wait_s, sleep), PAGE_SCHEMA
-    )
+    return requests.repartition(fetch_tasks, "token_var", lane).mapInPandas(fetch, PAGE_SCHEMA)
 
 
 def _fetch_missing(pages: DataFrame, landed_path: str, slice_size: int, transport, **fetch_opts) -> None:
@@ -145,14 +151,18 @@ def _fetch_missing(pages: DataFrame, landed_path: str, slice_size: int, transpor
     todo = pages.join(landed, ["run_id", "repo", "page"], "left").where(~F.coalesce("answered", F.lit(False)))
     todo = todo.drop("answered").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
     slices = math.ceil(todo.count() / slice_size)
+    requests = scratch_path(spark, "requests")
+    number = F.pmod(F.xxhash64("repo", "page", F.lit("slice")), F.lit(max(slices, 1))).cast("int")
+    schema = T.StructType([*todo.schema.fields, T.StructField("slice", T.IntegerType())])
+    todo.withColumn("slice", number).write.partitionBy("slice").parquet(requests)
     for number in range(slices):
-        chosen = todo.where(F.pmod(F.xxhash64("repo", "page", F.lit("slice")), F.lit(slices)) == number)
+        chosen = spark.read.schema(schema).parquet(requests).where(F.col("slice") == number).drop("slice")
         fetch_pages(chosen, transport, **fetch_opts).write.mode("append").parquet(landed_path)
 
 
 def fetch_run(
     spark: SparkSession, sources: DataFrame, run_id: int, transport, landed_path: str,
-    details: DataFrame | None = None, slice_size: int = 20_000, **fetch_opts,
+    details: DataFrame | None = None, slice_size: int = SLICE_SIZE, **fetch_opts,
 ) -> DataFrame:
     """Fetch one run of every configured source, land it in ``landed_path`` and return all that lies there.
 
@@ -189,3 +199,24 @@ def accepted_pages(landed: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("repo").orderBy("page"))
     return pages.withColumn("place", place).where("place = page").select(
         "repo", "page", "answer.request_id", "attempts", "answer.item_count")
+
+
+# DuckDB SQL for the pages accepted when the greatest landed run is fetched again.
+FETCH_STAR_PAGES_SQL = r"""
+with r as (
+    select *, row_number() over (partition by repo, page order by fetched_at, request_id) as k
+    from star_pages where run_id = (select max(run_id) from star_pages) and repo in (select repo from repo_sources)
+),
+f as (select repo, page, min(k) as k from r where status not in (403, 429) group by repo, page),
+a as (
+    select r.*, case when json_valid(body) then json_array_length(body) end as n
+    from r join f using (repo, page, k) where status = 200
+),
+p as (
+    select repo, least(400, coalesce(try_cast(regexp_extract(link_header, '[?&]page=(\d+)>; rel="last"', 1) as integer), 1)) as pages
+    from a where page = 1 and n > 0
+)
+select a.repo, a.page, a.request_id, a.k::int as attempts, a.n::int as item_count
+from a join p using (repo) where a.n > 0 and a.page <= p.pages
+qualify row_number() over (partition by a.repo order by a.page) = a.page
+"""

@@ -8,9 +8,9 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import source_rows
+from conftest import page_rows, source_rows
 
-from starmetrics.sources import listing
+from starmetrics.sources import listing, replay, star_listing
 from starmetrics.sources import pages as P
 
 RUN = 20240102
@@ -82,3 +82,34 @@ def test_an_unaccepted_page_ends_its_source(spark, tmp_path):
     answers = [("o/a", 1, [(200, link, _body(("a1", 1)))]), ("o/a", 2, [(500, None, "{}")]), ("o/a", 3, [(200, link, _body(("a3", 3)))])]
     landed = _fetch(spark, ["o/a"], answers, tmp_path / "landed")
     assert [r["page"] for r in listing.accepted_pages(landed).collect()] == [1]
+
+
+def test_a_source_without_its_own_token_uses_the_default_one(monkeypatch):
+    monkeypatch.setenv(listing.DEFAULT_TOKEN_VAR, "common")
+    monkeypatch.setenv("OWN_TOKEN", "own")
+    monkeypatch.delenv("UNSET_TOKEN", raising=False)
+    assert [listing.token_of(name) for name in ("OWN_TOKEN", "UNSET_TOKEN", None)] == ["own", "common", "common"]
+
+
+def test_a_long_run_lands_in_parts(spark, tmp_path):
+    answers = [("o/a", page, [(200, _link("o/a", 20), _body((f"a{page}", page)))]) for page in range(1, 21)]
+    landed = _fetch(spark, ["o/a"], answers, tmp_path / "landed", slice_size=5)
+    assert landed.count() == 20
+    assert len({name for name in landed.inputFiles()}) >= 4
+
+
+def test_the_data_source_reads_what_a_fetch_lands(spark, tmp_path):
+    """Retries, a failed page, an unknown source and a listing that is split over several tasks."""
+    link = _link("o/a", 7)
+    rows = [(1, "o/a", 1, 200, link, _body(("a1", 1)), 1), (2, "o/a", 2, 429, None, "{}", 1), (3, "o/a", 2, 200, link, _body(("a2", 2)), 2),
+            (4, "o/a", 3, 500, None, "{}", 1), *((5 + p, "o/a", p, 200, link, _body((f"a{p}", p)), 1) for p in range(4, 8)),
+            (20, "O'b/é", 1, 403, None, "{}", 1), (21, "O'b/é", 1, 200, None, "[]", 2), (22, "o/a", 9, 200, link, "[]", 1)]
+    recorded = page_rows(spark, [(r[0], RUN, *r[1:6], f"2024-01-02 00:00:0{r[6]}") for r in rows])
+    sources = source_rows(spark, ["o/a", "O'b/é", "o/none"])
+    fetched = listing.fetch_run(spark, sources, RUN, replay.RecordedRows(), str(tmp_path / "landed"),
+                                details=replay.recorded_answers(recorded), max_attempts=None)
+    read = star_listing.read_run(spark, sources, RUN, replay.RecordedListing, pages_per_task=2, recorded=replay.record(recorded))
+    same = [c for c in fetched.columns if c != "fetched_at"]
+    assert sorted(read.select(same).collect()) == sorted(fetched.select(same).collect()) == sorted(recorded.where("page < 9").select(same).collect())
+    whole = spark.read.format("recorded_star_listing").options(run_id=RUN, recorded=replay.record(recorded), requests='[{"repo": "o/a"}]').load()
+    assert sorted(whole.select(same).collect()) == sorted(fetched.where("repo = 'o/a'").select(same).collect())
