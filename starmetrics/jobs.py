@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions import dates as D
 from starmetrics.operators import approx, audience, calendar, overlap, popularity, quality, reports, source_health, staging, users
-from starmetrics.plans import history, marts, refresh
+from starmetrics.plans import history, marts, refresh, updates
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
 from starmetrics.sources import listing, pages, replay, star_listing, tables
 from starmetrics.streaming import pages as streaming_pages
@@ -376,6 +376,16 @@ def refresh_marts(
     return marts.refresh_marts(spark, data_dir, out_root or scratch_path(spark, "marts"), as_of, run_id)
 
 
+def update_marts(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, as_of: dt.date = SNAPSHOT_DATE, store: str | None = None
+) -> DataFrame:
+    """Load a run and rewrite only what it changed in the published models; what changed.
+
+    ``store`` keeps the raw table and the models; by default both start from the landed rows.
+    """
+    return updates.update_models(*_refresh_inputs(spark, data_dir), store or scratch_path(spark, "models"), as_of, run_id)
+
+
 def load_row_count_audit(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Rows per configured source after the refresh, and whether it was rewritten."""
     events, landed, sources = _refresh_inputs(spark, data_dir)
