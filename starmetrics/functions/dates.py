@@ -64,14 +64,16 @@ def half_start(d: Column | str) -> Column:
 
 
 def period_start(d: Column | str, period: str) -> Column:
-    """First day of the date's month, quarter or half-year."""
+    """First day of the date's month, quarter, half-year or year."""
     if period == "month":
         return F.trunc(_col(d), "month")
     if period == "quarter":
         return F.trunc(_col(d), "quarter")
     if period == "half":
         return half_start(d)
-    raise ValueError(f"period must be 'month', 'quarter' or 'half', not {period!r}")
+    if period == "year":
+        return F.trunc(_col(d), "year")
+    raise ValueError(f"period must be 'month', 'quarter', 'half' or 'year', not {period!r}")
 
 
 def elapsed_micros(later: Column | str, earlier: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Distributed exact order statistics: global positions and medians.
 
-Neither helper gathers its input into one task.  A global position is the
+No helper gathers its input into one task.  A global position is the
 classic range-partition-and-offset scheme: rows are range-partitioned on the
 sort key, numbered in place inside each partition, stored, and shifted by the
 row counts of the partitions before them (one small row per partition).  The exact median
@@ -86,3 +86,30 @@ def exact_median(values: DataFrame, col: str, accuracy: int = 100_000) -> DataFr
         .cast("double")
         .alias("median")
     )
+
+
+#: How many low bits of a value each pass of a selection leaves open; passes see at most 2^20 buckets of 64-bit values near zero.
+PASSES = (37, 18, 0)
+
+
+def exact_medians(values: DataFrame, group: str, value: str, n: str, extra: Column) -> DataFrame:
+    """(group, count, median, and the aggregate ``extra``) of whole numbers that occur ``n`` times each.
+
+    A selection over all groups at once: every pass counts the values of a group by their leading
+    bits and goes on with the bucket that holds the middle.  So no group is ever sorted or buffered;
+    a task sees one group's buckets at most.
+    """
+    totals = values.groupBy(group).agg(F.sum(n).alias("count"), extra)
+    middles = F.array(F.floor((F.col("count") + 1) / 2), F.floor(F.col("count") / 2) + 1)
+    sought = totals.select(group, F.posexplode(middles).alias("which", "rank"), F.lit(0).cast("bigint").alias("bucket"))
+    before = 63
+    for open_bits in PASSES:
+        inside = values.join(sought, group)
+        if before < 63:
+            inside = inside.where(F.shiftright(value, before) == F.col("bucket"))
+        counts = inside.groupBy(group, "which", "rank", F.shiftright(value, open_bits).alias("bucket")).agg(F.sum(n).alias("c"))
+        upto = F.sum("c").over(Window.partitionBy(group, "which").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+        placed = counts.withColumn("upto", upto).where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("c") < F.col("rank")))
+        sought = placed.select(group, "which", (F.col("rank") - F.col("upto") + F.col("c")).alias("rank"), "bucket")
+        before = open_bits
+    return totals.join(sought.groupBy(group).agg(F.avg("bucket").alias("median")), group)

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions import dates as D
-from starmetrics.operators import approx, audience, calendar, overlap, popularity, quality, reports, source_health, staging, users
+from starmetrics.operators import (approx, audience, calendar, habits, listing_delay, overlap, popularity, quality, reach, reports,
+                                   source_health, staging, users)
 from starmetrics.plans import history, marts, refresh, updates
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
-from starmetrics.sources import listing, pages, replay, star_listing, tables
+from starmetrics.sources import fields, listing, pages, replay, star_listing, tables
 from starmetrics.streaming import pages as streaming_pages
 from starmetrics.streaming import stars as streaming_stars
 
@@ -530,3 +531,34 @@ def recommend_sources(spark: SparkSession, data_dir: str, k: int = audience.RECO
 def star_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every star's history across fetch runs; ``store`` keeps it for later runs to extend."""
     return history.star_history(*_pages(spark, data_dir), store or scratch_path(spark, "star-history"))
+
+
+def audience_reach(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Exact distinct users per source and over all sources, for every month, quarter, half-year and year.
+
+    The reach table is stored first; ``reach.users_between`` counts the users of any other span from it.
+    """
+    table, path = reach.reach_table(_events(spark, data_dir), as_of), mart_path(spark, data_dir, "reach")
+    table.write.mode("overwrite").parquet(path)
+    return reach.audience_reach(spark.read.schema(table.schema).parquet(path))
+
+
+def binge_sessions(spark: SparkSession, data_dir: str, max_gap: dt.timedelta = habits.MAX_GAP) -> DataFrame:
+    """Bursts in which a user starred several sources in quick succession."""
+    return habits.binge_sessions(_events(spark, data_dir), max_gap)
+
+
+def source_gap_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the exact median time since its users' previous star."""
+    return habits.source_gap_medians(_events(spark, data_dir))
+
+
+def star_listing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every star, the first fetch run after it that listed it, and how long that took."""
+    landed, sources = _pages(spark, data_dir)
+    return listing_delay.star_listing_delay(_events(spark, data_dir), pages.star_rows(tables.configured_only(landed, sources)))
+
+
+def listing_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the listing's items in each fetch run, and what changed since the run before."""
+    return fields.listing_field_changes(_pages(spark, data_dir)[0])

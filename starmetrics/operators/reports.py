@@ -127,13 +127,12 @@ def first_picker_login(activity: DataFrame) -> Column:
 def user_timeline(events: DataFrame, login: str | Column) -> DataFrame:
     """One login's stars in time order, with 1-based positions.
 
-    One login holds about as many rows as there are sources, so one task orders them.
+    Repeated rows count, so one login can hold many; they are numbered in sorted ranges.
     """
     login = F.lit(login) if isinstance(login, str) else login
     rows = events.where(F.col("user_login") == login).select("repo", "starred_at", "user_id")
     order = [F.col("starred_at").asc_nulls_last(), F.col("repo").asc(), F.col("user_id").asc()]
-    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    return numbered.select("position", "repo", "starred_at", "user_id")
+    return with_position(rows, order).select("position", "repo", "starred_at", "user_id")
 
 
 def gap_label(gap: Column) -> Column:

@@ -59,7 +59,7 @@ def user_star_gaps(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_gap(distinct: DataFrame) -> DataFrame:
+def with_gap(distinct: DataFrame) -> DataFrame:
     """Distinct timeline rows with the gap sum and gap count their copies contribute."""
     gap = D.elapsed_micros("starred_at", F.lag("starred_at").over(timeline_window()))
     has_time = F.col("starred_at").isNotNull()
@@ -87,7 +87,7 @@ def user_activity(events: DataFrame) -> DataFrame:
 def activity_from_timelines(distinct: DataFrame) -> DataFrame:
     """``user_activity`` from distinct timeline rows and their number of ``copies``."""
     return (
-        _with_gap(distinct)
+        with_gap(distinct)
         .groupBy("user_login", "user_id")
         .agg(
             F.collect_set("repo").alias("_repos"),
@@ -115,7 +115,7 @@ def _current_login() -> Column:
 def user_activity_by_id(events: DataFrame) -> DataFrame:
     """Per user id, all logins together, with the current login."""
     return (
-        _with_gap(collapse_copies(events))
+        with_gap(collapse_copies(events))
         .groupBy("user_id")
         .agg(
             _current_login().alias("user_login"),

@@ -9,11 +9,17 @@ import duckdb
 import pytest
 
 from starmetrics import jobs
-from starmetrics.operators import audience, overlap, popularity, quality, reports, source_health, staging, users
+from starmetrics.operators import (audience, habits, listing_delay, overlap, popularity, quality, reach, reports, source_health,
+                                   staging, users)
 from starmetrics.plans import history, refresh
-from starmetrics.sources import pages
+from starmetrics.sources import fields, pages
 
 CASES = {
+    "audience_reach": reach.AUDIENCE_REACH_SQL,
+    "binge_sessions": habits.BINGE_SESSIONS_SQL,
+    "source_gap_medians": habits.SOURCE_GAP_MEDIANS_SQL,
+    "star_listing_delay": listing_delay.STAR_LISTING_DELAY_SQL,
+    "listing_field_changes": fields.LISTING_FIELD_CHANGES_SQL,
     "stage_events": staging.STAGE_EVENTS_SQL,
     "stars_per_repo": popularity.STARS_PER_REPO_SQL,
     "repo_daily_stars": popularity.REPO_DAILY_STARS_SQL,
