@@ -7,10 +7,14 @@ whole corpus.  That tree is never built in one piece:
 * Every window is routed by a word sequence that its content alone decides: of the word runs of
   length ``PREFIX`` in it, the one with the smallest hash.  Equal windows choose the same run, and
   neighbouring windows mostly share one.  Runs that a single document holds are dropped.
+* The windows routed by one run cover a stretch of words.  Where several documents hold the same
+  stretch, all its windows repeat in all but the first of them.  An aggregation finds that first one,
+  and only it goes on, so a passage copied a million times costs one row.
 * The suffixes around one run form a subtree that fits in memory.  It is grown word by word from the
   run outwards, and its nodes at full depth give the repeated windows and their first document.
-* A run in more than ``GROUP`` places would make too large a subtree.  There the prefix is lengthened
-  to the whole window: each such subtree is a single node, and an aggregation finds its first document.
+* A run with more than ``GROUP`` different stretches would make too large a subtree.  There the prefix
+  is lengthened to the whole window: each such subtree is a single node, and an aggregation finds its
+  first document.
 
 Documents with equal texts are set aside before: only the first one takes part.
 """
@@ -19,20 +23,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.llm.common import stored, whole_runs
 
 WINDOW = 50
 PREFIX = 12
-#: Most places of one run whose suffixes are put into one subtree.
-GROUP = 256
+#: Most stretches around one run that are put into one subtree, which then takes some 150 MB.
+GROUP = 100_000
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 500_000
 #: Windows of one text that are routed at once.
@@ -53,18 +56,20 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash for every run of ``length`` words, from the hashes of the words."""
+def mixed(values: np.ndarray) -> np.ndarray:
+    values = values ^ (values >> np.uint64(31))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(29))
+
+
+def hash_sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which the hash of any run follows: ``(sums[end] - sums[start]) * back[start]``."""
     powers = np.full(len(hashes), BASE, dtype=np.uint64)
     back = np.full(len(hashes), pow(BASE, -1, 1 << 64), dtype=np.uint64)
     powers[0] = back[0] = 1
     np.multiply.accumulate(powers, out=powers)
     np.multiply.accumulate(back, out=back)
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers)))
-    mixed = (sums[length:] - sums[:-length]) * back[: len(hashes) - length + 1]
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(29))
+    return np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers))), back
 
 
 def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,29 +84,33 @@ def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def routes(hashes: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(run hash, place, first, last): windows ``first`` to ``last`` are routed by the run at ``place``."""
+    """(run, stretch, first, lead, more): the windows ``first`` to ``first`` + ``more`` are routed by one run.
+
+    ``run`` and ``stretch`` are hashes of the run, which stands ``lead`` words after ``first``, and of all
+    words of these windows.
+    """
     for at in range(0, len(hashes) - window + 1, CHUNK):
-        runs = run_hashes(hashes[at : at + CHUNK + window - 1], PREFIX)
+        sums, back = hash_sums(hashes[at : at + CHUNK + window - 1])
+        runs = mixed((sums[PREFIX:] - sums[:-PREFIX]) * back[: len(back) - PREFIX + 1])
         place = first_smallest(runs, window - PREFIX + 1)
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         last = np.concatenate((first[1:], [len(place)])) - 1
-        yield runs[place[first]].view(np.int64), place[first] + at, first + at, last + at
+        stretch = mixed((sums[last + window] - sums[first]) * back[first] + (last - first).astype(np.uint64))
+        yield runs[place[first]].view(np.int64), stretch.view(np.int64), first + at, place[first] - first, last - first
 
 
 def repeated_windows(subtrees: pd.DataFrame, window: int) -> np.ndarray:
     """For each row, the bits of those windows that also start in a document with a smaller id.
 
-    Rows of the same ``run`` belong to one subtree; ``words`` are the words from the window ``first``
-    to the end of the window ``last``, and the run stands at ``place``.  Bit k stands for the window
+    Rows of the same ``run`` belong to one subtree.  ``words`` are the 64-bit hashes of the words from
+    the window ``first`` on to the end of the last one; see ``routes``.  Bit k stands for the window
     ``first`` + k.  The subtree grows by one word per step, to the right and to the left of the run;
     a node is what a number in ``right`` and one in ``left`` mark together.
     """
-    codes: dict[bytes, int] = {}
-    split = [w.split() for w in subtrees["words"]]
-    lengths = np.array([len(w) for w in split])
-    flat = np.array([codes.setdefault(w, len(codes)) for w in chain.from_iterable(split)], dtype=np.int64)
-    lead = (subtrees["place"] - subtrees["first"]).to_numpy(dtype=np.int64)  # shifts below need 64 bits
-    least = (subtrees["place"] - subtrees["last"]).to_numpy()
+    lengths = subtrees["words"].str.len().to_numpy() // 8
+    codes, flat = np.unique(np.frombuffer(b"".join(subtrees["words"]), dtype=np.int64), return_inverse=True)
+    lead = subtrees["lead"].to_numpy(dtype=np.int64)  # shifts below need 64 bits
+    least = lead - subtrees["more"].to_numpy()
     middle = np.concatenate(([0], np.cumsum(lengths)[:-1])) + lead
 
     def grown(node: np.ndarray, offset: int) -> np.ndarray:
@@ -126,10 +135,11 @@ def repeated_windows(subtrees: pd.DataFrame, window: int) -> np.ndarray:
     return bits
 
 
-def shared_runs(texts: DataFrame, copies: DataFrame, window: int) -> DataFrame:
-    """(doc_id, run, place, first, last, crowded): windows whose run several documents hold.
+def shared_stretches(texts: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """(doc_id, run, first, lead, more, original, crowded): the windows whose run several documents hold.
 
-    ``texts`` is (doc_id, body); ``copies`` lists the documents to leave out.
+    ``original`` is the first document that holds the whole stretch.  ``texts`` is (doc_id, body);
+    ``copies`` lists the documents to leave out.
     """
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,26 +151,31 @@ def shared_runs(texts: DataFrame, copies: DataFrame, window: int) -> DataFrame:
                     found.append(part)
                     docs.append(np.full(len(part[0]), doc))
             if found:
-                run, place, first, last = (np.concatenate(column) for column in zip(*found, strict=True))
-                yield pd.DataFrame({"run": run, "doc_id": np.concatenate(docs), "place": place, "first": first, "last": last})
+                columns = (np.concatenate(column) for column in zip(*found, strict=True))
+                yield pd.DataFrame(dict(zip(("run", "stretch", "first", "lead", "more"), columns, strict=True)) | {"doc_id": np.concatenate(docs)})
 
     usable = texts.where(F.col("doc_id").isNotNull() & F.col("body").isNotNull())
-    routed = stored(usable.mapInPandas(route, "run long, doc_id long, place int, first int, last int")
+    routed = stored(usable.mapInPandas(route, "run long, stretch long, first int, lead tinyint, more tinyint, doc_id long")
                     .join(copies, "doc_id", "left_anti"), "routes")
-    runs = routed.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-    shared = runs.where(F.col("low") < F.col("high")).select("run", (F.col("n") > GROUP).alias("crowded"))
-    return routed.join(shared, "run")
+    stretches = routed.groupBy("run", "stretch").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    run = Window.partitionBy("run")
+    shared = stretches.select(
+        "run", "stretch", "original", (F.count("*").over(run) > GROUP).alias("crowded"),
+        (F.min("original").over(run) < F.max("last").over(run)).alias("shared")).where("shared").drop("shared")
+    return stored(routed.join(shared, ["run", "stretch"]).drop("stretch"), "shared-stretches")
 
 
 def _subtrees(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
-    """Cut the words that surround each run out of the texts."""
+    """Cut the words that surround each run out of the texts, as hashes."""
+    known = WordHashes()
     for batch in batches:
         rows = []
         for body, marks in batch.itertuples(index=False, name=None):
-            words = body.split() if body is not None else []
-            rows += [(m["run"], m["doc_id"], m["place"], m["first"], m["last"], b" ".join(words[m["first"] : m["last"] + window]))
-                     for m in (marks if body is not None else ()) if not m["crowded"]]
-        yield pd.DataFrame(rows, columns=["run", "doc_id", "place", "first", "last", "words"])
+            marks = [m for m in marks if not m["crowded"]] if body is not None else []
+            hashes = known.of(body.split()) if marks else None
+            rows += [(m["run"], m["doc_id"], m["first"], m["lead"], m["more"], hashes[m["first"] : m["first"] + m["more"] + window].tobytes())
+                     for m in marks]
+        yield pd.DataFrame(rows, columns=["run", "doc_id", "first", "lead", "more", "words"])
 
 
 def _whole_windows(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
@@ -173,7 +188,7 @@ def _whole_windows(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.
             for m in marks if body is not None else ():
                 if m["crowded"]:
                     words = words or body.split()
-                    for k in range(m["first"], m["last"] + 1):
+                    for k in range(m["first"], m["first"] + m["more"] + 1):
                         node = hashlib.blake2b(b" ".join(words[k : k + window]), digest_size=16).digest()
                         places.setdefault(node, []).append(k)
             rows += [(node, marks[0]["doc_id"], at, [1] * len(at)) for node, at in places.items()]
@@ -196,10 +211,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     copies = stored(digests.join(firsts, "digest").where(F.col("doc_id") > F.col("original"))
                     .select("doc_id").distinct(), "copies")
 
-    marks = shared_runs(texts, copies, window).groupBy("doc_id").agg(
-        F.collect_list(F.struct("doc_id", "run", "place", "first", "last", "crowded")).alias("marks"))
-    marked = texts.join(marks, "doc_id", "left").select(
-        F.when(F.col("marks").isNotNull(), F.col("body")).alias("body"), "marks")
+    found = shared_stretches(texts, copies, window)
+    is_original = F.col("doc_id") == F.col("original")
+    marks = found.where(is_original).groupBy("doc_id").agg(
+        F.collect_list(F.struct("doc_id", "run", "first", "lead", "more", "crowded")).alias("marks"))
+    marked = texts.join(marks, "doc_id").select("body", "marks")
+    whole = found.where(~is_original).select("doc_id", "first", (F.expr("shiftleft(2L, more)") - 1).alias("bits"))
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_runs(batches, "run"):
@@ -208,13 +225,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     subtrees = (
         marked.mapInPandas(lambda rows: _subtrees(rows, window),
-                           "run long, doc_id long, place int, first int, last int, words binary")
+                           "run long, doc_id long, first int, lead tinyint, more tinyint, words binary")
         .repartition("run").sortWithinPartitions("run").mapInPandas(grow, "doc_id long, first int, bits long")
     )
     nodes = marked.mapInPandas(lambda rows: _whole_windows(rows, window), "node binary, doc_id long, first array<int>, bits array<long>")
     earliest = nodes.groupBy("node").agg(F.min("doc_id").alias("low"))
     single = nodes.join(earliest, "node").where(F.col("doc_id") > F.col("low")).select("doc_id", "first", "bits")
-    inner = subtrees.select("doc_id", F.array("first").alias("first"), F.array("bits").alias("bits"))
+    inner = subtrees.unionByName(whole).select("doc_id", F.array("first").alias("first"), F.array("bits").alias("bits"))
     repeated = inner.unionByName(single).groupBy("doc_id").agg(
         F.flatten(F.collect_list("first")).alias("first"), F.flatten(F.collect_list("bits")).alias("bits"))
     judged = texts.join(repeated, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
