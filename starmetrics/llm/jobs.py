@@ -59,7 +59,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document to bring every source to its target."""
     mix = mixing.Mix(_table(spark, data_dir, "documents"))
     schema = "pattern string, source_size long, target double"
-    sources = spark.createDataFrame([(mixing.pattern_of(s), mix.sizes[s], float(t)) for s, t in mix.targets.items()], schema)
+    sources = spark.createDataFrame([(pattern, mix.sizes[source], float(mix.targets[source])) for pattern, (source,) in mix.members.items()], schema)
     return mix.taken().join(F.broadcast(sources), "pattern").select("doc_id", "size", "source_size", "target", "taken")
 
 

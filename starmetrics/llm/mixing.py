@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -37,11 +38,6 @@ def by_code_point(sources: Sequence[str | None]) -> list[str | None]:
     return sorted(sources, key=lambda s: (s is None, s or ""))
 
 
-def pattern_of(*sources: str | None) -> str:
-    """The name of a set of sources: its JSON array, as Spark writes it."""
-    return json.dumps(by_code_point(sources), ensure_ascii=False, separators=(",", ":"))
-
-
 def cycled_weights(sources: Sequence[str | None], cycle: Sequence[float] = (1, 2, 3)) -> dict[str | None, float]:
     """Give the sorted sources the weights of ``cycle`` in turn."""
     return {s: cycle[k % len(cycle)] for k, s in enumerate(by_code_point(sources))}
@@ -68,7 +64,22 @@ def source_targets(sizes: dict[str | None, int], weights: dict[str | None, float
 
 def route(patterns: list[tuple[tuple[str | None, ...], int]], targets: dict[str | None, float],
           max_repeats: int = MAX_REPEATS) -> list[int]:
-    """Words that each pattern (sources, size) gives, by minimum-cost flow to the sources' targets.
+    """Words that each pattern (sources, size) gives, to meet the sources' targets.
+
+    A source that shares no document with another has one pattern, which gives what the source needs.
+    The others are served by one minimum-cost flow.
+    """
+    shared = Counter(source for members, _ in patterns for source in members)
+    apart = [len(members) == 1 and shared[members[0]] == 1 for members, _ in patterns]
+    overlapping = [pattern for pattern, alone in zip(patterns, apart, strict=True) if not alone]
+    needed = {source: targets[source] for members, _ in overlapping for source in members}
+    found = iter(_flow(overlapping, needed, max_repeats))
+    return [min(max_repeats * size, round(targets[members[0]])) if alone else next(found)
+            for (members, size), alone in zip(patterns, apart, strict=True)]
+
+
+def _flow(patterns: list[tuple[tuple[str | None, ...], int]], targets: dict[str | None, float], max_repeats: int) -> list[int]:
+    """Words that each pattern gives, by minimum-cost flow to the sources' targets.
 
     The n-th repetition of a pattern's words costs n times n.  The flow grows along the cheapest
     path that is left (Dijkstra's search over costs reduced by node potentials).
@@ -154,7 +165,8 @@ class Mix:
                            F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         self.rows = stored(rows, "mix-rows")
         patterns = self.rows.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
-        members = {r["pattern"]: tuple(json.loads(r["pattern"])) for r in patterns}
+        #: The sources of each pattern; a pattern is named by the JSON array that Spark makes of them.
+        self.members = members = {r["pattern"]: tuple(json.loads(r["pattern"])) for r in patterns}
         self.sizes: dict[str | None, int] = {}
         for r in patterns:
             for source in members[r["pattern"]]:

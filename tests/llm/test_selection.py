@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import io
 import random
+import time
 import zipfile
 import zlib
 
-from starmetrics.llm import decontamination, license_texts, licenses, mixing, toxicity, zip_archives
+from starmetrics.llm import decontamination, jobs, license_texts, licenses, mixing, toxicity, zip_archives
 from starmetrics.session import scratch_path
 
 WORDS = [f"word{k}" for k in range(400)]
@@ -41,13 +42,31 @@ def test_flow_meets_overlapping_quotas_and_prefers_fresh_words():
     assert sum(given) == 210 and given[2] == 10 and given[0] <= 110 and given[1] <= 110
 
 
+def test_sources_apart_from_others_need_no_search():
+    """Ten thousand sources, two of which share documents; the quotas are met within seconds."""
+    patterns = [((f"s{k}",), 100) for k in range(10_000)] + [(("s0", "s1"), 100)]
+    begun = time.monotonic()
+    given = mixing.route(patterns, {f"s{k}": 90 + k % 300 for k in range(10_000)})
+    assert time.monotonic() - begun < 5
+    assert given[2:10_000] == [min(300, 90 + k % 300) for k in range(2, 10_000)]
+    assert given[0] + given[1] + given[-1] == 181
+
+
+def test_no_document_is_lost_for_the_name_of_its_source(spark, tmp_path):
+    names = ["plain", "tab\t", "\x0b\x1f", 'quote "', "back\\slash", "é/", None, "", "<&>", "\u2028"]
+    rows = [(k, prose(k, 30), name) for k, name in enumerate(names)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = jobs.mixed_documents(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["source_size"]) for r in mixed) == [(k, 30) for k in range(len(names))]
+
+
 def test_mix_comes_near_its_targets_and_is_repeatable(spark):
     rows = [(k, prose(k, 5 + k % 50), "ab"[k % 2] if k % 9 else None, "x") for k in range(600)] + [(900, None, "a", "x"), (901, "", "b", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
     mix = mixing.Mix(docs)
     rows = mix.taken().collect()
     for source, target in mix.targets.items():
-        taken = sum(r["taken"] for r in rows if r["pattern"] == mixing.pattern_of(source))
+        taken = sum(r["taken"] for r in rows if mix.members[r["pattern"]] == (source,))
         assert abs(taken - target) <= 10
     assert all(r["taken"] <= 3 * r["size"] for r in rows)
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.Mix(docs).taken().collect()))
