@@ -124,15 +124,19 @@ def first_picker_login(activity: DataFrame) -> Column:
     return multi_repo(activity).agg(F.min("user_login")).scalar()
 
 
+def login_stars(events: DataFrame, login: str | Column) -> DataFrame:
+    """The stars of one login; the filter reaches the scan of the events."""
+    login = F.lit(login) if isinstance(login, str) else login
+    return events.where(F.col("user_login") == login).select("repo", "starred_at", "user_id")
+
+
 def user_timeline(events: DataFrame, login: str | Column) -> DataFrame:
     """One login's stars in time order, with 1-based positions.
 
     Repeated rows count, so one login can hold many; they are numbered in sorted ranges.
     """
-    login = F.lit(login) if isinstance(login, str) else login
-    rows = events.where(F.col("user_login") == login).select("repo", "starred_at", "user_id")
     order = [F.col("starred_at").asc_nulls_last(), F.col("repo").asc(), F.col("user_id").asc()]
-    return with_position(rows, order).select("position", "repo", "starred_at", "user_id")
+    return with_position(login_stars(events, login), order).select("position", "repo", "starred_at", "user_id")
 
 
 def gap_label(gap: Column) -> Column:

@@ -39,7 +39,7 @@ def test_batch_plans_run_without_python(spark, small, name):
 
 def test_login_filter_reaches_the_scan(spark, small):
     events = tables.configured_events(spark, small)
-    plan = _plan(reports.user_timeline(events, "someone"))
+    plan = _plan(reports.login_stars(events, "someone"))
     assert "PushedFilters: [IsNotNull(user_login), EqualTo(user_login,someone)" in plan
 
 
