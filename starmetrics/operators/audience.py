@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions import dates as D
+from starmetrics.functions.ranking import with_position
 from starmetrics.operators.overlap import repo_pair_overlap
+from starmetrics.session import stored
 
 # Days before a day that say how many new users are usual for a source.
 BASELINE_DAYS = 28
 SPIKE_FACTOR = 3
 RECOMMENDED = 10
+# Neighbours per source, for each recommended one, that are looked at before it is known how many are needed.
+HEAD_FACTOR = 4
+# Lower means longer lists to read and fewer sources to score.
+READ_SHARE = 0.6
+# Scores closer than this may round to the same value.
+ROUNDING = 1e-8
 
 
 def star_cohorts(events: DataFrame) -> DataFrame:
@@ -58,26 +66,59 @@ def star_spikes(events: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     )
 
 
+def _numbered_stars(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct (user_id, source) and the names of the sources, which are numbered in code-point order."""
+    pairs = events.where(F.col("user_id").isNotNull()).select("user_id", "repo").distinct()
+    names = with_position(events.select("repo").distinct(), [F.col("repo").asc()], "source")
+    return stored(pairs.join(names, "repo").select("user_id", "source"), "stars"), names
+
+
 def recommend_sources(events: DataFrame, k: int = RECOMMENDED) -> DataFrame:
     """The ``k`` sources each user hasn't starred whose audiences are nearest to those of the starred ones.
 
     A source scores the sum of its Jaccard indexes with the user's sources.  Users with the same
-    sources get the same list, so lists are worked out once per distinct set of sources.
+    sources get the same list, so lists are worked out once per distinct set of sources, a taste.
+
+    Each source has a list of its neighbours, nearest first.  The heads of a taste's lists give a
+    score that ``k`` sources reach at least.  The lists are then read only as far down as a source
+    that reaches this score can't have been missed, and only sources that may reach it are scored.
     """
-    users = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sort_array(F.collect_set("repo")).alias("starred"))
-    users = users.withColumn("taste", F.sha2(F.to_json("starred"), 256))
-    starred = users.groupBy("taste").agg(F.any_value("starred").alias("starred")).select("taste", F.explode("starred").alias("repo"))
-    pairs = repo_pair_overlap(events)
-    near = pairs.select("jaccard", F.explode(F.array(
-        F.struct(F.col("repo_a").alias("repo"), F.col("repo_b").alias("other")),
-        F.struct(F.col("repo_b").alias("repo"), F.col("repo_a").alias("other")))).alias("_p")).select("_p.*", "jaccard")
-    scored = (
-        starred.join(near, "repo").groupBy("taste", F.col("other").alias("repo"))
-        .agg(F.round(F.sum("jaccard"), 9).alias("score")).join(starred, ["taste", "repo"], "left_anti")
-    )
-    best = Window.partitionBy("taste").orderBy(F.col("score").desc(), "repo")
-    top = scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-    return users.select("user_id", "taste").join(top, "taste").select("user_id", "position", "repo", "score")
+    stars, names = _numbered_stars(events)
+    users = stored(stars.groupBy("user_id").agg(F.sort_array(F.collect_set("source")).alias("starred")), "users")
+    tastes = stored(users.groupBy("starred").agg(F.min("user_id").alias("taste")), "tastes")
+    starred = tastes.select("taste", F.explode("starred").alias("source"))
+    pairs = repo_pair_overlap(stars.withColumnRenamed("source", "repo")).select("repo_a", "repo_b", "jaccard")
+    both = F.array(F.struct(F.col("repo_a").alias("source"), F.col("repo_b").alias("other")),
+                   F.struct(F.col("repo_b").alias("source"), F.col("repo_a").alias("other")))
+    nearest = Window.partitionBy("source").orderBy(F.col("jaccard").desc(), "other")
+    near = stored(pairs.select(F.inline(both), "jaccard").withColumn("place", F.row_number().over(nearest)), "neighbours")
+
+    own = starred.withColumnRenamed("source", "other")
+    head = HEAD_FACTOR * k
+    sums = starred.join(near.where(F.col("place") <= head), "source").groupBy("taste", "other").agg(F.sum("jaccard").alias("sum"))
+    best = Window.partitionBy("taste").orderBy(F.col("sum").desc(), "other")
+    reached = sums.join(own, ["taste", "other"], "left_anti").withColumn("n", F.row_number().over(best)).where(
+        F.col("n") == k).select("taste", F.col("sum").alias("reached"))
+
+    # Where each list may end: the ends add up to a share of the score to reach, so a source below all of them can't reach it.
+    tails = near.where(F.col("place") == head).select("source", F.col("jaccard").alias("tail"))
+    tail, all_tails = F.coalesce("tail", F.lit(0.0)), F.sum("tail").over(Window.partitionBy("taste"))
+    ends = starred.join(tails, "source", "left").join(reached, "taste", "left").select(
+        "taste", "source", F.coalesce("reached", F.lit(0.0)).alias("reached"),
+        F.coalesce(READ_SHARE * F.col("reached") * tail / all_tails, F.lit(0.0)).alias("end"))
+    ends = ends.withColumn("unseen", F.sum("end").over(Window.partitionBy("taste")))
+    seen = ends.join(near, "source").where(F.col("jaccard") >= F.col("end")).groupBy("taste", "other", "reached", "unseen").agg(
+        F.sum(F.col("jaccard") - F.col("end")).alias("above"))
+    able = seen.where(F.col("unseen") + F.col("above") >= F.col("reached") - ROUNDING).select("taste", "other").join(
+        own, ["taste", "other"], "left_anti")
+
+    scored = able.join(starred, "taste").join(near, ["source", "other"]).groupBy("taste", "other").agg(
+        F.round(F.sum("jaccard"), 9).alias("score"))
+    order = Window.partitionBy("taste").orderBy(F.col("score").desc(), "other")
+    top = scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    lists = top.join(names.withColumnRenamed("source", "other"), "other").groupBy("taste").agg(
+        F.collect_list(F.struct("position", "repo", "score")).alias("list"))
+    return users.join(tastes.join(lists, "taste"), "starred").select("user_id", F.inline("list"))
 
 
 # DuckDB SQL stating the same results.

@@ -13,7 +13,7 @@ from conftest import page_rows, star_rows, ts
 from pyspark.sql import functions as F
 
 from starmetrics.functions.ranking import exact_medians
-from starmetrics.operators import calendar, habits, listing_delay, reach, reports
+from starmetrics.operators import audience, calendar, habits, listing_delay, reach, reports
 from starmetrics.sources import fields
 
 AS_OF = dt.date(2024, 12, 31)
@@ -96,3 +96,20 @@ def test_a_timeline_of_many_repeated_rows_is_numbered_without_gaps(spark):
     rows = sorted(reports.user_timeline(star_rows(spark, stars), "a").collect())
     assert [r["position"] for r in rows] == list(range(1, 203))
     assert Counter(r["starred_at"] is None for r in rows) == {False: 201, True: 1} and rows[-1]["starred_at"] is None
+
+
+def test_recommendations_read_from_the_heads_of_long_lists_are_complete(spark):
+    rng = random.Random(6)
+    starred = {user: {min(int(rng.expovariate(0.08)), 59) for _ in range(rng.randrange(1, 7))} for user in range(250)}
+    audiences = {repo: {u for u, repos in starred.items() if repo in repos} for repo in range(60)}
+
+    def near(a, b):
+        return len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b])
+
+    want = set()
+    for user, repos in starred.items():
+        scores = {repo: round(sum(near(repo, r) for r in repos), 9) for repo in range(60) if repo not in repos and audiences[repo]}
+        best = sorted((-score, f"o/{repo:02}") for repo, score in scores.items() if score)[:2]
+        want |= {(user, place, repo, -score) for place, (score, repo) in enumerate(best, 1)}
+    events = star_rows(spark, [("u", user, f"o/{repo:02}", None) for user, repos in starred.items() for repo in repos])
+    assert {tuple(r) for r in audience.recommend_sources(events, 2).collect()} == want
