@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions import dates as D
 from starmetrics.operators import (approx, audience, calendar, habits, listing_delay, overlap, popularity, quality, reach, reports,
                                    source_health, staging, users)
-from starmetrics.plans import history, marts, refresh, updates
+from starmetrics.plans import dashboard, history, marts, refresh, updates
 from starmetrics.session import checkpoint_root, pin_session, scratch_path
 from starmetrics.sources import fields, listing, pages, replay, star_listing, tables
 from starmetrics.streaming import pages as streaming_pages
@@ -230,6 +230,18 @@ def user_summary(spark: SparkSession, data_dir: str, login: str | None = None) -
     return reports.user_summary(users.user_activity(theirs), chosen)
 
 
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, n_repos: int = 5, as_of: dt.date = SNAPSHOT_DATE, out_root: str | None = None
+) -> DataFrame:
+    """Store all that the dashboard shows and return its headline texts.
+
+    ``dashboard.Dashboard(spark, out_root)`` then opens it without reading the stars.
+    """
+    events = _events(spark, data_dir)
+    root = out_root or mart_path(spark, data_dir, "dashboard")
+    return dashboard.publish_dashboard(events, root, as_of, n_repos).table("headlines")
+
+
 # Quality and source health.
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from starmetrics import jobs
 from starmetrics.operators import (audience, habits, listing_delay, overlap, popularity, quality, reach, reports, source_health,
                                    staging, users)
-from starmetrics.plans import history, refresh
+from starmetrics.plans import dashboard, history, refresh
 from starmetrics.sources import fields, pages
 
 CASES = {
@@ -43,6 +43,7 @@ CASES = {
     "multi_repo_users": reports.MULTI_REPO_USERS_SQL,
     "user_timeline": reports.USER_TIMELINE_SQL,
     "user_summary": reports.USER_SUMMARY_SQL,
+    "publish_dashboard": dashboard.HEADLINES_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "source_freshness": source_health.SOURCE_FRESHNESS_SQL,
     "source_coverage": source_health.SOURCE_COVERAGE_SQL,
