@@ -10,10 +10,12 @@ Nothing is extracted, and many tasks can read one package.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
 import posixpath
+import re
 import struct
 import uuid
 import zipfile
@@ -21,6 +23,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
@@ -29,16 +32,21 @@ from pyspark.sql import functions as F
 
 from starmetrics.llm.common import stored
 
-RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+#: Where packages hold their WARC files and the indexes of these.
+ARCHIVES, INDEXES = "archive/", "indexes/"
+RECORDS, INDEX = "data.warc.gz", "index.cdxj"
 #: Bytes of payload aimed at per package.
 PACKAGE_BYTES = 256_000_000
 #: Bytes of a member that one task reads at once.
 RANGE_BYTES = 8_000_000
+#: Ranges that a task reads one after the other once there are more than enough for all cores.
+RANGES_PER_TASK = 16
 #: Time stamp of the records, since pages carry none.
 WRITTEN = "1970-01-01T00:00:00Z"
 LEVEL = 1
 
 END, END64, LOCATOR64, ENTRY, LOCAL = b"PK\5\6", b"PK\6\6", b"PK\6\7", b"PK\1\2", b"PK\3\4"
+GZIP = b"\x1f\x8b"
 FULL16, FULL32 = 0xFFFF, 0xFFFFFFFF
 
 
@@ -136,15 +144,48 @@ def record(page: str, url: str, payload: bytes | None, size: int, sha1: str, ref
 
 
 def parse_record(raw: bytes) -> dict[str, object]:
-    """Header fields of a record in lower case, its HTTP header's ``length``, and its ``payload``."""
+    """Header fields of a record in lower case, its HTTP header's ``length`` if it states one, and its ``payload``.
+
+    The payload is what follows the HTTP header, as it was transferred, or the whole block if it isn't HTTP.
+    """
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields: dict[str, object] = {}
     for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:]:
         name, _, value = line.partition(":")
         fields[name.lower()] = value.strip()
-    http, _, payload = rest[: int(str(fields["content-length"]))].partition(b"\r\n\r\n")
-    length = next(v for n, _, v in (x.partition(b":") for x in http.split(b"\r\n")) if n.lower() == b"content-length")
-    return fields | {"length": int(length), "payload": payload}
+    block = rest[: int(str(fields["content-length"]))]
+    if not str(fields.get("content-type", "")).startswith("application/http"):
+        return fields | {"length": None, "payload": block}
+    http, _, payload = block.partition(b"\r\n\r\n")
+    lengths = [int(v) for n, _, v in (x.partition(b":") for x in http.split(b"\r\n")) if n.lower() == b"content-length"]
+    return fields | {"length": lengths[0] if lengths else None, "payload": payload}
+
+
+def url_key(url: str) -> str:
+    """The key by which indexes are sorted: the host from its last part to its first, then the path."""
+    host, _, path = url.partition("://")[2].partition("/")
+    return quote(f"{','.join(reversed(host.lower().split('.')))})/{path.lower()}", safe="/:,()?&=%", errors="surrogatepass")
+
+
+def record_places(file: BinaryIO) -> list[tuple[int, int]]:
+    """(start, length) in the package of every record that its indexes name, in the order of their places.
+
+    Index lines hold JSON, usually after a key and a time.  Their ``filename`` tells the WARC file;
+    lines without one mean the only WARC file of the package.
+    """
+    found = members(file)
+    starts = {m.name.removeprefix(ARCHIVES): data_start(file, m) for m in found if m.name.startswith(ARCHIVES) and m.size}
+    places = set()
+    for member in found:
+        if member.name.startswith(INDEXES) and member.name.removesuffix(".gz").endswith((".cdx", ".cdxj")):
+            index = _read(file, data_start(file, member), member.size)
+            for line in (gzip.decompress(index) if member.name.endswith(".gz") else index).decode().splitlines():
+                if line.startswith("!") or "{" not in line:  # a heading
+                    continue
+                entry = json.loads(line[line.index("{") :])
+                start = starts[posixpath.basename(entry["filename"])] if "filename" in entry else min(starts.values())
+                places.add((start + int(entry["offset"]), int(entry["length"])))
+    return sorted(places)
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -200,21 +241,23 @@ class Package:
         self.path = posixpath.join(folder, f"{uuid.uuid4().hex}.wacz")
         self.file = system.open_output_stream(posixpath.join(base, posixpath.basename(self.path)))
         self.zip = zipfile.ZipFile(self.file, "w", zipfile.ZIP_STORED)
-        self.member = self.zip.open(zipfile.ZipInfo(RECORDS), "w", force_zip64=True)
+        self.member = self.zip.open(zipfile.ZipInfo(ARCHIVES + RECORDS), "w", force_zip64=True)
         self.index: list[str] = []
         self.size = 0
 
     def add(self, page: str, url: str, payload: bytes, refers_to: str | None) -> None:
-        raw = record(page, url, payload if refers_to is None else None, len(payload), digest(payload), refers_to)
+        sha1 = digest(payload)
+        raw = record(page, url, payload if refers_to is None else None, len(payload), sha1, refers_to)
         packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
         packed = packer.compress(raw) + packer.flush()
         self.member.write(packed)
-        self.index.append(json.dumps({"offset": self.size, "length": len(packed), "url": url}))
+        entry = {"url": url, "filename": RECORDS, "offset": str(self.size), "length": str(len(packed)), "digest": f"sha1:{sha1}"}
+        self.index.append(f"{url_key(url)} {re.sub('[^0-9]', '', WRITTEN)} {json.dumps(entry)}")
         self.size += len(packed)
 
     def close(self) -> pd.DataFrame:
         self.member.close()
-        self.zip.writestr(zipfile.ZipInfo(INDEX), "\n".join(self.index))
+        self.zip.writestr(zipfile.ZipInfo(INDEXES + INDEX), "\n".join(sorted(self.index)))
         self.zip.close()
         self.file.close()
         return pd.DataFrame({"path": [self.path], "records": [len(self.index)]})
@@ -224,26 +267,25 @@ def read_packages(spark: SparkSession, packages: DataFrame, range_bytes: int = R
     """(record_id, url, record_type, refers_to, payload_bytes, payload_digest, payload) of every record.
 
     ``packages`` has the column ``path``.  The indexes are read first and cut into ranges of
-    neighbouring records; the ranges are then read by as many tasks as there are.  Bytes and digest
-    are those of the full payload also for revisits, whose own payload is empty.
+    neighbouring records; the ranges are then dealt to tasks by their number, so that tasks grow with
+    the bytes to read.  Bytes and digest are those of the full payload also for revisits, whose own
+    payload is empty; they are null where a revisit doesn't state them.  Packages of other writers may
+    hold several WARC files, compressed by record or not, and compressed indexes.
     """
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (path for batch in batches for path in batch["path"]):
             system, name = _open(path)
             with system.open_input_file(name) as file:
-                found = {m.name: m for m in members(file)}
-                index = found[INDEX]
-                lines = _read(file, data_start(file, index), index.size).decode().split("\n")
-                start, part = data_start(file, found[RECORDS]), []
-                for line in filter(None, lines):
-                    entry = json.loads(line)
-                    part.append((start + entry["offset"], entry["length"]))
-                    if part[-1][0] + part[-1][1] - part[0][0] >= range_bytes:
-                        yield pd.DataFrame({"path": [path], "at": [part[0][0]], "lengths": [[n for _, n in part]]})
-                        part = []
-                if part:
+                places, part = record_places(file), []
+            for place in places:
+                end = sum(part[-1]) if part else 0
+                if part and (place[0] != end or end - part[0][0] >= range_bytes):
                     yield pd.DataFrame({"path": [path], "at": [part[0][0]], "lengths": [[n for _, n in part]]})
+                    part = []
+                part.append(place)
+            if part:
+                yield pd.DataFrame({"path": [path], "at": [part[0][0]], "lengths": [[n for _, n in part]]})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, at, lengths in (row for batch in batches for row in batch.itertuples(index=False, name=None)):
@@ -251,19 +293,27 @@ def read_packages(spark: SparkSession, packages: DataFrame, range_bytes: int = R
             with system.open_input_file(name) as file:
                 raw, place, rows = _read(file, at, int(sum(lengths))), 0, []
             for length in lengths:
-                fields = parse_record(zlib.decompress(raw[place : place + length], 31))
+                packed = raw[place : place + length]
+                fields = parse_record(zlib.decompress(packed, 31) if packed[:2] == GZIP else packed)
                 place += length
                 refers = fields.get("warc-refers-to")
-                own = refers is None
+                own = fields["warc-type"] != "revisit"
+                stated = fields.get("warc-payload-digest")
                 rows.append((
-                    fields["warc-record-id"], fields["warc-target-uri"], fields["warc-type"], refers,
+                    fields["warc-record-id"], fields.get("warc-target-uri"), fields["warc-type"], refers,
                     len(fields["payload"]) if own else fields["length"],
-                    digest(fields["payload"]) if own else fields["warc-payload-digest"].removeprefix("sha1:"),
-                    fields["payload"]))
+                    digest(fields["payload"]) if own else stated and stated.removeprefix("sha1:"), fields["payload"]))
             yield pd.DataFrame(rows, columns=["record_id", "url", "record_type", "refers_to", "payload_bytes",
                                               "payload_digest", "payload"])
 
-    ranges = packages.select("path").repartition(F.xxhash64("path")).mapInPandas(locate, "path string, at long, lengths array<long>")
-    return ranges.repartition(F.xxhash64("path", "at")).mapInPandas(
+    cores = spark.sparkContext.defaultParallelism
+    indexes = packages.select("path").repartition(_tasks(packages.count(), cores), F.xxhash64("path"))
+    ranges = stored(indexes.mapInPandas(locate, "path string, at long, lengths array<long>"), "record-ranges")
+    return ranges.repartition(_tasks(ranges.count(), cores), F.xxhash64("path", "at")).mapInPandas(
         read, "record_id string, url string, record_type string, refers_to string, payload_bytes long, "
               "payload_digest string, payload binary")
+
+
+def _tasks(parts: int, cores: int) -> int:
+    """One task for each part until all cores have some; then several parts for each."""
+    return max(1, min(parts, max(4 * cores, parts // RANGES_PER_TASK)))

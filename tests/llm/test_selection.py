@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import json
 import random
 import time
 import zipfile
@@ -158,3 +160,30 @@ def test_directories_in_zip64_form_are_read():
     last = zip_archives.members(file)[-1]
     start = zip_archives.data_start(file, last)
     assert (last.name, file.getvalue()[start : start + last.size]) == ("last", b"payload")
+
+
+def test_packages_of_other_writers(spark, tmp_path):
+    def made(kind, name, head, body, http=b"HTTP/1.1 200 OK\r\n\r\n"):
+        block = http + body
+        return "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *head, f"Content-Length: {len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    web = "Content-Type: application/http; msgtype=response"
+    one = [gzip.compress(made("warcinfo", "i", [], b"software: x", b"")), gzip.compress(made("response", "a", [web], b"first")),
+           gzip.compress(made("revisit", "b", [web, "WARC-Refers-To: <a>"], b""))]
+    two = [made("response", "c", [web, "WARC-Target-URI: http://x.test/"], b"second"), made("resource", "d", ["Content-Type: text/plain"], b"a\r\n\r\nb", b"")]
+
+    def line(parts, k, name):
+        return "test,x)/ 20240101000000 " + json.dumps({"offset": str(sum(map(len, parts[:k]))), "length": len(parts[k]), "filename": name})
+
+    index = "\n".join(["!meta 0 {}", line(two, 1, "two.warc"), line(one, 2, "one.warc.gz"), line(one, 1, "one.warc.gz"), line(two, 0, "two.warc")])
+    path = str(tmp_path / "foreign.wacz")
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        package.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()))
+        package.writestr("archive/two.warc", b"".join(two))
+        package.writestr("archive/one.warc.gz", b"".join(one))
+    rows = zip_archives.read_packages(spark, spark.createDataFrame([(path,)], "path string")).collect()
+    assert {(r["record_id"], r["record_type"], r["refers_to"], r["payload_bytes"], bytes(r["payload"])) for r in rows} == {
+        ("<a>", "response", None, 5, b"first"), ("<b>", "revisit", "<a>", None, b""),
+        ("<c>", "response", None, 6, b"second"), ("<d>", "resource", None, 6, b"a\r\n\r\nb")}
+    assert zip_archives.url_key("https://News.x.test/A b?q=1") == "test,x,news)/a%20b?q=1"
