@@ -92,6 +92,25 @@ def test_edited_copies_of_items_are_found_and_clean_texts_left(spark):
     assert decontamination.find_copies(docs, benchmark.limit(0)).count() == 0
 
 
+def test_no_copy_that_aligns_well_enough_is_missed(spark):
+    rng = random.Random(8)
+    items = [prose(2000 + k, rng.choice((7, 12, 15, 30, 59))) for k in range(12)]
+    texts = [prose(1, 400), " ".join(" ".join(pair) for pair in zip(items[0].split(), prose(2, 99).split(), strict=False))]
+    for k in range(240):
+        changed = []
+        for word in items[k % 12].split():
+            roll = rng.random()
+            changed += [] if roll < k / 1500 else [f"new{rng.randrange(99)}"] if roll < k / 800 else [word, "more"] if roll > 1 - k / 700 else [word]
+        texts.append(f"{prose(k, 40)} {' '.join(changed)} {prose(k + 300, 40)}")
+    docs, benchmark = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    best: dict[tuple[int, int], float] = {}
+    for r in decontamination.find_copies(docs, benchmark).collect():
+        best[r["doc_id"], r["item_id"]] = max(r["score"], best.get((r["doc_id"], r["item_id"]), 0))
+    want = {(d, i): found[0] for d, text in enumerate(texts) for i, item in enumerate(items)
+            if (found := decontamination.align(text.split(), item.split(), decontamination.MIN_SCORE))}
+    assert best == want and 100 < len(want) < 240
+
+
 def test_licenses_are_told_apart_by_exact_wording(spark):
     texts = ["intro\nLicensed under CC BY 4.0.", "licensed under CC BY-NC 4.0", "Licensed under CC BY 3.0.", "a license to drive", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
