@@ -63,9 +63,9 @@ def _creative_commons(short: str, long: str) -> tuple[str, str]:
     return f"Licensed under CC {short} 4.0.", f"Licensed under a Creative Commons {long} 4.0 International License."
 
 
-#: Wordings by SPDX license identifier.
-TEMPLATES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE, "Apache License Version 2.0, January 2004"),
+#: Sentences, headers, titles and permission texts by SPDX license identifier.
+WORDINGS: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE, "Apache License Version 2.0"),
     "MIT": ("Released under the MIT License.", _MIT),
     "GPL-3.0": _gnu("General Public License", "3"),
     "GPL-2.0": _gnu("General Public License", "2"),
@@ -86,3 +86,26 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.",),
 }
+
+#: What people call a license besides its identifier.
+SHORT_NAMES: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": ("Apache 2.0", "Apache License 2.0"),
+    "GPL-3.0": ("GPLv3", "GPL v3", "GPL 3.0"),
+    "GPL-2.0": ("GPLv2", "GPL v2", "GPL 2.0"),
+    "LGPL-3.0": ("LGPLv3", "LGPL v3"),
+    "LGPL-2.1": ("LGPLv2.1", "LGPL v2.1"),
+    "AGPL-3.0": ("AGPLv3", "AGPL v3"),
+    "MPL-2.0": ("MPL 2.0", "MPLv2"),
+    "BSD-2-Clause": ("BSD 2-Clause",),
+    "BSD-3-Clause": ("BSD 3-Clause",),
+}
+
+
+def _short_notices(license: str) -> list[str]:
+    """'License: NAME' for each name, and 'licensed under NAME' where the name has a number and so can't be an organisation."""
+    names = [license, *SHORT_NAMES.get(license, ())]
+    return [f"License: {n}" for n in names] + [f"Licensed under {n}" for n in names if any(c.isdigit() for c in n)]
+
+
+#: All wordings by SPDX license identifier.
+TEMPLATES: dict[str, tuple[str, ...]] = {name: (*texts, *_short_notices(name)) for name, texts in WORDINGS.items()}

@@ -29,11 +29,13 @@ TAG = re.compile(r"SPDX-License-Identifier:([^\n]*)", re.IGNORECASE)
 #: Words that say the same in a notice.
 SAME = dict.fromkeys(("released", "distributed", "available", "published", "provided"), "licensed")
 #: Words that a notice may lack.
-FREE = {"a", "an", "the", "this", "work", "is"}
+FREE = {"a", "an", "the", "this", "work", "is", "version", "v"}
 #: One in so many words of a template may be missing besides those.
 WORDS_PER_GAP = 20
 #: Words that may be added within any notice; a longer one may have as many as its template.
 ADDED = 10
+#: Nothing may be added within shorter notices, which chance would bring together.
+SHORT = 4
 LEVEL = 3
 #: Costs of a missing free word, another missing word, and one that must not be missing; an added word costs 1.
 LACKS_FREE, LACKS_WORD, LACKS_NAME = 2, 10, 1_000_000
@@ -61,7 +63,7 @@ class Template:
         self.names = {w for w in self.words if re.search(r"\d", w) or set(w.split("-")) <= parts}
         self.content = set(self.words) - FREE
         self.gaps = len(self.words) // WORDS_PER_GAP
-        self.most_added = max(ADDED, len(self.words))
+        self.most_added = max(ADDED, len(self.words)) if len(self.content) >= SHORT else len(self.words) - len(self.content)
         spoken = sorted((w for w in self.names if not re.search(r"\d", w)), key=len)
         by_length = sorted(self.content - {"licensed"} or set(self.words), key=lambda w: (-len(w), w))
         #: Each notice holds one of these: a name, or one word more than may be missing.
@@ -192,7 +194,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     ``line`` is where the notice begins, counted from 0.  Letter case, punctuation and line breaks
     don't count.  ``templates`` gives one or more wordings by license; SPDX tags are found besides.
-    A notice may add as many words as its template has, or ten.  It may lack articles and one in
+    A notice may add as many words as its template has, or ten, but none if it has fewer than four words.  It may lack articles and one in
     twenty other words, but no number and no part of the license's identifier.  Null and empty texts
     have no row; repeated rows each have their own.
     """

@@ -206,3 +206,16 @@ def test_packages_of_other_writers(spark, tmp_path):
         ("<a>", "response", None, 5, b"first"), ("<b>", "revisit", "<a>", None, b""),
         ("<c>", "response", None, 6, b"second"), ("<d>", "resource", None, 6, b"a\r\n\r\nb")}
     assert zip_archives.url_key("https://News.x.test/A b?q=1") == "test,x,news)/a%20b?q=1"
+
+
+def test_common_short_notices_are_found(spark):
+    notices = {
+        "Licensed under the Mozilla Public License 2.0": "MPL-2.0", "License: MIT": "MIT", "Apache License 2.0": "Apache-2.0",
+        "Licensed under GPLv3": "GPL-3.0", "The MIT License (MIT)": "MIT", "license: apache-2.0": "Apache-2.0",
+        "This project is licensed under the MIT License": "MIT", "Distributed under the GPL v2": "GPL-2.0", "License: BSD-3-Clause": "BSD-3-Clause",
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "GPL-3.0", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "published under MIT Press": "", "a driving license from MIT": "", "the Apache people had 2.0 children and no license": "",
+    }
+    got = found_licenses(spark, [f"{prose(k, 9)}. {text}. {prose(k + 50, 9)}" for k, text in enumerate(notices)])
+    assert got == [(k, 0, license) for k, license in enumerate(notices.values()) if license]
