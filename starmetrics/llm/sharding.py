@@ -1,9 +1,9 @@
 """Cutting a corpus into shards of nearly equal bytes without separating equal texts.
 
 Equal texts form one atomic group.  Groups are ordered by the hash of their text and cut into
-contiguous runs; the cuts are those of the smallest capacity that no shard exceeds.  That capacity
-is found by binary search: a greedy pass fills shard after shard up to a candidate capacity and
-tells whether the shards suffice.
+contiguous runs, for which the smallest capacity that no shard exceeds is found by binary search: a
+greedy pass fills shard after shard up to a candidate capacity and tells whether the shards suffice.
+Within that capacity, cuts are placed so that the shards are about equal.
 
 The groups themselves stay in Spark.  The greedy pass runs over ranges of the hash order, of which
 Spark sums the bytes.  A range that may hold a cut and more than one group is split into smaller
@@ -13,7 +13,9 @@ number of documents.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +78,24 @@ def _smallest(spans: list[Span], shards: int, divisible: bool) -> int:
     return low
 
 
+def _even_cuts(spans: list[Span], capacity: int, shards: int) -> list[int]:
+    """Cuts near the average of what is left, with no shard above ``capacity``."""
+    ends = [0, *accumulate(s.size for s in spans)]
+    earliest = [len(spans)]  # where a shard may begin at the earliest, so that those after it still hold the rest
+    for _ in range(shards - 1):
+        earliest.append(bisect_left(ends, ends[earliest[-1]] - capacity))
+    cuts, start = [], 0
+    for left in range(shards, 1, -1):
+        ideal = ends[start] + (ends[-1] - ends[start]) / left
+        near = bisect_left(ends, ideal)
+        near -= near > 0 and ideal - ends[near - 1] < ends[near] - ideal
+        start = min(max(near, earliest[left - 1], start + 1), bisect_right(ends, ends[start] + capacity) - 1)
+        if start >= len(spans):
+            break
+        cuts.append(start)
+    return cuts
+
+
 def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     """The text hashes at which the second and later of ``shards`` contiguous shards begin.
 
@@ -95,7 +115,7 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
             if spans[k].groups > 1 and spans[k].bits
         }
         if not doubtful:
-            return [spans[k].start for k in _cuts(spans, capacity)]
+            return [spans[k].start for k in _even_cuts(spans, capacity, shards)]
         bits = max(spans[k].bits for k in doubtful)
         split = {k for k in doubtful if spans[k].bits == bits}
         chosen = groups.sparkSession.createDataFrame([(spans[k].start,) for k in sorted(split)], "start long")

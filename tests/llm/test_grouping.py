@@ -97,6 +97,14 @@ def test_shards_reach_the_smallest_capacity(docs):
     assert sharding.assign_shards(docs.limit(0), 5).count() == 0
 
 
+def test_no_shard_is_left_nearly_empty():
+    spans = [sharding.Span(k, 0, size, 1) for k, size in enumerate([60, 50] + [10] * 40)]
+    cuts = sharding._even_cuts(spans, 110, 5)
+    edges = [0, *cuts, len(spans)]
+    sizes = [sum(s.size for s in spans[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+    assert max(sizes) <= 110 and min(sizes) >= 90
+
+
 def test_a_group_above_its_share_gets_a_shard_of_its_own(spark):
     rows = [(k, "same text " * 30) for k in range(40)] + [(100 + k, prose(k, 30)) for k in range(30)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
